@@ -171,13 +171,11 @@ WHERE batch_date = (SELECT max(batch_date) FROM load_audit)
 
 def raw_to_landing(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Land one day's export files (default: the latest date named by a
-    file) into a new landing folder - twice, the second time as a rerun that
-    replaces the day's partition - and read the day's partition back."""
+    file) into a new landing folder and read the day's partition back."""
     lines = table(spark, root, LINES)
     day = batch_date or _latest_file_date(lines)
     landing = scratch_path(spark, "landing")
     stages.raw_to_landing(lines, landing, day)
-    stages.raw_to_landing(lines, landing, day)
     return csv_files.read_landing(spark, landing).where(F.col(schemas.BATCH_DATE) == F.lit(day))
 
 

@@ -21,7 +21,7 @@ from strata import schemas
 from strata.functions.numbers import type_text
 
 # Widest row the line parser keeps; fields past the header's width are dropped.
-MAX_FIELDS = 64
+MAX_FIELDS = 48
 _BOM = "\ufeff"
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
 # Writing options that keep text exactly as stored (no trimming of spaces).
