@@ -46,12 +46,12 @@ def daily_load_metrics(
     are 0)."""
     spark = feed.sparkSession
     present = keys_present(keys)
-    kd = feed.where(present).groupBy(*keys, day).agg(F.count(F.lit(1)).alias("n"))
+    kd = feed.where(present).groupBy(*keys, day).agg(F.count(F.lit(1)).alias("_n"))
     null_rows = feed.where(~present).groupBy(day).agg(F.count(F.lit(1)).alias("null_rows"))
-    init = target.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("b"))
+    init = target.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_b"))
 
     # Per-day summaries for the failure test (sizes bounded by the calendar).
-    repeated = kd.where(F.col("n") > 1)
+    repeated = kd.where(F.col("_n") > 1)
     forced = {r[0] for r in repeated.join(init, keys, "left_semi").select(day).distinct().collect()}
     earlier = kd.select(*keys, F.col(day).alias("_earlier"))
     edges = (
@@ -68,17 +68,17 @@ def daily_load_metrics(
     failed = resolve_failed_days(days, forced, depends)
 
     applied = kd.where(~F.col(day).isin(list(failed))) if failed else kd
-    first = applied.groupBy(*keys).agg(F.min(F.struct(F.col(day).alias("d"), F.col("n").alias("n"))).alias("_first"))
+    first = applied.groupBy(*keys).agg(F.min(F.struct(F.col(day).alias("d"), F.col("_n").alias("n"))).alias("_first"))
     per_key = first.join(init, keys, "left").select(
         *keys,
         F.col("_first.d").alias("_first_day"),
-        F.coalesce(F.col("b"), F.col("_first.n")).alias("_rows"),
-        F.col("b").isNotNull().alias("_in_target"),
+        F.coalesce(F.col("_b"), F.col("_first.n")).alias("_rows"),
+        F.col("_b").isNotNull().alias("_in_target"),
     )
     steps = applied.join(per_key, keys, "inner")
     existed = F.col("_in_target") | (F.col(day) > F.col("_first_day"))
     per_day = steps.groupBy(day).agg(
-        F.sum(F.when(existed, F.lit(0)).otherwise(F.col("n"))).cast("long").alias("_ins"),
+        F.sum(F.when(existed, F.lit(0)).otherwise(F.col("_n"))).cast("long").alias("_ins"),
         F.sum(F.when(existed, F.col("_rows")).otherwise(F.lit(0))).cast("long").alias("_upd"),
     )
     all_days = spark.createDataFrame([(d,) for d in days], f"{day} date") if days else feed.select(day).limit(0)

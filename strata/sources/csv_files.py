@@ -93,7 +93,7 @@ def header_check(lines: DataFrame, expected: list[str] = schemas.EXPORT_COLUMNS)
     # Positions 1..n where the header and the expected name differ (or one is absent).
     mismatch = F.filter(
         F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(n_want))),
-        lambda i: ~F.coalesce(F.element_at(lowered, i) == F.element_at(want, i), F.lit(False)),
+        lambda i: ~F.coalesce(F.try_element_at(lowered, i) == F.try_element_at(want, i), F.lit(False)),
     )
     first = F.array_min(mismatch)
     ok = F.size(mismatch) == 0
@@ -135,7 +135,7 @@ def bind_by_header(lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS
     out = []
     for name in columns:
         pos = F.array_position(F.col("_names"), F.lit(name.lower()))
-        out.append(F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int"))).alias(name))
+        out.append(F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int"))).alias(name))
     return joined.select("file_name", F.col("line_no").cast("int").alias("line_no"), *out)
 
 
