@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import schemas
 from strata.operators import cleaning, replay
@@ -90,7 +91,7 @@ def test_latest_valid_rows_matches_day_by_day_application(spark):
     feed_rows = bronze_rows(spark, rows)
     stamps = [(t0 + dt.timedelta(hours=i),) for i in range(len(rows))]
     feed = spark.createDataFrame(
-        [tuple(r) + s for r, s in zip(feed_rows.collect(), stamps)], schemas.BRONZE_SCHEMA.add("landed_at", "timestamp")
+        [tuple(r) + s for r, s in zip(feed_rows.collect(), stamps)], T.StructType(schemas.BRONZE_SCHEMA.fields + [T.StructField("landed_at", T.TimestampType())])
     )
     silver = cleaning.clean_rows(bronze_rows(spark, [dict(base, Student_ID="S2", Course_ID="C1", Processing_Date=dt.date(2024, 8, 1)), dict(base, Student_ID="S9", Course_ID="C9", Processing_Date=dt.date(2024, 8, 1))]))
     expected = _silver_sequential(spark, silver, feed)

@@ -70,7 +70,6 @@ def test_dimension_lookup_never_multiplies_facts(spark):
 
 
 def test_max_split_path_matches_brute_force(spark):
-    import itertools
     import random
 
     rng = random.Random(3)
@@ -99,7 +98,6 @@ def test_max_split_path_matches_brute_force(spark):
         rows = [(a, d) for a, d in rows if a.get(best[1]) == best[2]]
         free.remove(best[1])
     assert [(x["column"], x["member"], x["fact_rows"]) for x in steps] == expect
-    assert itertools  # brute force above walks every (column, member)
 
 
 def test_decomposition_levels_are_weighted_by_rows(spark):
