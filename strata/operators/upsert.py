@@ -36,8 +36,10 @@ from pyspark.sql import functions as F
 
 ACTION = "action"
 INSERT, UPDATE, COPY = "insert", "update", "copy"
-# Batches up to this many rows are broadcast to the target's tasks.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Batches up to this many rows are broadcast to the target's tasks. The
+# broadcast sides are the batch's keys and the full rows of matched keys; at
+# a few hundred bytes per enrolment row this bounds them near 100 MB.
+DEFAULT_MAX_BROADCAST_ROWS = 300_000
 
 
 class MergeConflictError(RuntimeError):

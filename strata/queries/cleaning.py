@@ -217,3 +217,45 @@ SELECT Processing_Date,
        CAST(count(*) FILTER (WHERE req AND s IS NOT NULL AND e IS NOT NULL AND e >= s) AS BIGINT) AS after_dates
 FROM f GROUP BY Processing_Date
 """
+
+
+def silver_clean_sql(relation: str, dedupe: bool = True, carry: tuple[str, ...] = ()) -> str:
+    """DuckDB statement of the silver rules over bronze-shaped rows of
+    ``relation`` (a table name or a parenthesised query), in silver order,
+    plus the ``carry`` columns unchanged."""
+    cols = BRONZE_COLUMNS + list(carry)
+    source = f"SELECT {'DISTINCT ' if dedupe else ''}{', '.join(cols)} FROM {relation}"
+    filled = _filled()
+    filled["Completion_Date"] = "coalesce(Completion_Date, '12/31/9999')"
+    parsed = {"Enrollment_Date": _mdy("Enrollment_Date"), "Completion_Date": _mdy("Completion_Date")}
+    days = "CAST(date_diff('day', Enrollment_Date, Completion_Date) AS INTEGER)"
+    derived = {
+        "Completion_Time_Days": days,
+        "Performance_Score": "Quiz_Average_Score * 0.2::DOUBLE + Assignment_Average_Score * 0.2::DOUBLE + Project_Score * 0.1::DOUBLE",
+        "Course_Completion_Rate": f"CASE WHEN {days} <= 90 THEN 'On-Time' ELSE 'Delayed' END",
+    }
+    return f"""(
+SELECT {_replace(schemas.SILVER_COLUMNS + list(carry), derived)} FROM (
+  SELECT {_replace(cols, parsed)} FROM (
+    SELECT {_replace(cols, filled)} FROM ({source}) s0
+    WHERE Student_ID IS NOT NULL AND Course_ID IS NOT NULL AND Enrollment_Date IS NOT NULL) s1) s2
+WHERE Completion_Date >= Enrollment_Date)"""
+
+
+def _reason_sql() -> str:
+    start, end = _mdy("Enrollment_Date"), _mdy("Completion_Date")
+    return f"""CASE
+  WHEN Student_ID IS NULL OR Course_ID IS NULL OR Enrollment_Date IS NULL THEN 'missing_required'
+  WHEN {start} IS NULL OR (Completion_Date IS NOT NULL AND {end} IS NULL) THEN 'bad_date'
+  WHEN coalesce({end}, DATE '9999-12-31') < {start} THEN 'date_order'
+END"""
+
+
+QUARANTINE_SQL = f"""
+WITH g AS (SELECT {', '.join(BRONZE_COLUMNS)}, count(*) AS n FROM bronze_enrolments GROUP BY ALL)
+SELECT {', '.join(BRONZE_COLUMNS)}, reject_reason FROM (
+  SELECT {', '.join(BRONZE_COLUMNS)}, 'duplicate' AS reject_reason, unnest(range(n - 1)) AS copy FROM g)
+UNION ALL
+SELECT * FROM (SELECT {', '.join(BRONZE_COLUMNS)}, {_reason_sql()} AS reject_reason FROM g)
+WHERE reject_reason IS NOT NULL
+"""

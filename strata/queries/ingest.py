@@ -30,6 +30,23 @@ def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+_WANT = "[" + ", ".join("'" + c.lower() + "'" for c in schemas.EXPORT_COLUMNS) + "]"
+HEADER_CHECK_SQL = f"""
+WITH h AS (
+  SELECT file_name, string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), ''), ',') AS names
+  FROM file_lines WHERE line_no = 1
+), m AS (
+  SELECT file_name, names,
+         list_min(list_filter(range(1, greatest(len(names), 34) + 1),
+                  lambda i: NOT coalesce(lower(names[i]) = {_WANT}[i], false))) AS first_bad
+  FROM h
+)
+SELECT file_name, CAST(len(names) AS INTEGER) AS n_fields, first_bad IS NULL AS header_ok,
+       CAST(CASE WHEN first_bad IS NOT NULL THEN least(first_bad, 35) END AS INTEGER) AS first_mismatch
+FROM m
+"""
+
+
 def min_rows_gate(spark: SparkSession, root: str, min_rows: int = 1) -> DataFrame:
     """Per export file: data rows and whether it lands."""
     return csv_files.min_rows_gate(table(spark, root, LINES), min_rows)

@@ -17,6 +17,7 @@ from strata.operators import audit, cleaning, replay
 from strata.operators.dedupe import greatest_per_key
 from strata.operators.upsert import count_actions, keyed_upsert, keys_present, write_merged
 from strata.plans import stages
+from strata.queries.cleaning import silver_clean_sql
 from strata.queries.common import (
     AUDIT,
     BRONZE,
@@ -233,3 +234,113 @@ def daily_load_metrics(spark: SparkSession, root: str) -> DataFrame:
 def latest_valid_enrolment(spark: SparkSession, root: str) -> DataFrame:
     """Silver after every feed day: the latest valid cleaned row per key."""
     return replay.latest_valid_rows(table(spark, root, SILVER).select(*schemas.SILVER_COLUMNS), _feed(spark, root))
+
+
+# -- SQL statements of the single-day merges -----------------------------------------
+
+
+_KEYS_EQ = "t.Student_ID = s.Student_ID AND t.Course_ID = s.Course_ID"
+
+
+def _first_mergeable_day_sql(days_from: str, source: str, target: str) -> str:
+    """The earliest day of ``days_from`` whose ``source`` rows (with a
+    Processing_Date) repeat no key that ``target`` holds; the earliest day
+    when every day repeats one."""
+    return f"""(
+SELECT coalesce(min(d) FILTER (WHERE d NOT IN (
+         SELECT DISTINCT r.Processing_Date FROM (
+           SELECT Processing_Date, Student_ID, Course_ID FROM {source}
+           WHERE Student_ID IS NOT NULL AND Course_ID IS NOT NULL
+           GROUP BY ALL HAVING count(*) > 1) r
+         JOIN (SELECT DISTINCT Student_ID, Course_ID FROM {target}) k
+           ON r.Student_ID = k.Student_ID AND r.Course_ID = k.Course_ID)),
+       min(d))
+FROM (SELECT DISTINCT Processing_Date AS d FROM {days_from}))"""
+
+
+def _merge_sql(target: str, source: str, cols: list[str], action: bool) -> str:
+    tag = (lambda a: f", '{a}' AS action") if action else (lambda a: "")
+    sel_s = ", ".join(f"s.{c}" for c in cols)
+    sel_t = ", ".join(f"t.{c}" for c in cols)
+    return f"""
+SELECT {sel_s}{tag('update')} FROM {target} t JOIN {source} s ON {_KEYS_EQ}
+UNION ALL
+SELECT {sel_t}{tag('copy')} FROM {target} t WHERE NOT EXISTS (SELECT 1 FROM {source} s WHERE {_KEYS_EQ})
+UNION ALL
+SELECT {sel_s}{tag('insert')} FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {_KEYS_EQ})
+"""
+
+
+_B = ", ".join(BRONZE_COLUMNS)
+_BRONZE_DAY = f"""(SELECT {_B} FROM enrolment_rows WHERE Processing_Date =
+  {_first_mergeable_day_sql('enrolment_rows', 'enrolment_rows', 'bronze_enrolments')})"""
+
+BRONZE_MERGE_ACTIONS_SQL = _merge_sql(f"(SELECT {_B} FROM bronze_enrolments)", _BRONZE_DAY, BRONZE_COLUMNS, True)
+NEW_BRONZE_SQL = _merge_sql(f"(SELECT {_B} FROM bronze_enrolments)", _BRONZE_DAY, BRONZE_COLUMNS, False)
+BRONZE_MERGE_COUNTS_SQL = f"""
+SELECT CAST(count(*) FILTER (WHERE action = 'insert') AS BIGINT) AS inserted,
+       CAST(count(*) FILTER (WHERE action = 'update') AS BIGINT) AS updated,
+       CAST(0 AS BIGINT) AS deleted,
+       CAST(count(*) FILTER (WHERE action = 'copy') AS BIGINT) AS copied,
+       CAST(count(*) FILTER (WHERE action IN ('insert', 'update')) AS BIGINT) AS affected,
+       CAST(count(*) AS BIGINT) AS total_rows
+FROM ({BRONZE_MERGE_ACTIONS_SQL})
+"""
+
+_S = ", ".join(schemas.SILVER_COLUMNS)
+_CLEAN_FEED = silver_clean_sql("enrolment_rows")
+_SILVER_FROM_FEED_DAY = f"""(SELECT * FROM {_CLEAN_FEED} c WHERE Processing_Date =
+  {_first_mergeable_day_sql('enrolment_rows', _CLEAN_FEED, 'silver_enrolments')})"""
+NEW_SILVER_FROM_FEED_SQL = _merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_FEED_DAY, schemas.SILVER_COLUMNS, False)
+
+_CLEAN_BRONZE = silver_clean_sql("bronze_enrolments")
+_SILVER_FROM_BRONZE_DAY = f"""(SELECT * FROM {silver_clean_sql(f'''(SELECT * FROM bronze_enrolments WHERE Processing_Date =
+  {_first_mergeable_day_sql('bronze_enrolments', _CLEAN_BRONZE, 'silver_enrolments')})''')} c)"""
+NEW_SILVER_FROM_BRONZE_SQL = _merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_BRONZE_DAY, schemas.SILVER_COLUMNS, False)
+
+_F = ", ".join(schemas.FACT_COLUMNS)
+_GOLD_DAY = _first_mergeable_day_sql("silver_enrolments", "silver_enrolments", "fact_student_performance")
+_SILVER_GOLD_DAY = f"(SELECT * FROM silver_enrolments WHERE Processing_Date = {_GOLD_DAY})"
+NEW_FACT_SQL = _merge_sql(
+    f"(SELECT {_F} FROM fact_student_performance)", f"(SELECT {_F} FROM {_SILVER_GOLD_DAY} g)", schemas.FACT_COLUMNS, False
+)
+
+
+def _one_per_key_sql(cols: list[str], key: str) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != key)
+    return f"""(SELECT {', '.join(cols)} FROM (
+  SELECT {', '.join(cols)}, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn
+  FROM {_SILVER_GOLD_DAY} g) WHERE rn = 1)"""
+
+
+def _dim_merge_sql(table: str, cols: list[str], key: str) -> str:
+    src = _one_per_key_sql(cols, key)
+    sel_s = ", ".join(f"s.{c}" for c in cols)
+    sel_t = ", ".join(f"t.{c}" for c in cols)
+    eq = f"t.{key} = s.{key}"
+    return f"""
+SELECT {sel_s} FROM {table} t JOIN {src} s ON {eq}
+UNION ALL
+SELECT {sel_t} FROM {table} t WHERE NOT EXISTS (SELECT 1 FROM {src} s WHERE {eq})
+UNION ALL
+SELECT {sel_s} FROM {src} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {eq})
+"""
+
+
+NEW_DIM_STUDENT_SQL = _dim_merge_sql("dim_student", schemas.STUDENT_COLUMNS, "Student_ID")
+NEW_DIM_COURSE_SQL = _dim_merge_sql("dim_course", schemas.COURSE_COLUMNS, "Course_ID")
+
+
+_OTHER_SILVER = [c for c in schemas.SILVER_COLUMNS if c not in KEY]
+LATEST_VALID_ROWS_SQL = f"""
+WITH c AS {silver_clean_sql("enrolment_rows", dedupe=False, carry=("landed_at",))},
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY Student_ID, Course_ID ORDER BY Processing_Date DESC, landed_at DESC,
+    {', '.join(c + ' DESC NULLS LAST' for c in _OTHER_SILVER)}) AS rn
+  FROM c)
+SELECT {_S} FROM silver_enrolments s
+WHERE Student_ID IS NULL OR Course_ID IS NULL
+   OR NOT EXISTS (SELECT 1 FROM w WHERE w.Student_ID = s.Student_ID AND w.Course_ID = s.Course_ID)
+UNION ALL
+SELECT {_S} FROM w WHERE rn = 1
+"""

@@ -76,6 +76,19 @@ PAIRS = {
     "grade_pie_shares": (qr.grade_pie_shares, qr.GRADE_PIE_SQL),
     "status_donut_shares": (qr.status_donut_shares, qr.STATUS_DONUT_SQL),
     "order_by_measure": (qr.order_by_measure, qr.STYLE_RANKING_SQL),
+    "keyed_upsert": (qm.keyed_upsert_rows, qm.BRONZE_MERGE_ACTIONS_SQL),
+    "upsert_bronze": (qm.upsert_bronze, qm.NEW_BRONZE_SQL),
+    "landing_to_bronze": (qm.landing_to_bronze, qm.NEW_BRONZE_SQL),
+    "merge_metrics": (qm.merge_metrics, qm.BRONZE_MERGE_COUNTS_SQL),
+    "upsert_silver": (qm.upsert_silver, qm.NEW_SILVER_FROM_FEED_SQL),
+    "bronze_to_silver": (qm.bronze_to_silver, qm.NEW_SILVER_FROM_BRONZE_SQL),
+    "upsert_fact": (qm.upsert_fact, qm.NEW_FACT_SQL),
+    "silver_to_gold": (qm.silver_to_gold, qm.NEW_FACT_SQL),
+    "upsert_dim_student": (qm.upsert_dim_student, qm.NEW_DIM_STUDENT_SQL),
+    "upsert_dim_course": (qm.upsert_dim_course, qm.NEW_DIM_COURSE_SQL),
+    "latest_valid_enrolment": (qm.latest_valid_enrolment, qm.LATEST_VALID_ROWS_SQL),
+    "silver_rejects": (qc.silver_rejects, qc.QUARANTINE_SQL),
+    "csv_header_check": (qi.csv_header_check, qi.HEADER_CHECK_SQL),
 }
 
 
