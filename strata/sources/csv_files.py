@@ -188,8 +188,8 @@ def partition_scan(spark: SparkSession, root: str, batch_date: _dt.date, schema:
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read export files with their header, letting Spark infer the column
-    types from the values (the original landing read; ids like '007' lose
-    their zeros)."""
+    types from the values. Inference is lossy: ids like '007' lose their
+    zeros, which is why landing keeps every field as text."""
     return spark.read.options(header="true", inferSchema="true", escape='"').csv(path)
 
 

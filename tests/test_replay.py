@@ -24,7 +24,7 @@ def _random_tables(seed):
 
 
 def _sequential(spark, target, feed):
-    """Apply the feed day by day with the merge itself (the reference reading)."""
+    """Apply the feed day by day with the merge itself (the plain reading of a replay)."""
     t = spark.createDataFrame(target, SCHEMA)
     f = spark.createDataFrame(feed, SCHEMA)
     out = []
