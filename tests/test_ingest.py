@@ -100,3 +100,23 @@ def test_batch_date_must_be_a_calendar_date():
         with pytest.raises(ValueError):
             coerce_batch_date(bad)
     coerce_batch_date("2024-02-29")
+
+
+def test_partitioned_csv_round_trip(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(f"{sf_small}/enrolment_rows.parquet").select(*schemas.EXPORT_COLUMNS, "Processing_Date")
+    root = str(tmp_path / "append")
+    csv_files.write_landing(feed, root, mode="append")
+    back = csv_files.read_landing(spark, root)
+    typed = back.select(
+        *[
+            (F.col(f.name) if f.dataType == schemas.S else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+            for f in schemas.EXPORT_SCHEMA.fields
+        ],
+        "Processing_Date",
+    )
+    # an empty string may read back as NULL; compare with that normalisation
+    norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == schemas.S else F.col(c) for c, t in schemas.EXPORT_FIELDS]
+    left = feed.select(*norm, "Processing_Date")
+    assert typed.exceptAll(left).count() == 0 and left.exceptAll(typed).count() == 0
+    csv_files.write_landing(feed, root, mode="append")
+    assert csv_files.read_landing(spark, root).count() == 2 * feed.count()

@@ -104,3 +104,14 @@ def test_decomposition_levels_are_weighted_by_rows(spark):
     t = tree.decomposition_tree(_star(spark), ["Preferred_Learning_Style", "Parent_Involvement"])
     root = [r for r in t.collect() if r["level"] == 0][0]
     assert root["avg_days"] == 20.0 and root["fact_rows"] == 3
+
+
+def test_approximate_distinct_students_within_two_percent(spark, data_root):
+    import os
+
+    fact = spark.read.parquet(os.path.join(data_root, "sf0.01", "fact_student_performance.parquet"))
+    exact = {r["Status"]: r["students"] for r in st.distinct_students_by(fact, "Status").collect()}
+    approx = {r["Status"]: r["students"] for r in st.approx_distinct_students_by(fact, "Status").collect()}
+    assert set(exact) == set(approx)
+    for status, n in exact.items():
+        assert abs(approx[status] - n) <= max(1, 0.02 * n), status
