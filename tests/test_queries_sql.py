@@ -10,6 +10,7 @@ from strata.queries import cleaning as qc
 from strata.queries import ingest as qi
 from strata.queries import jobs as qj
 from strata.queries import merges as qm
+from strata.queries import monitoring as qmon
 from strata.queries import report as qr
 
 PAIRS = {
@@ -89,6 +90,9 @@ PAIRS = {
     "latest_valid_enrolment": (qm.latest_valid_enrolment, qm.LATEST_VALID_ROWS_SQL),
     "silver_rejects": (qc.silver_rejects, qc.QUARANTINE_SQL),
     "csv_header_check": (qi.csv_header_check, qi.HEADER_CHECK_SQL),
+    "late_arrivals_by_source": (qmon.late_arrivals_by_source, qmon.LATE_ARRIVALS_SQL),
+    "course_hotspots": (qmon.course_hotspots, qmon.COURSE_HOTSPOTS_SQL),
+    "status_transitions": (qmon.status_transitions, qmon.STATUS_TRANSITIONS_SQL),
 }
 
 
