@@ -187,10 +187,20 @@ def count_actions(tagged: DataFrame) -> DataFrame:
     )
 
 
-def write_merged(tagged: DataFrame, path: str, partition_by: list[str] | None = None) -> MergeCounts:
+def write_merged(
+    tagged: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    cluster_by: list[str] | None = None,
+) -> MergeCounts:
     """Write a merge result (without its ``action`` column) as a new Parquet
     table at ``path`` and return the counters, gathered by an observation
-    in the same pass as the write."""
+    in the same pass as the write.
+
+    ``cluster_by`` sorts each task's rows by those columns before writing
+    (a local sort, no shuffle), so every file's row groups are clustered and
+    Parquet statistics let a later filter on them skip most row groups - the
+    daily slice of a table read by the next stage."""
     obs = Observation("merge_counts")
     a = F.col(ACTION)
     observed = tagged.observe(
@@ -198,8 +208,10 @@ def write_merged(tagged: DataFrame, path: str, partition_by: list[str] | None =
         F.count_if(a == INSERT).alias("inserted"),
         F.count_if(a == UPDATE).alias("updated"),
         F.count_if(a == COPY).alias("copied"),
-    )
-    writer = observed.drop(ACTION).write.mode("errorifexists")
+    ).drop(ACTION)
+    if cluster_by:
+        observed = observed.sortWithinPartitions(*cluster_by)
+    writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

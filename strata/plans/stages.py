@@ -42,6 +42,8 @@ SCHEMA_OF = {
     "dim_course": schemas.DIM_COURSE_SCHEMA,
     "fact": schemas.FACT_SCHEMA,
 }
+# Tables whose next stage reads one batch date: written clustered by it.
+CLUSTERED = ("bronze", "silver", "fact")
 AUDIT_NAME = {
     "bronze": "bronze_data",
     "silver": "silver_data",
@@ -194,7 +196,7 @@ def _merge_stage(spark, layout: Layout, table: str, merged_fn, batch_date, audit
     try:
         merged = merged_fn()
         out = layout.new_version(table, day)
-        counts = write_merged(merged, out)
+        counts = write_merged(merged, out, cluster_by=[schemas.BATCH_DATE] if table in CLUSTERED else None)
     except MergeConflictError as exc:
         return StageResult(table, day, False, {}, str(exc))
     setattr(layout, table, out)

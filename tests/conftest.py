@@ -43,3 +43,9 @@ def duck(sf_small):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{sf_small}/{f}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def odd_root(data_root):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
