@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,21 +274,13 @@ def approx_distinct_students_by(fact: DataFrame, col: str, rsd: float = 0.01) ->
 def with_share(df: DataFrame, value: str = "students") -> DataFrame:
     """Add ``share``: the value over the sum of all rows' values (NULL when
     the total is 0). The input is an already aggregated, small result."""
-    total = F.sum(F.col(value)).over(_whole())
+    total = F.sum(F.col(value)).over(Window.partitionBy())
     return df.withColumn("share", F.try_divide(F.col(value).cast("double"), total.cast("double")))
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def with_rank(df: DataFrame, measure: str, category: str, name: str = "rank") -> DataFrame:
     """Add a 1-based ``rank``: largest ``measure`` first, ties by category
     ascending with NULLs last. The input is an aggregated, small result."""
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col(measure).desc_nulls_last(), F.col(category).asc_nulls_last())
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 

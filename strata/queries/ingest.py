@@ -16,9 +16,6 @@ from strata.session import scratch_path
 from strata.sources import csv_files
 from strata.sources.tables import create_if_absent, model_import, read_or_create, table_path, table_scan
 
-EXPORT_TEXT_COLUMNS = ",\n  ".join(f'"{c}"' for c in schemas.EXPORT_COLUMNS)
-
-
 def csv_scan_typed(spark: SparkSession, root: str) -> DataFrame:
     """Typed read of every export file, fields bound by position."""
     return csv_files.csv_scan_typed_lines(table(spark, root, LINES))

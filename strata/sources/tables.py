@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from strata import schemas
 
 
 def table_path(root: str, name: str) -> str:

@@ -111,10 +111,32 @@ def _bag(rows):
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-@pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_its_sql(spark, sf_small, duck, name):
+def _check(spark, folder, con, name):
     job, sql = PAIRS[name]
-    df = job(spark, sf_small)
-    result = duck.execute(sql)
+    df = job(spark, folder)
+    result = con.execute(sql)
     assert list(df.columns) == [d[0] for d in result.description]
     assert _bag(df.collect()) == _bag(result.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_its_sql(spark, sf_small, duck, name):
+    _check(spark, sf_small, duck, name)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_root):
+    import os
+
+    import duckdb
+
+    con = duckdb.connect()
+    for f in os.listdir(odd_root):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{odd_root}/{f}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_its_sql_on_odd_rows(spark, odd_root, odd_duck, name):
+    _check(spark, odd_root, odd_duck, name)
