@@ -46,10 +46,14 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def _field_array(line: Column, width: int) -> Column:
+def _parsed_fields(df: DataFrame, width: int, name: str = "_f") -> DataFrame:
+    """``df`` with ``line`` parsed once per row into an array of ``width``
+    text fields (missing fields NULL, extra fields dropped). The parse is a
+    struct column of its own, so extracting the fields reads that struct
+    instead of repeating the parse for every field."""
     schema = ", ".join(f"f{i} STRING" for i in range(width))
-    parsed = F.from_csv(line, schema, _CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"f{i}") for i in range(width)])
+    parsed = df.withColumn("_r", F.from_csv(F.col("line"), schema, _CSV_OPTIONS))
+    return parsed.withColumn(name, F.array(*[F.col("_r").getField(f"f{i}") for i in range(width)])).drop("_r")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -126,17 +130,21 @@ def bind_by_header(lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS
     """Text rows of export lines with fields bound to their header's names
     (matched ignoring case; a byte-order mark is not part of the name). A
     row with fewer fields gets NULLs, extra fields are dropped, every value
-    stays text. Keeps ``file_name`` and ``line_no``."""
-    headers = header_lines(lines).select(
-        "file_name", F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(x)).alias("_names")
+    stays text. Keeps ``file_name`` and ``line_no``.
+
+    Each file's header is turned once into the field position of every
+    wanted column (NULL when absent); a data row then only looks its fields
+    up by those positions."""
+    names = F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(x))
+    positions = F.array(*[F.nullif(F.array_position(names, F.lit(c.lower())), F.lit(0)).cast("int") for c in columns])
+    headers = header_lines(lines).select("file_name", positions.alias("_pos"))
+    rows = _parsed_fields(data_lines(lines), MAX_FIELDS).select("file_name", "line_no", "_f")
+    bound = rows.join(headers, "file_name", "inner")
+    return bound.select(
+        "file_name",
+        F.col("line_no").cast("int").alias("line_no"),
+        *[F.try_element_at(F.col("_f"), F.col("_pos").getItem(i)).alias(c) for i, c in enumerate(columns)],
     )
-    rows = data_lines(lines).select("file_name", "line_no", _field_array(F.col("line"), MAX_FIELDS).alias("_f"))
-    joined = rows.join(headers, "file_name", "inner")
-    out = []
-    for name in columns:
-        pos = F.array_position(F.col("_names"), F.lit(name.lower()))
-        out.append(F.when(pos > 0, F.try_element_at(F.col("_f"), pos.cast("int"))).alias(name))
-    return joined.select("file_name", F.col("line_no").cast("int").alias("line_no"), *out)
 
 
 def files_for_date(lines: DataFrame, batch_date: _dt.date) -> DataFrame:
