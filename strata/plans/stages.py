@@ -225,11 +225,17 @@ def landing_to_bronze(spark: SparkSession, layout: Layout, batch_date) -> StageR
     return merge_into_bronze(spark, layout, typed_landing(spark, layout.landing, batch_date), batch_date)
 
 
-def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date) -> StageResult:
-    """Clean one bronze day (counting each step) and upsert it into silver."""
+def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine: str | None = None) -> StageResult:
+    """Clean one bronze day and upsert it into silver. The result records the
+    rows before and after each cleaning step and the rows dropped only for an
+    unparsable date; with ``quarantine``, the rejected rows are also written
+    there with their reason."""
     audit: list = []
     bronze_day = batch_slice(layout.read(spark, "bronze"), batch_date)
     funnel = cleaning.cleaning_funnel(bronze_day).drop(schemas.BATCH_DATE).first()
+    bad_dates = cleaning.unparsable_dates(bronze_day).agg(F.sum("rows_dropped")).first()[0] or 0
+    if quarantine:
+        cleaning.silver_rejects(bronze_day).write.mode("errorifexists").parquet(quarantine)
     res = _merge_stage(
         spark,
         layout,
@@ -240,6 +246,7 @@ def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date) -> StageRe
     )
     if funnel is not None:
         res.counts.update({f"funnel_{k}": v for k, v in funnel.asDict().items()})
+    res.counts["unparsable_date_rows"] = int(bad_dates)
     if audit:
         append_audit(spark, layout.audit, audit)
     return res

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas
 from strata.operators import cleaning
 from strata.queries.common import BRONZE, SILVER, table
+from strata.session import scratch_path
 
 BRONZE_COLUMNS = schemas.BRONZE_SCHEMA.fieldNames()
 
@@ -170,7 +171,11 @@ SILVER_AS_STORED_SQL = f"SELECT {', '.join(schemas.SILVER_COLUMNS)} FROM silver_
 
 
 def silver_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.silver_rejects(_bronze(spark, root))
+    """The quarantine of bronze rows the silver rules reject, written as a
+    table and read back."""
+    path = scratch_path(spark, "quarantine")
+    cleaning.silver_rejects(_bronze(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def unparsable_dates(spark: SparkSession, root: str) -> DataFrame:

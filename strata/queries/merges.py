@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.operators import audit, cleaning, replay
 from strata.operators.dedupe import greatest_per_key
-from strata.operators.upsert import count_actions, keyed_upsert, keys_present, write_merged
+from strata.operators.upsert import MergeConflictError, count_actions, keyed_upsert, keys_present, write_merged
 from strata.plans import stages
 from strata.queries.cleaning import silver_clean_sql
 from strata.queries.common import (
@@ -127,11 +127,24 @@ def upsert_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Clean one bronze day and merge it into silver; the new silver table."""
+    """Clean one bronze day (counting every step and quarantining the
+    rejected rows) and merge it into silver; the new silver table."""
     silver, bronze = table(spark, root, SILVER).select(*schemas.SILVER_COLUMNS), _bronze(spark, root)
     day = first_mergeable_date(silver, bronze, prepare=_clean_feed)
-    cleaned = stages.clean_batch(stages.batch_slice(bronze, day))
-    return _written(spark, stages.upsert_silver(silver, cleaned), "silver")
+    base = root.rstrip("/")
+    out = scratch_path(spark, "silver-load")
+    layout = stages.Layout(
+        out_root=out,
+        bronze=f"{base}/{BRONZE}.parquet",
+        silver=f"{base}/{SILVER}.parquet",
+        dim_student=f"{base}/{DIM_STUDENT}.parquet",
+        dim_course=f"{base}/{DIM_COURSE}.parquet",
+        fact=f"{base}/{FACT}.parquet",
+    )
+    result = stages.bronze_to_silver(spark, layout, day, quarantine=f"{out}/quarantine")
+    if not result.ok:
+        raise MergeConflictError(result.detail)
+    return spark.read.parquet(layout.silver).select(*schemas.SILVER_COLUMNS)
 
 
 def _silver_day(spark, root, target):
@@ -178,7 +191,7 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     day = first_mergeable_date(fact, silver)
     result = stages.silver_to_gold(spark, layout, day)
     if not result.ok:
-        raise RuntimeError(result.detail)
+        raise MergeConflictError(result.detail)
     return spark.read.parquet(layout.fact)
 
 
