@@ -67,6 +67,7 @@ class Layout:
     landing: str = ""
     audit: str = ""
     run_log: str = ""
+    last_run_seq: int | None = field(default=None, repr=False)
 
     def __post_init__(self):
         base = self.out_root.rstrip("/")
@@ -179,13 +180,18 @@ def batch_slice(df: DataFrame, batch_date, col: str = schemas.BATCH_DATE) -> Dat
 # -- audit --------------------------------------------------------------------
 
 
-def append_audit(spark: SparkSession, audit_path: str, records: list[tuple[str, _dt.date, MergeCounts]]) -> None:
+def append_audit(spark: SparkSession, layout: Layout, records: list[tuple[str, _dt.date, MergeCounts]]) -> None:
     """Append one load record per merge. ``run_seq`` continues after the
-    greatest already recorded, in write order."""
-    existing = read_or_create(spark, audit_path, schemas.AUDIT_SCHEMA)
-    start = existing.agg(F.max("run_seq")).first()[0] or 0
-    rows = [(name, start + i + 1, day, counts.as_metrics()) for i, (name, day, counts) in enumerate(records)]
-    spark.createDataFrame(rows, schemas.AUDIT_SCHEMA).write.mode("append").parquet(audit_path)
+    greatest already recorded, in write order; the audit is read once per
+    layout, later records count on from there."""
+    if layout.last_run_seq is None:
+        existing = read_or_create(spark, layout.audit, schemas.AUDIT_SCHEMA)
+        layout.last_run_seq = existing.agg(F.max("run_seq")).first()[0] or 0
+    rows = []
+    for name, day, counts in records:
+        layout.last_run_seq += 1
+        rows.append((name, layout.last_run_seq, day, counts.as_metrics()))
+    spark.createDataFrame(rows, schemas.AUDIT_SCHEMA).write.mode("append").parquet(layout.audit)
 
 
 # -- stages over a layout ------------------------------------------------------
@@ -216,7 +222,7 @@ def merge_into_bronze(spark: SparkSession, layout: Layout, batch: DataFrame, bat
         audit,
     )
     if audit:
-        append_audit(spark, layout.audit, audit)
+        append_audit(spark, layout, audit)
     return res
 
 
@@ -248,7 +254,7 @@ def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine
         res.counts.update({f"funnel_{k}": v for k, v in funnel.asDict().items()})
     res.counts["unparsable_date_rows"] = int(bad_dates)
     if audit:
-        append_audit(spark, layout.audit, audit)
+        append_audit(spark, layout, audit)
     return res
 
 
@@ -264,7 +270,7 @@ def silver_to_gold(spark: SparkSession, layout: Layout, batch_date) -> StageResu
         _merge_stage(spark, layout, "fact", lambda: upsert_fact(layout.read(spark, "fact"), silver_day), day, audit),
     ]
     if audit:
-        append_audit(spark, layout.audit, audit)
+        append_audit(spark, layout, audit)
     failed = [r for r in results if not r.ok]
     counts = {r.stage: r.counts for r in results}
     return StageResult("gold", day, not failed, counts, "; ".join(r.detail for r in failed))

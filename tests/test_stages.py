@@ -53,6 +53,8 @@ def test_three_days_from_files_to_gold(spark, tmp_path):
     assert layout.read(spark, "dim_course").count() == 2
     audit = spark.read.parquet(layout.audit)
     assert audit.select("table_name").distinct().count() == 5
+    seqs = [r["run_seq"] for r in audit.collect()]
+    assert sorted(seqs) == list(range(1, len(seqs) + 1))
     bronze = layout.read(spark, "bronze")
     assert bronze.where(F.col("Student_ID") == "S2").first()["Processing_Date"] == dt.date(2024, 9, 19)
 
