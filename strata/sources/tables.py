@@ -76,3 +76,11 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def is_missing_path_error(exc: Exception) -> bool:
     return isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" in str(exc)
+
+
+def view_sql(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered as session temp views under
+    the given names (a day's batch as ``new_data``, a table as ``bronze``)."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(query)

@@ -120,3 +120,11 @@ def test_partitioned_csv_round_trip(spark, sf_small, tmp_path):
     assert typed.exceptAll(left).count() == 0 and left.exceptAll(typed).count() == 0
     csv_files.write_landing(feed, root, mode="append")
     assert csv_files.read_landing(spark, root).count() == 2 * feed.count()
+
+
+def test_view_sql_exposes_frames(spark):
+    from strata.sources.tables import view_sql
+
+    batch = spark.createDataFrame([("S1", "C1"), ("S2", "C1")], "Student_ID string, Course_ID string")
+    out = view_sql(spark, "SELECT Course_ID, count(*) AS n FROM new_data GROUP BY Course_ID", new_data=batch)
+    assert [tuple(r) for r in out.collect()] == [("C1", 2)]
