@@ -128,3 +128,16 @@ def test_view_sql_exposes_frames(spark):
     batch = spark.createDataFrame([("S1", "C1"), ("S2", "C1")], "Student_ID string, Course_ID string")
     out = view_sql(spark, "SELECT Course_ID, count(*) AS n FROM new_data GROUP BY Course_ID", new_data=batch)
     assert [tuple(r) for r in out.collect()] == [("C1", 2)]
+
+
+def test_create_if_absent_and_read_or_create(spark, tmp_path):
+    from strata.sources.tables import create_if_absent, read_or_create
+
+    path = str(tmp_path / "dim_course")
+    assert read_or_create(spark, path, schemas.DIM_COURSE_SCHEMA).count() == 0
+    create_if_absent(spark, path, schemas.DIM_COURSE_SCHEMA)
+    created = spark.read.parquet(path)
+    assert created.columns == schemas.COURSE_COLUMNS and created.count() == 0
+    spark.createDataFrame([("C1", "a", "9")], schemas.DIM_COURSE_SCHEMA).write.mode("append").parquet(path)
+    create_if_absent(spark, path, schemas.DIM_COURSE_SCHEMA)
+    assert spark.read.parquet(path).count() == 1
