@@ -179,18 +179,25 @@ def _stage_flags(df: DataFrame) -> tuple[Column, Column]:
     return required, required & dates_ok
 
 
-def cleaning_funnel(bronze: DataFrame, by: str = schemas.BATCH_DATE) -> DataFrame:
+def cleaning_funnel(bronze: DataFrame, by: str = schemas.BATCH_DATE, with_unparsable: bool = False) -> DataFrame:
     """Rows per ``by`` before and after each cleaning step: rows_in,
-    after_dedupe, after_required and after_dates. One pass: rows are first
-    counted per distinct row, then summed per date."""
+    after_dedupe, after_required and after_dates (and, with
+    ``with_unparsable``, unparsable_date_rows: rows with the required values
+    dropped only because a date text does not parse). One pass: rows are
+    first counted per distinct row, then summed per date."""
     groups = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))
     required, dates_ok = _stage_flags(groups)
-    return groups.groupBy(by).agg(
+    aggs = [
         F.sum("_n").cast("long").alias("rows_in"),
         F.count(F.lit(1)).cast("long").alias("after_dedupe"),
         F.count_if(required).cast("long").alias("after_required"),
         F.count_if(dates_ok).cast("long").alias("after_dates"),
-    )
+    ]
+    if with_unparsable:
+        bad_start = parse_mdy_date(F.col("Enrollment_Date")).isNull()
+        bad_end = F.col("Completion_Date").isNotNull() & parse_mdy_date(F.col("Completion_Date")).isNull()
+        aggs.append(F.count_if(required & (bad_start | bad_end)).cast("long").alias("unparsable_date_rows"))
+    return groups.groupBy(by).agg(*aggs)
 
 
 def unparsable_dates(bronze: DataFrame, by: str = schemas.BATCH_DATE) -> DataFrame:

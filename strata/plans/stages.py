@@ -238,8 +238,7 @@ def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine
     there with their reason."""
     audit: list = []
     bronze_day = batch_slice(layout.read(spark, "bronze"), batch_date)
-    funnel = cleaning.cleaning_funnel(bronze_day).drop(schemas.BATCH_DATE).first()
-    bad_dates = cleaning.unparsable_dates(bronze_day).agg(F.sum("rows_dropped")).first()[0] or 0
+    funnel = cleaning.cleaning_funnel(bronze_day, with_unparsable=True).drop(schemas.BATCH_DATE).first()
     if quarantine:
         cleaning.silver_rejects(bronze_day).write.mode("errorifexists").parquet(quarantine)
     res = _merge_stage(
@@ -252,7 +251,6 @@ def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine
     )
     if funnel is not None:
         res.counts.update({f"funnel_{k}": v for k, v in funnel.asDict().items()})
-    res.counts["unparsable_date_rows"] = int(bad_dates)
     if audit:
         append_audit(spark, layout, audit)
     return res

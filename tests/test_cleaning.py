@@ -116,3 +116,10 @@ def test_cleaning_funnel_never_increases(spark, sf_small):
     bronze = spark.read.parquet(f"{sf_small}/bronze_enrolments.parquet")
     for r in cleaning.cleaning_funnel(bronze).collect():
         assert r["rows_in"] >= r["after_dedupe"] >= r["after_required"] >= r["after_dates"]
+
+
+def test_funnel_unparsable_count_matches_its_own_report(spark, sf_small):
+    bronze = spark.read.parquet(f"{sf_small}/bronze_enrolments.parquet")
+    funnel = {r["Processing_Date"]: r["unparsable_date_rows"] for r in cleaning.cleaning_funnel(bronze, with_unparsable=True).collect()}
+    report = {r["Processing_Date"]: r["rows_dropped"] for r in cleaning.unparsable_dates(bronze).collect()}
+    assert {d: n for d, n in funnel.items() if n} == report
