@@ -24,6 +24,7 @@ from dataclasses import dataclass, field, asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import schemas
 from strata.functions.dates import as_date
@@ -304,9 +305,7 @@ def daily_run(spark: SparkSession, lines: DataFrame, layout: Layout, batch_date,
     return [landing] + run_day_from_landing(spark, layout, batch_date)
 
 
-def _log_schema():
-    from pyspark.sql import types as T
-
+def _log_schema() -> T.StructType:
     return T.StructType(
         [T.StructField("batch_date", T.DateType(), False)]
         + [T.StructField(t, T.StringType(), False) for t in TABLES]
