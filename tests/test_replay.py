@@ -1,6 +1,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,3 +101,55 @@ def test_latest_valid_rows_matches_day_by_day_application(spark):
     assert sorted_rows(got) == sorted_rows(expected)
     s1 = [r for r in got.collect() if r["Student_ID"] == "S1"]
     assert len(s1) == 1 and s1[0]["Quiz_Average_Score"] == 3.0
+
+
+def _python_replay(target_rows, feed_rows):
+    """Day-by-day merges over plain Python rows: (key, count) bookkeeping
+    for the counters; a day fails when a held key appears twice in it."""
+    held = {}
+    null_rows = 0
+    for sid, cid in target_rows:
+        if sid is None or cid is None:
+            null_rows += 1
+        else:
+            held[(sid, cid)] = held.get((sid, cid), 0) + 1
+    total = len(target_rows)
+    by_day = {}
+    for sid, cid, day in feed_rows:
+        by_day.setdefault(day, []).append((sid, cid))
+    out = []
+    for day in sorted(by_day):
+        counts = {}
+        nulls = 0
+        for sid, cid in by_day[day]:
+            if sid is None or cid is None:
+                nulls += 1
+            else:
+                counts[(sid, cid)] = counts.get((sid, cid), 0) + 1
+        if any(n > 1 and k in held for k, n in counts.items()):
+            out.append((day, 0, 0, 0, total, True))
+            continue
+        updated = sum(held[k] for k in counts if k in held)
+        inserted = nulls + sum(n for k, n in counts.items() if k not in held)
+        copied = total - updated
+        for k, n in counts.items():
+            if k not in held:
+                held[k] = n
+        total += inserted
+        out.append((day, inserted, updated, copied, total, False))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_load_metrics_on_the_tables(spark, data_root, folder):
+    import os
+
+    root = os.path.join(data_root, folder)
+    bronze = spark.read.parquet(f"{root}/bronze_enrolments.parquet")
+    feed = spark.read.parquet(f"{root}/enrolment_rows.parquet")
+    expected = _python_replay(
+        [(r[0], r[1]) for r in bronze.select("Student_ID", "Course_ID").collect()],
+        [(r[0], r[1], r[2]) for r in feed.select("Student_ID", "Course_ID", "Processing_Date").collect()],
+    )
+    got = replay.daily_load_metrics(bronze, feed).orderBy("Processing_Date")
+    assert [tuple(r) for r in got.collect()] == expected
