@@ -115,3 +115,52 @@ def test_approximate_distinct_students_within_two_percent(spark, data_root):
     assert set(exact) == set(approx)
     for status, n in exact.items():
         assert abs(approx[status] - n) <= max(1, 0.02 * n), status
+
+
+def _python_split_path(students, facts, cands):
+    """Greedy best split over plain rows: students reduced to the greatest
+    row per id (NULLs lowest), unknown students with no attributes."""
+    best_row = {}
+    for r in students:
+        key = tuple((v is not None, v) for v in r[1:])
+        if r[0] not in best_row or key > best_row[r[0]][0]:
+            best_row[r[0]] = (key, r)
+    attrs = {sid: dict(zip(STUDENT_ATTRS, row[1:])) for sid, (_, row) in best_row.items()}
+    rows = [(attrs.get(sid, {}), days) for sid, days in facts]
+    free, out = list(cands), []
+    while free and rows:
+        best = None
+        members = {(c, a.get(c)) for a, _ in rows for c in free if a.get(c) is not None}
+        for c, m in members:
+            vals = [d for a, d in rows if a.get(c) == m]
+            key = (-sum(vals) / len(vals), c, m)
+            if best is None or key < best[0]:
+                best = (key, c, m, len(vals))
+        if best is None:
+            break
+        out.append((best[1], best[2], best[3]))
+        rows = [(a, d) for a, d in rows if a.get(best[1]) == best[2]]
+        free.remove(best[1])
+    return out
+
+
+STUDENT_ATTRS = ["Name", "Age", "Gender", "Demographic_Group", "Internet_Access", "Learning_Disabilities",
+                 "Preferred_Learning_Style", "Language_Proficiency", "Parent_Involvement"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_max_split_path_on_the_tables(spark, data_root, folder):
+    import os
+
+    from strata import schemas
+
+    root = os.path.join(data_root, folder)
+    fact = spark.read.parquet(f"{root}/fact_student_performance.parquet")
+    dim = spark.read.parquet(f"{root}/dim_student.parquet").select(*schemas.STUDENT_COLUMNS)
+    steps = tree.max_split_path(st.Star(fact, dim, spark.createDataFrame([], COURSES)), schemas.TREE_CANDIDATES)
+    expected = _python_split_path(
+        [tuple(r) for r in dim.collect()],
+        [(r[0], r[1]) for r in fact.select("Student_ID", "Completion_Time_Days").collect()],
+        schemas.TREE_CANDIDATES,
+    )
+    assert [(s["column"], s["member"], s["fact_rows"]) for s in steps] == expected
