@@ -22,6 +22,9 @@ from strata.functions.numbers import type_text
 
 # Widest row the line parser keeps; fields past the header's width are dropped.
 MAX_FIELDS = 48
+# Per-file lookups (one small row per file) are broadcast up to this many
+# files, so the lines themselves are never shuffled; beyond it, a shuffle join.
+MAX_BROADCAST_FILES = 200_000
 _BOM = "\ufeff"
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
 # Writing options that keep text exactly as stored (no trimming of spaces).
@@ -126,7 +129,9 @@ def min_rows_gate(lines: DataFrame, min_rows: int = 1) -> DataFrame:
     )
 
 
-def bind_by_header(lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS) -> DataFrame:
+def bind_by_header(
+    lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS, max_broadcast_files: int = MAX_BROADCAST_FILES
+) -> DataFrame:
     """Text rows of export lines with fields bound to their header's names
     (matched ignoring case; a byte-order mark is not part of the name). A
     row with fewer fields gets NULLs, extra fields are dropped, every value
@@ -134,11 +139,14 @@ def bind_by_header(lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS
 
     Each file's header is turned once into the field position of every
     wanted column (NULL when absent); a data row then only looks its fields
-    up by those positions."""
+    up by those positions. The per-file positions are broadcast when the
+    number of files is within ``max_broadcast_files`` (counted first)."""
     names = F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(x))
     positions = F.array(*[F.nullif(F.array_position(names, F.lit(c.lower())), F.lit(0)).cast("int") for c in columns])
     headers = header_lines(lines).select("file_name", positions.alias("_pos"))
     rows = _parsed_fields(data_lines(lines), MAX_FIELDS).select("file_name", "line_no", "_f")
+    if headers.limit(max_broadcast_files + 1).count() <= max_broadcast_files:
+        headers = F.broadcast(headers)
     bound = rows.join(headers, "file_name", "inner")
     return bound.select(
         "file_name",

@@ -64,3 +64,13 @@ def test_greatest_per_key_reduces_before_the_shuffle(spark):
     assert "Window" not in plan
     # the max is computed partially in every map task before the exchange
     assert "partial_max" in plan
+
+
+def test_header_binding_does_not_shuffle_lines(spark, sf_small):
+    from strata.sources import csv_files
+
+    lines = spark.read.parquet(f"{sf_small}/file_lines.parquet")
+    plan = plan_text(csv_files.bind_by_header(lines))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    fallback = plan_text(csv_files.bind_by_header(lines, max_broadcast_files=0))
+    assert "BroadcastNestedLoopJoin" not in fallback
