@@ -166,6 +166,8 @@ def land_lines(lines: DataFrame, batch_date: _dt.date, min_rows: int = 1) -> Dat
     ``Processing_Date``."""
     day = files_for_date(lines, batch_date)
     landed = min_rows_gate(day, min_rows).where("landed").select("file_name")
+    if landed.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
+        landed = F.broadcast(landed)
     rows = bind_by_header(day.join(landed, "file_name", "left_semi"))
     return rows.select(*schemas.EXPORT_COLUMNS, F.lit(batch_date).alias(schemas.BATCH_DATE))
 
