@@ -89,7 +89,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     suffixes = _saved(docs.mapInPandas(_suffixes(min_words - WINDOW + 1), schema), "suffixes")
     # Bounded by one document: its own suffix positions.
     matched = _shared(suffixes).groupBy("doc_id").agg(F.collect_set("at").alias("found"))
-    windows = _saved(docs.join(matched, "doc_id").mapInPandas(_extensions(min_words), schema), "windows")
+    # Merged at any size, so that the plan that is tested is the one that large corpora get.
+    windows = _saved(docs.join(matched.hint("merge"), "doc_id").mapInPandas(_extensions(min_words), schema), "windows")
     hits = _shared(windows).groupBy("doc_id", "at").agg(
         F.min(F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))).alias("other"))
     runs = hits.withColumn("run", F.expr("at - row_number() over (partition by doc_id order by at)"))

@@ -128,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
                 out.write(compress(record(kind, page, url, html.encode("utf-8", "replace"), response)))
         yield pa.RecordBatch.from_pydict({"file": [name], "n_records": [n]})
 
-    placed = hashed.join(latest, "digest").select("page_id", "url", "html", "response")
+    placed = hashed.join(latest.hint("merge"), "digest").select("page_id", "url", "html", "response")
     placed.mapInArrow(run, "file string, n_records long").write.parquet(f"{folder}/files")
     return spark.read.parquet(f"{folder}/files")
 
