@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
     pairs = (
-        docs.join(members, docs["doc_id"] == members["node"])
+        # Merged at any size, so that shuffled bytes follow the input.
+        docs.join(members.hint("merge"), F.col("doc_id") == F.col("node"))
         .where(F.col("text").rlike("[^ \\t-\\r]"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "doc_id", "text")
