@@ -15,10 +15,11 @@ and document, and no pairs are formed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from strata.llm import textmath
@@ -36,35 +37,59 @@ def suffix_starts(words: np.ndarray) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-def _suffixes(prefix: int):
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+_ROWS = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "at": pa.int32()})
+
+
+def _batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]], size: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Rows (key, doc_id, at) of several texts at a time."""
+    docs, keys, places, rows = [], [], [], 0
+    for doc, key, at in chain(found, [(0, None, None)]):
+        if rows and (rows > size or key is None):
+            columns = [np.concatenate(keys).view(np.int64), np.repeat(docs, [len(k) for k in keys]), np.concatenate(places).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_ROWS)
+            docs, keys, places, rows = [], [], [], 0
+        if key is not None and len(key):
+            docs.append(doc)
+            keys.append(key)
+            places.append(at)
+            rows += len(key)
+
+
+def _suffixes(min_words: int):
+    """Retained suffixes by their first words, and each whole text with minus its length as its place."""
+    prefix = min_words - WINDOW + 1
+
+    def found(parts: Iterator[pa.RecordBatch]):
         for part in parts:
-            for doc, text in zip(part["doc_id"], part["text"]):
+            for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 words = textmath.word_hashes(text, fold_case=False)
-                starts = suffix_starts(words)
-                starts = starts[starts + prefix <= len(words)]
-                if len(starts):
-                    keys = textmath.span_hashes(words, starts, starts + prefix)
-                    yield pd.DataFrame({"key": keys.view(np.int64), "doc_id": doc, "at": starts.astype(np.int32)})
+                if len(words) >= min_words:
+                    starts = suffix_starts(words)
+                    starts = np.append(starts[starts + prefix <= len(words)], 0)
+                    ends = starts + prefix
+                    ends[-1] = len(words)
+                    keys = textmath.span_hashes(words, starts, ends)
+                    starts[-1] = -len(words)
+                    yield doc, keys, starts
 
-    return run
+    return lambda parts: _batches(found(parts))
 
 
 def _extensions(min_words: int):
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All windows of ``min_words`` that hold a matched suffix."""
+
+    def found(parts: Iterator[pa.RecordBatch]):
         for part in parts:
-            for doc, text, found in zip(part["doc_id"], part["text"], part["found"]):
-                words = textmath.word_hashes(text, fold_case=False)
+            for doc, text, matched in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "found"))):
+                words, matched = textmath.word_hashes(text, fold_case=False), np.array(matched)
+                matched = matched[matched < len(words)]
                 reach = np.zeros(len(words) + 2, np.int64)
-                found = np.asarray(found)[np.asarray(found) < len(words)]
-                np.add.at(reach, np.maximum(found - WINDOW + 1, 0), 1)
-                np.add.at(reach, found + 1, -1)
+                np.add.at(reach, np.maximum(matched - WINDOW + 1, 0), 1)
+                np.add.at(reach, matched + 1, -1)
                 starts = np.flatnonzero(np.cumsum(reach)[: max(0, len(words) - min_words + 1)])
-                if len(starts):
-                    keys = textmath.span_hashes(words, starts, starts + min_words)
-                    yield pd.DataFrame({"key": keys.view(np.int64), "doc_id": doc, "at": starts.astype(np.int32)})
+                yield doc, textmath.span_hashes(words, starts, starts + min_words), starts
 
-    return run
+    return lambda parts: _batches(found(parts))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -78,7 +103,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     ``docs`` has integer ``doc_id`` and ``text``. Returns one row per document and
     longest run of shared words: ``doc_id``, ``start_word`` (from 0), ``n_words`` and
-    ``other_doc_id`` (the smallest other document that shares a part of it). Case
+    ``other_doc_id`` (another document that shares a part of it). Case
     counts, white space doesn't. Texts with fewer words, NULL texts and rows with a
     NULL doc_id have no passages. ``min_words`` is at least 43.
     """
@@ -86,14 +111,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"min_words must be at least {WINDOW + SEED_WORDS - 1}")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     schema = "key long, doc_id long, at int"
-    suffixes = _saved(docs.mapInPandas(_suffixes(min_words - WINDOW + 1), schema), "suffixes")
+    suffixes = _saved(docs.mapInArrow(_suffixes(min_words), schema), "suffixes")
+    # Of equal texts only the first goes on; all of them are one passage.
+    whole = _saved(_shared(suffixes.where("at < 0")).select(
+        "doc_id", F.lit(0).alias("start_word"), (-F.col("at")).alias("n_words"),
+        F.expr("if(doc_id = low, high, low)").alias("other_doc_id"), (F.col("doc_id") > F.col("low")).alias("later")), "equal-texts")
     # Bounded by one document: its own suffix positions.
-    matched = _shared(suffixes).groupBy("doc_id").agg(F.collect_set("at").alias("found"))
+    matched = _shared(suffixes.where("at >= 0")).groupBy("doc_id").agg(F.collect_set("at").alias("found"))
+    matched = matched.join(whole.where("later").select("doc_id").distinct(), "doc_id", "left_anti")
     # Merged at any size, so that the plan that is tested is the one that large corpora get.
-    windows = _saved(docs.join(matched.hint("merge"), "doc_id").mapInPandas(_extensions(min_words), schema), "windows")
+    windows = _saved(docs.join(matched.hint("merge"), "doc_id").mapInArrow(_extensions(min_words), schema), "windows")
     hits = _shared(windows).groupBy("doc_id", "at").agg(
         F.min(F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))).alias("other"))
     runs = hits.withColumn("run", F.expr("at - row_number() over (partition by doc_id order by at)"))
-    return runs.groupBy("doc_id", "run").agg(
-        F.min("at").alias("start_word"), (F.max("at") - F.min("at") + min_words).cast("int").alias("n_words"), F.min("other").alias("other_doc_id"),
-    ).drop("run")
+    passages = runs.groupBy("doc_id", "run").agg(
+        F.min("at").alias("start_word"), (F.max("at") - F.min("at") + min_words).cast("int").alias("n_words"), F.min("other").alias("other_doc_id"))
+    return passages.drop("run").join(whole.select("doc_id").distinct(), "doc_id", "left_anti").union(whole.drop("later"))
