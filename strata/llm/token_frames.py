@@ -10,6 +10,7 @@ reader fetches only the frames of the documents it wants.
 from __future__ import annotations
 
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,34 +29,61 @@ _SEEK_MAGIC, _SEEK_FRAME, _ID_FRAME = 0x8F92EAB1, 0x184D2A5E, 0x184D2A50
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 _ID = np.dtype([("known", "u1"), ("doc_id", "<i8")])
 _CACHED_WORDS = 1_000_000
+_MARKS = ".,;:!?|&%$*#)"
 
 
 class WordEncoder:
     """Encodes texts as the tokenizer does, one distinct word at a time.
 
-    For tokenizers that never join tokens over white space and ignore ASCII case, such
-    as a word-end BPE. Ids of up to a million words are remembered.
+    For tokenizers whose splits keep runs of letters and runs of punctuation apart, never cross white
+    space and ignore case, such as a word-end BPE over bytes. Words of letters go straight to the
+    tokenizer's model, all others through the whole tokenizer. Ids of a million words are remembered.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._known: dict[bytes, bytes] = {}
+        self._letters: dict[int, str] = {}
+
+    def _letter(self, char: str) -> str:
+        """How the model's vocabulary writes a letter; nothing if its lower case isn't a letter."""
+        small = char.lower()
+        return self._symbols(small)[0][0] if small.isalpha() else ""
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        core = text.rstrip(_MARKS)
+        if core.isalpha() and (core.isascii() or unicodedata.is_normalized("NFC", core)):
+            if not core.isascii():
+                letters = self._letters
+                for char in set(core) - letters.keys():
+                    letters[char] = self._letter(char)
+                parts = [letters[char] for char in core]
+                core = "".join(parts) if all(parts) else ""
+            if core:
+                tail = word[len(text.rstrip(_MARKS).encode()) :]
+                return np.array([token.id for token in self._tokenizer.model.tokenize(core)], "<u4").tobytes() + (self._ids(tail) if tail else b"")
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _ids(self, word: bytes) -> bytes:
+        known = self._known
+        if (ids := known.get(word)) is None:
+            if len(known) > _CACHED_WORDS:
+                known.clear()
+            ids = known[word] = self._word(word)
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian 32-bit integers; none for NULL."""
         words = (text or "").encode("utf-8", "replace").lower().split()
-        known = self._known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            for word, found in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.asarray(found.ids, "<u4").tobytes()
-            return b"".join([known[w] for w in words])
+        found, at = list(map(self._known.get, words)), -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            found[at] = self._ids(words[at])
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
