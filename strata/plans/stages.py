@@ -325,10 +325,10 @@ def record_completed(spark: SparkSession, layout: Layout, batch_date: _dt.date)
 
 
 def restore_layout(spark: SparkSession, layout: Layout) -> set:
-    """Point ``layout`` at the tables of the last completed date and return
-    the completed dates."""
+    """Point ``layout`` at the tables written last, whatever their date, and
+    return the completed dates."""
     log = completed_dates(spark, layout)
-    last = log.orderBy(F.col("batch_date").desc(), F.col("completed_at").desc()).limit(1).collect()
+    last = log.orderBy(F.col("completed_at").desc(), F.col("batch_date").desc()).limit(1).collect()
     if last:
         for t in TABLES:
             setattr(layout, t, last[0][t])

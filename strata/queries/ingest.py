@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata import schemas
 from strata.functions.dates import coerce_batch_date
@@ -14,7 +15,7 @@ from strata.plans import stages
 from strata.queries.common import AUDIT, BRONZE, DIM_COURSE, DIM_STUDENT, FACT, FEED, LINES, latest_date, table
 from strata.session import scratch_path
 from strata.sources import csv_files
-from strata.sources.tables import create_if_absent, model_import, read_or_create, table_path, table_scan
+from strata.sources.tables import create_if_absent, is_missing_path_error, model_import, read_or_create, table_path, table_scan
 
 def csv_scan_typed(spark: SparkSession, root: str) -> DataFrame:
     """Typed read of every export file, fields bound by position."""
@@ -34,12 +35,12 @@ WITH h AS (
   FROM file_lines WHERE line_no = 1
 ), m AS (
   SELECT file_name, names,
-         list_min(list_filter(range(1, greatest(len(names), 34) + 1),
+         list_min(list_filter(range(1, least(len(names), 34) + 1),
                   lambda i: NOT coalesce(lower(names[i]) = {_WANT}[i], false))) AS first_bad
   FROM h
 )
-SELECT file_name, CAST(len(names) AS INTEGER) AS n_fields, first_bad IS NULL AS header_ok,
-       CAST(CASE WHEN first_bad IS NOT NULL THEN least(first_bad, 35) END AS INTEGER) AS first_mismatch
+SELECT file_name, CAST(len(names) AS INTEGER) AS n_fields, first_bad IS NULL AND len(names) = 34 AS header_ok,
+       CAST(CASE WHEN first_bad IS NOT NULL THEN first_bad WHEN len(names) <> 34 THEN 35 END AS INTEGER) AS first_mismatch
 FROM m
 """
 
@@ -94,18 +95,18 @@ def read_or_create_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_gold_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create any missing gold table (empty, declared schema) in a fresh
-    gold folder seeded with copies of the given tables, then report the
-    column and row count of each. Existing tables keep their rows."""
-    gold = scratch_path(spark, "gold")
-    names = {DIM_STUDENT: "dim_student", DIM_COURSE: "dim_course", FACT: "fact_student_performance"}
-    for source in names:
-        table(spark, root, source).write.mode("errorifexists").parquet(f"{gold}/{names[source]}")
-    reports = []
+    """Create the gold tables that ``root`` lacks, empty and with their declared
+    schemas, in a fresh folder, then report the column and row count of all
+    three. Existing tables are read where they are."""
+    gold, reports = scratch_path(spark, "gold"), []
     for name, schema in schemas.GOLD_SCHEMAS.items():
-        path = f"{gold}/{name}"
-        create_if_absent(spark, path, schema)
-        df = spark.read.parquet(path)
+        try:
+            df = table(spark, root, name)
+        except AnalysisException as exc:
+            if not is_missing_path_error(exc):
+                raise
+            create_if_absent(spark, f"{gold}/{name}", schema)
+            df = spark.read.parquet(f"{gold}/{name}")
         reports.append(
             df.agg(
                 F.lit(name).alias("table_name"),

@@ -19,7 +19,6 @@ from strata.queries.common import (
     SAMPLE_LANGUAGES,
     SAMPLE_STATUSES,
     SILVER,
-    sample_selection,
     star,
     table,
 )
@@ -43,6 +42,20 @@ f AS (SELECT * FROM fact_student_performance
 s2 AS (SELECT * FROM s WHERE Student_ID IN (SELECT Student_ID FROM f))
 """
 
+# The star with no selection, under the same names.
+WHOLE_STAR_CTES = """
+s AS (SELECT * FROM dim_student),
+c AS (SELECT * FROM dim_course),
+f AS (SELECT * FROM fact_student_performance),
+s2 AS (SELECT * FROM s)
+"""
+
+
+def under_sample_selection(sql: str) -> str:
+    """SQL written for the whole star, under the sample selection instead."""
+    return sql.replace(WHOLE_STAR_CTES, SAMPLE_STAR_CTES)
+
+
 _UNIQUE = {
     "dim_student": f"""SELECT {', '.join(schemas.STUDENT_COLUMNS)} FROM (
       SELECT *, row_number() OVER (PARTITION BY Student_ID ORDER BY
@@ -151,104 +164,79 @@ SELECT {', '.join(schemas.STUDENT_COLUMNS)} FROM dim_student
 WHERE Student_ID IN (SELECT Student_ID FROM fact_student_performance WHERE Final_Grade IN ({_in(SAMPLE_TOP_GRADES)}))
 """
 
-# Courses selected on the course side of the cross-filter job.
-SAMPLE_COURSES = ["C1001", "C1002", "C1003"]
-
-
-def cross_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Sizes of the three tables under the sample slicers plus a course selection."""
-    sel = sample_selection()
-    sel = st.Selections(sel.language, sel.grade, sel.status, tuple(SAMPLE_COURSES))
-    return st.table_sizes(st.cross_filter(star(spark, root), sel))
+def cross_filter(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    """Sizes of the three tables under the given slicers and courses; whole without any."""
+    return st.table_sizes(st.cross_filter(star(spark, root), selection))
 
 
-CROSS_FILTERED_SIZES_SQL = f"""
-WITH s AS (SELECT * FROM dim_student WHERE coalesce(Language_Proficiency IN ({_in(SAMPLE_LANGUAGES)}), false)),
-c AS (SELECT * FROM dim_course WHERE Course_ID IN ({_in(SAMPLE_COURSES)})),
-f AS (SELECT * FROM fact_student_performance
-      WHERE NOT coalesce(Final_Grade IN ({_in(SAMPLE_EXCLUDED_GRADES)}), false)
-        AND coalesce(Status IN ({_in(SAMPLE_STATUSES)}), false)
-        AND Student_ID IN (SELECT Student_ID FROM s)
-        AND Course_ID IN (SELECT Course_ID FROM c)),
-s2 AS (SELECT * FROM s WHERE Student_ID IN (SELECT Student_ID FROM f))
+CROSS_FILTERED_SIZES_SQL = f"""WITH {WHOLE_STAR_CTES}
 SELECT 'fact_student_performance' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM f
 UNION ALL SELECT 'dim_student', CAST(count(*) AS BIGINT) FROM s2
 UNION ALL SELECT 'dim_course', CAST(count(*) AS BIGINT) FROM c
 """
 
 
-def slicer_values(spark: SparkSession, root: str) -> DataFrame:
-    return st.slicer_values(star(spark, root), sample_selection())
-
-
-SLICER_VALUES_SQL = f"""
-WITH lang AS (
-  SELECT DISTINCT 'Language_Proficiency' AS slicer, Language_Proficiency AS value FROM dim_student
-  WHERE Student_ID IN (SELECT Student_ID FROM fact_student_performance
-                       WHERE NOT coalesce(Final_Grade IN ({_in(SAMPLE_EXCLUDED_GRADES)}), false)
-                         AND coalesce(Status IN ({_in(SAMPLE_STATUSES)}), false))
-), grade AS (
-  SELECT DISTINCT 'Final_Grade' AS slicer, Final_Grade AS value FROM fact_student_performance
-  WHERE coalesce(Status IN ({_in(SAMPLE_STATUSES)}), false)
-    AND Student_ID IN (SELECT Student_ID FROM dim_student WHERE coalesce(Language_Proficiency IN ({_in(SAMPLE_LANGUAGES)}), false))
-), status AS (
-  SELECT DISTINCT 'Status' AS slicer, Status AS value FROM fact_student_performance
-  WHERE NOT coalesce(Final_Grade IN ({_in(SAMPLE_EXCLUDED_GRADES)}), false)
-    AND Student_ID IN (SELECT Student_ID FROM dim_student WHERE coalesce(Language_Proficiency IN ({_in(SAMPLE_LANGUAGES)}), false))
-)
-SELECT * FROM lang UNION ALL SELECT * FROM grade UNION ALL SELECT * FROM status
+def slicer_values(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    """The values each slicer offers, narrowed by the selections in the others."""
+    return st.slicer_values(star(spark, root), selection)
+
+
+SLICER_VALUES_SQL = """
+SELECT DISTINCT 'Language_Proficiency' AS slicer, Language_Proficiency AS value FROM dim_student
+UNION ALL SELECT DISTINCT 'Final_Grade', Final_Grade FROM fact_student_performance
+UNION ALL SELECT DISTINCT 'Status', Status FROM fact_student_performance
 """
 
 
-# -- measures under the sample selection ---------------------------------------------
+# -- measures under slicer selections ------------------------------------------------
 
 
-def _filtered(spark, root) -> st.Star:
-    return st.cross_filter(star(spark, root), sample_selection())
+def _filtered(spark, root, selection) -> st.Star:
+    return st.cross_filter(star(spark, root), selection)
 
 
-def total_students(spark: SparkSession, root: str) -> DataFrame:
-    return st.total_students(_filtered(spark, root))
+def total_students(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.total_students(_filtered(spark, root, selection))
 
 
-TOTAL_STUDENTS_SQL = f"WITH {SAMPLE_STAR_CTES} SELECT CAST(count(DISTINCT Student_ID) AS BIGINT) AS total_students FROM s2"
+TOTAL_STUDENTS_SQL = f"WITH {WHOLE_STAR_CTES} SELECT CAST(count(DISTINCT Student_ID) AS BIGINT) AS total_students FROM s2"
 
 
-def total_courses(spark: SparkSession, root: str) -> DataFrame:
-    return st.total_courses(_filtered(spark, root))
+def total_courses(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.total_courses(_filtered(spark, root, selection))
 
 
 TOTAL_COURSES_SQL = "SELECT CAST(count(DISTINCT Course_ID) AS BIGINT) AS total_courses FROM dim_course"
 
 
-def avg_score(spark: SparkSession, root: str) -> DataFrame:
-    return st.avg_score(_filtered(spark, root))
+def avg_score(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.avg_score(_filtered(spark, root, selection))
 
 
-AVG_SCORE_SQL = f"WITH {SAMPLE_STAR_CTES} SELECT avg(Performance_Score) AS avg_score FROM f"
+AVG_SCORE_SQL = f"WITH {WHOLE_STAR_CTES} SELECT avg(Performance_Score) AS avg_score FROM f"
 
 
-def avg_completion_days(spark: SparkSession, root: str) -> DataFrame:
-    return st.avg_completion_days(_filtered(spark, root))
+def avg_completion_days(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.avg_completion_days(_filtered(spark, root, selection))
 
 
-AVG_COMPLETION_DAYS_SQL = f"WITH {SAMPLE_STAR_CTES} SELECT avg(Completion_Time_Days) AS avg_completion_days FROM f"
+AVG_COMPLETION_DAYS_SQL = f"WITH {WHOLE_STAR_CTES} SELECT avg(Completion_Time_Days) AS avg_completion_days FROM f"
 
 
-def avg_completion_days_closed(spark: SparkSession, root: str) -> DataFrame:
-    return st.avg_completion_days(_filtered(spark, root), exclude_open=True)
+def avg_completion_days_closed(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.avg_completion_days(_filtered(spark, root, selection), exclude_open=True)
 
 
-AVG_CLOSED_DAYS_SQL = f"""WITH {SAMPLE_STAR_CTES}
+AVG_CLOSED_DAYS_SQL = f"""WITH {WHOLE_STAR_CTES}
 SELECT avg(Completion_Time_Days) AS avg_completion_days FROM f WHERE Completion_Date <> DATE '9999-12-31'
 """
 
 
-def avg_quiz_score(spark: SparkSession, root: str) -> DataFrame:
-    return st.avg_quiz_score(_filtered(spark, root))
+def avg_quiz_score(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.avg_quiz_score(_filtered(spark, root, selection))
 
 
-AVG_QUIZ_SCORE_SQL = f"WITH {SAMPLE_STAR_CTES} SELECT avg(Quiz_Average_Score) AS avg_quiz_score FROM f"
+AVG_QUIZ_SCORE_SQL = f"WITH {WHOLE_STAR_CTES} SELECT avg(Quiz_Average_Score) AS avg_quiz_score FROM f"
 
 
 def kpi_card(spark: SparkSession, root: str) -> DataFrame:
@@ -266,12 +254,12 @@ FROM fact_student_performance
 """
 
 
-def kpi_card_filtered(spark: SparkSession, root: str) -> DataFrame:
-    """The headline card under the sample selection."""
-    return st.kpi_card(_filtered(spark, root))
+def kpi_card_filtered(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    """The headline card under slicer selections."""
+    return st.kpi_card(_filtered(spark, root, selection))
 
 
-KPI_CARD_FILTERED_SQL = f"""WITH {SAMPLE_STAR_CTES}
+KPI_CARD_FILTERED_SQL = f"""WITH {WHOLE_STAR_CTES}
 SELECT (SELECT CAST(count(DISTINCT Student_ID) AS BIGINT) FROM s2) AS total_students,
        (SELECT CAST(count(DISTINCT Course_ID) AS BIGINT) FROM c) AS total_courses,
        avg(Performance_Score) AS avg_score,
@@ -281,20 +269,20 @@ FROM f
 """
 
 
-def students_by_grade(spark: SparkSession, root: str) -> DataFrame:
-    return st.distinct_students_by(_filtered(spark, root).fact, "Final_Grade")
+def students_by_grade(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.distinct_students_by(_filtered(spark, root, selection).fact, "Final_Grade")
 
 
-STUDENTS_BY_GRADE_SQL = f"""WITH {SAMPLE_STAR_CTES}
+STUDENTS_BY_GRADE_SQL = f"""WITH {WHOLE_STAR_CTES}
 SELECT Final_Grade, CAST(count(DISTINCT Student_ID) AS BIGINT) AS students FROM f GROUP BY Final_Grade
 """
 
 
-def students_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return st.distinct_students_by(_filtered(spark, root).fact, "Status")
+def students_by_status(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return st.distinct_students_by(_filtered(spark, root, selection).fact, "Status")
 
 
-STUDENTS_BY_STATUS_SQL = f"""WITH {SAMPLE_STAR_CTES}
+STUDENTS_BY_STATUS_SQL = f"""WITH {WHOLE_STAR_CTES}
 SELECT Status, CAST(count(DISTINCT Student_ID) AS BIGINT) AS students FROM f GROUP BY Status
 """
 
@@ -311,17 +299,17 @@ SELECT Status, students, students / sum(students) OVER () AS share FROM (
 """
 
 
-def _pie(spark, root, col):
-    by = st.distinct_students_by(_filtered(spark, root).fact, col)
+def _pie(spark, root, col, selection):
+    by = st.distinct_students_by(_filtered(spark, root, selection).fact, col)
     return st.with_rank(st.with_share(by), "students", col)
 
 
-def grade_pie_shares(spark: SparkSession, root: str) -> DataFrame:
-    return _pie(spark, root, "Final_Grade")
+def grade_pie_shares(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return _pie(spark, root, "Final_Grade", selection)
 
 
 def _pie_sql(col: str) -> str:
-    return f"""WITH {SAMPLE_STAR_CTES}
+    return f"""WITH {WHOLE_STAR_CTES}
 SELECT {col}, students, students / sum(students) OVER () AS share,
        CAST(row_number() OVER (ORDER BY students DESC, {col} ASC NULLS LAST) AS INTEGER) AS rank
 FROM (SELECT {col}, CAST(count(DISTINCT Student_ID) AS BIGINT) AS students FROM f GROUP BY {col})
@@ -331,8 +319,8 @@ FROM (SELECT {col}, CAST(count(DISTINCT Student_ID) AS BIGINT) AS students FROM
 GRADE_PIE_SQL = _pie_sql("Final_Grade")
 
 
-def status_donut_shares(spark: SparkSession, root: str) -> DataFrame:
-    return _pie(spark, root, "Status")
+def status_donut_shares(spark: SparkSession, root: str, selection: st.Selections = st.Selections()) -> DataFrame:
+    return _pie(spark, root, "Status", selection)
 
 
 STATUS_DONUT_SQL = _pie_sql("Status")
@@ -504,7 +492,8 @@ HAVING count(*) FILTER (WHERE Student_ID IS NULL OR Course_ID IS NULL) > 0
 
 
 def stale_batch_replays(spark: SparkSession, root: str) -> DataFrame:
-    return quality.stale_batch_replays(table(spark, root, FEED))
+    feed = table(spark, root, FEED)
+    return quality.stale_batch_replays(feed.withColumn("landed_at", F.col("landed_at").cast("timestamp")))
 
 
 STALE_REPLAYS_SQL = """

@@ -20,11 +20,6 @@ from pyspark.sql import types as T
 from strata import schemas
 from strata.functions.numbers import type_text
 
-# Widest row the line parser keeps; fields past the header's width are dropped.
-MAX_FIELDS = 48
-# Per-file lookups (one small row per file) are broadcast up to this many
-# files, so the lines themselves are never shuffled; beyond it, a shuffle join.
-MAX_BROADCAST_FILES = 200_000
 _BOM = "\ufeff"
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
 # Writing options that keep text exactly as stored (no trimming of spaces).
@@ -88,27 +83,29 @@ def csv_scan_typed_lines(lines: DataFrame, schema: T.StructType = schemas.EXPORT
     return rows.select("file_name", F.col("line_no").cast("int").alias("line_no"), *typed)
 
 
+def header_names(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each file's header as an array ``names`` of lower-case column names, without
+    their CSV quotes, and the width of the widest header."""
+    parts = F.split("header", r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)  # commas outside quotes
+    names = F.transform(parts, lambda n: F.lower(F.regexp_replace(F.regexp_replace(n, '^"(.*)"$', "$1"), '""', '"')))
+    headers = header_lines(lines).select("file_name", names.alias("names"))
+    return headers, headers.agg(F.max(F.size("names"))).first()[0] or 1
+
+
 def header_check(lines: DataFrame, expected: list[str] = schemas.EXPORT_COLUMNS) -> DataFrame:
     """Compare each file's header with the expected column names, position
     by position and ignoring letter case. One row per file: ``n_fields``,
     ``header_ok`` and ``first_mismatch`` (1-based; one past the expected
     width when only the count differs; NULL when the header is right)."""
-    names = F.split(F.col("header"), ",", -1)
-    want = F.array(*[F.lit(n.lower()) for n in expected])
-    n_want = len(expected)
-    lowered = F.transform(names, lambda x: F.lower(x))
-    # Positions 1..n where the header and the expected name differ (or one is absent).
-    mismatch = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.size(names), F.lit(n_want))),
-        lambda i: ~F.coalesce(F.try_element_at(lowered, i) == F.try_element_at(want, i), F.lit(False)),
-    )
-    first = F.array_min(mismatch)
-    ok = F.size(mismatch) == 0
-    return header_lines(lines).select(
+    names, want = F.col("names"), F.array(*[F.lit(n.lower()) for n in expected])
+    shared = F.least(F.size(names), F.lit(len(expected)))
+    first = F.array_min(F.filter(F.sequence(F.lit(1), shared), lambda i: F.element_at(names, i) != F.element_at(want, i)))
+    ok = names == want
+    return header_names(lines)[0].select(
         "file_name",
         F.size(names).alias("n_fields"),
         ok.alias("header_ok"),
-        F.when(~ok, F.least(first, F.lit(n_want + 1))).cast("int").alias("first_mismatch"),
+        F.when(~ok, F.coalesce(first, F.lit(len(expected) + 1))).cast("int").alias("first_mismatch"),
     )
 
 
@@ -129,9 +126,7 @@ def min_rows_gate(lines: DataFrame, min_rows: int = 1) -> DataFrame:
     )
 
 
-def bind_by_header(
-    lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS, max_broadcast_files: int = MAX_BROADCAST_FILES
-) -> DataFrame:
+def bind_by_header(lines: DataFrame, columns: list[str] = schemas.EXPORT_COLUMNS) -> DataFrame:
     """Text rows of export lines with fields bound to their header's names
     (matched ignoring case; a byte-order mark is not part of the name). A
     row with fewer fields gets NULLs, extra fields are dropped, every value
@@ -139,14 +134,11 @@ def bind_by_header(
 
     Each file's header is turned once into the field position of every
     wanted column (NULL when absent); a data row then only looks its fields
-    up by those positions. The per-file positions are broadcast when the
-    number of files is within ``max_broadcast_files`` (counted first)."""
-    names = F.transform(F.split(F.col("header"), ",", -1), lambda x: F.lower(x))
-    positions = F.array(*[F.nullif(F.array_position(names, F.lit(c.lower())), F.lit(0)).cast("int") for c in columns])
-    headers = header_lines(lines).select("file_name", positions.alias("_pos"))
-    rows = _parsed_fields(data_lines(lines), MAX_FIELDS).select("file_name", "line_no", "_f")
-    if headers.limit(max_broadcast_files + 1).count() <= max_broadcast_files:
-        headers = F.broadcast(headers)
+    up by those positions."""
+    names, width = header_names(lines)
+    positions = F.array(*[F.nullif(F.array_position("names", F.lit(c.lower())), F.lit(0)).cast("int") for c in columns])
+    headers = names.select("file_name", positions.alias("_pos"))
+    rows = _parsed_fields(data_lines(lines), width).select("file_name", "line_no", "_f")
     bound = rows.join(headers, "file_name", "inner")
     return bound.select(
         "file_name",
@@ -166,8 +158,6 @@ def land_lines(lines: DataFrame, batch_date: _dt.date, min_rows: int = 1) -> Dat
     ``Processing_Date``."""
     day = files_for_date(lines, batch_date)
     landed = min_rows_gate(day, min_rows).where("landed").select("file_name")
-    if landed.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-        landed = F.broadcast(landed)
     rows = bind_by_header(day.join(landed, "file_name", "left_semi"))
     return rows.select(*schemas.EXPORT_COLUMNS, F.lit(batch_date).alias(schemas.BATCH_DATE))
 

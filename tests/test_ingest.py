@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.plans import stages
+from strata.queries.ingest import create_gold_tables
 from strata.sources import csv_files
 
 HEADER = ",".join(schemas.EXPORT_COLUMNS)
@@ -59,7 +60,7 @@ def test_header_check(spark):
         },
     )
     got = {r["file_name"]: (r["n_fields"], r["header_ok"], r["first_mismatch"]) for r in csv_files.header_check(lines).collect()}
-    assert got == {"ok.csv": (34, True, None), "swapped.csv": (34, False, 6), "short.csv": (33, False, 34), "long.csv": (35, False, 35)}
+    assert got == {"ok.csv": (34, True, None), "swapped.csv": (34, False, 6), "short.csv": (33, False, 35), "long.csv": (35, False, 35)}
 
 
 def test_min_rows_gate(spark):
@@ -141,3 +142,18 @@ def test_create_if_absent_and_read_or_create(spark, tmp_path):
     spark.createDataFrame([("C1", "a", "9")], schemas.DIM_COURSE_SCHEMA).write.mode("append").parquet(path)
     create_if_absent(spark, path, schemas.DIM_COURSE_SCHEMA)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_wide_and_quoted_headers_bind(spark):
+    names = HEADER.split(",")
+    wide = [f"extra{i}" for i in range(60)] + ['"' + n + '"' for n in names]
+    values = ["x"] * 60 + [f"v{i}" for i in range(len(names))]
+    lines = _lines(spark, {"wide.csv": [",".join(wide), ",".join(values)]})
+    row = csv_files.bind_by_header(lines).first().asDict()
+    assert [row[n] for n in names] == values[60:]
+
+
+def test_missing_gold_table_is_created_empty(spark, sf_small, tmp_path):
+    spark.read.parquet(f"{sf_small}/dim_course.parquet").write.parquet(f"{tmp_path}/dim_course.parquet")
+    got = {r["table_name"]: r["row_count"] for r in create_gold_tables(spark, str(tmp_path)).collect()}
+    assert got["dim_course"] > 0 and got["dim_student"] == got["fact_student_performance"] == 0

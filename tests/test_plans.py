@@ -72,5 +72,3 @@ def test_header_binding_does_not_shuffle_lines(spark, sf_small):
     lines = spark.read.parquet(f"{sf_small}/file_lines.parquet")
     plan = plan_text(csv_files.bind_by_header(lines))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    fallback = plan_text(csv_files.bind_by_header(lines, max_broadcast_files=0))
-    assert "BroadcastNestedLoopJoin" not in fallback

@@ -12,6 +12,7 @@ from strata.queries import jobs as qj
 from strata.queries import merges as qm
 from strata.queries import monitoring as qmon
 from strata.queries import report as qr
+from strata.queries.common import sample_selection
 
 PAIRS = {
     "row_count": (qr.row_count, qr.ROW_COUNTS_SQL),
@@ -124,6 +125,15 @@ def test_job_matches_its_sql(spark, sf_small, duck, name):
     _check(spark, sf_small, duck, name)
 
 
+SELECTABLE = [name for name, (_, sql) in PAIRS.items() if qr.WHOLE_STAR_CTES in sql]
+
+
+@pytest.mark.parametrize("name", sorted(SELECTABLE))
+def test_job_under_a_selection_matches_its_sql(spark, sf_small, duck, name):
+    job, sql = PAIRS[name]
+    assert _bag(job(spark, sf_small, selection=sample_selection()).collect()) == _bag(duck.execute(qr.under_sample_selection(sql)).fetchall())
+
+
 @pytest.fixture(scope="module")
 def odd_duck(odd_root):
     import os

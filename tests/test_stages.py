@@ -106,3 +106,14 @@ def test_conflicting_day_stops_the_run(spark, tmp_path):
     results = stages.daily_run(spark, extra, layout, DAYS[1])
     assert results[-1].stage == "bronze" and not results[-1].ok
     assert layout.bronze == before
+
+
+def test_restart_continues_from_the_tables_written_last(spark, tmp_path):
+    layout = stages.Layout(out_root=str(tmp_path), bronze="", silver="", dim_student="", dim_course="", fact="")
+    for day in (1, 3, 2):  # the second day arrives late
+        for name in stages.TABLES:
+            setattr(layout, name, f"{name}-after-{day}")
+        stages.record_completed(spark, layout, dt.date(2025, 9, day))
+    fresh = stages.Layout(out_root=str(tmp_path), bronze="", silver="", dim_student="", dim_course="", fact="")
+    assert stages.restore_layout(spark, fresh) == {dt.date(2025, 9, d) for d in (1, 2, 3)}
+    assert fresh.bronze == "bronze-after-2"
