@@ -1,8 +1,8 @@
 """Benchmark passages inside training texts, by a positional inverted index.
 
 The test terms are counted over the whole corpus. Each window of a benchmark item
-is anchored at its rarest term, and only the posting lists of those anchors are
-stored: term, document, position and the terms around it. A window occurs where its
+is anchored at its rarest term. The posting lists of those anchors are intersected
+with the next rarest terms and stored: term, document, position and the terms around it. A window occurs where its
 anchor's list, shifted by the anchor's offset, agrees with every other term of the
 window; a proximity match asks for enough of the terms in any order.
 """
@@ -42,16 +42,20 @@ def build_index(docs: DataFrame, windows: DataFrame, size: int = 10) -> tuple[Da
     placed = places.select("item_id", "terms", F.posexplode("terms").alias("offset", "term")).join(_saved(counts, "term-counts"), "term", "left")
     anchored = _saved(
         placed.groupBy("item_id", "terms")
-        .agg(F.min(F.struct("n", "term", "offset")).alias("anchor"), F.count("n").alias("known"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "term", "offset"))).alias("rarest"), F.count("n").alias("known"))
         .where("known = size(terms)")
-        .select("item_id", "terms", "anchor.term", "anchor.offset"),
+        .select("item_id", "terms", F.col("rarest")[0]["term"].alias("term"), F.col("rarest")[0]["offset"].alias("offset"),
+                F.expr("rarest[least(1, size(rarest) - 1)].term").alias("second")),
         "anchors",
     )
     reach = size - 1
+    around = F.expr(f"slice(words, greatest(1, position + {1 - reach}), position + {1 + reach} - greatest(0, position - {reach}))")
+    wanted = anchored.groupBy("term").agg(F.collect_set("second").alias("seconds"))
     postings = (
         words.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
-        .join(anchored.select("term").distinct(), "term")
-        .select("term", "doc_id", "position", F.expr(f"slice(words, greatest(1, position + {1 - reach}), position + {1 + reach} - greatest(0, position - {reach}))").alias("around"))
+        .join(_saved(wanted, "anchor-terms"), "term")
+        .select("term", "doc_id", "position", around.alias("around"), "seconds")
+        .where(F.arrays_overlap("around", "seconds")).drop("seconds")
     )
     return _saved(postings, "postings"), anchored
 
@@ -69,11 +73,13 @@ def phrase_matches(postings: DataFrame, anchored: DataFrame, size: int = 10) ->
 def proximity_matches(postings: DataFrame, anchored: DataFrame, min_terms: int = 8) -> DataFrame:
     """Places where ``min_terms`` different terms of a window (or all it has, if fewer) stand near its anchor, in any order.
 
+    Its two rarest terms are always among them.
+
     Returns ``doc_id``, ``item_id``, ``position`` of the anchor and ``n_shared``.
     """
     return (
         postings.join(anchored, "term").withColumn("n_shared", F.size(F.array_intersect("around", "terms")))
-        .where(F.col("n_shared") >= F.least(F.lit(min_terms), F.size(F.array_distinct("terms"))))
+        .where((F.col("n_shared") >= F.least(F.lit(min_terms), F.size(F.array_distinct("terms")))) & F.array_contains("around", F.col("second")))
         .select("doc_id", "item_id", "position", "n_shared")
     )
 
