@@ -28,7 +28,7 @@ from strata.session import scratch_path
 _SEEK_MAGIC, _SEEK_FRAME, _ID_FRAME = 0x8F92EAB1, 0x184D2A5E, 0x184D2A50
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("check", "<u4")])
 _ID = np.dtype([("known", "u1"), ("doc_id", "<i8")])
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 500_000
 _MARKS = ".,;:!?|&%$*#)"
 
 
@@ -37,7 +37,7 @@ class WordEncoder:
 
     For tokenizers whose splits keep runs of letters and runs of punctuation apart, never cross white
     space and ignore case, such as a word-end BPE over bytes. Words of letters go straight to the
-    tokenizer's model, all others through the whole tokenizer. Ids of a million words are remembered.
+    tokenizer's model, all others through the whole tokenizer. Ids of half a million words are remembered.
     """
 
     def __init__(self, path: str):

@@ -22,7 +22,8 @@ from strata.llm import textmath
 CHAIN = 64
 _SLOTS = 1 << 17
 _ORDERS = (2, 3, 4)
-_BATCH_CHARS = 500_000
+_BATCH_TEXTS = 200
+_CACHED_WORDS = 250_000
 UNKNOWN = "und"
 
 
@@ -152,7 +153,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], words_each: int = 96, epoch
 
 
 class Labeller:
-    """Labels words with a model; scores of up to half a million distinct words are remembered."""
+    """Labels words with a model; scores of some of the distinct words are remembered."""
 
     def __init__(self, model: Model):
         self.model, self._known = model, {}
@@ -162,7 +163,7 @@ class Labeller:
         known = self._known
         new = [w for w in dict.fromkeys(words) if w not in known]
         if new:
-            if len(known) > 500_000:
+            if len(known) > _CACHED_WORDS:
                 known.clear()
                 self._table, new = self._table[:1], list(dict.fromkeys(words))
             slots, owners, letters = features(new)
@@ -200,9 +201,12 @@ class Labeller:
 
 
 def train(labelled: DataFrame, max_texts: int = 2000) -> Model:
-    """Fit on at most ``max_texts`` rows of ``text`` and ``lang``, chosen by a hash of the text; NULLs are left out."""
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null").orderBy(F.xxhash64("text")).limit(max_texts).collect()
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    """Fit on at most ``max_texts`` different texts of ``text`` and ``lang``, those with the lowest hashes; NULLs are left out."""
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("pick")).where("text is not null and lang is not null")
+    # Only hashes are ordered, so that no texts but the chosen ones reach the driver.
+    last = rows.select("pick").distinct().orderBy("pick").limit(max_texts).agg(F.max("pick")).first()[0]
+    chosen = rows.where(F.col("pick") <= F.lit(last)).groupBy("pick").agg(F.min(F.struct("text", "lang")).alias("row")).orderBy("pick").select("row.*").collect()
+    return fit([r["text"] for r in chosen], [r["lang"] for r in chosen])
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -218,13 +222,9 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(small)
         for part in parts:
-            texts, found, first = part.column("text").to_pylist(), [], 0
-            while first < len(texts):  # a few thousand words at a time, whole texts always
-                size, last = 0, first
-                while last < len(texts) and size < _BATCH_CHARS:
-                    size, last = size + len(texts[last] or ""), last + 1
-                found += labeller.languages(texts[first:last])
-                first = last
+            found = []
+            for first in range(0, part.num_rows, _BATCH_TEXTS):
+                found += labeller.languages(part.column("text").slice(first, _BATCH_TEXTS).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
                 names=[*part.schema.names, "lang_pred", "score"])
