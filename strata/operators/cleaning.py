@@ -129,10 +129,6 @@ def enforce_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*out)
 
 
-def _date_ok(text: Column) -> Column:
-    return parse_mdy_date(text).isNotNull()
-
-
 def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
     """Expand each row into ``count_col`` identical rows. Large counts are
     first cut into chunks of at most ``chunk`` copies and the chunks are
@@ -148,26 +144,28 @@ def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> Da
     )
 
 
+def first_failed_rule() -> Column:
+    """The first silver rule that a row fails by itself, or NULL: ``missing_required``, ``bad_date``
+    (an enrolment date, or a present completion date, that does not parse) or ``date_order``
+    (completion before enrolment)."""
+    start, end = parse_mdy_date(F.col("Enrollment_Date")), parse_mdy_date(F.col("Completion_Date"))
+    return (
+        F.when(~all_present(schemas.REQUIRED_COLUMNS), F.lit(MISSING_REQUIRED))
+        .when(start.isNull() | (F.col("Completion_Date").isNotNull() & end.isNull()), F.lit(BAD_DATE))
+        .when(end < start, F.lit(DATE_ORDER))
+    )
+
+
 def silver_rejects(bronze: DataFrame) -> DataFrame:
     """Every bronze row the silver rules reject, unchanged, with
-    ``reject_reason``: the first of ``duplicate`` (a further copy of a row;
-    one copy of each group goes on), ``missing_required``, ``bad_date``
-    (an enrolment date, or a present completion date, that does not parse)
-    and ``date_order`` (completion before enrolment)."""
+    ``reject_reason``: ``duplicate`` for a further copy of a row (one copy of
+    each group goes on), else its first failed rule."""
     cols = bronze.columns
     groups = bronze.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     extra = replicate(groups.withColumn("_n", F.col("_n") - 1), "_n").drop("_n").withColumn(
         "reject_reason", F.lit(DUPLICATE)
     )
-    start_ok = _date_ok(F.col("Enrollment_Date"))
-    end_ok = F.col("Completion_Date").isNull() | _date_ok(F.col("Completion_Date"))
-    end_date = F.coalesce(parse_mdy_date(F.col("Completion_Date")), F.lit(schemas.OPEN_END_ISO).cast("date"))
-    reason = (
-        F.when(~all_present(schemas.REQUIRED_COLUMNS), F.lit(MISSING_REQUIRED))
-        .when(~(start_ok & end_ok), F.lit(BAD_DATE))
-        .when(end_date < parse_mdy_date(F.col("Enrollment_Date")), F.lit(DATE_ORDER))
-    )
-    first_copies = groups.drop("_n").withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    first_copies = groups.drop("_n").withColumn("reject_reason", first_failed_rule()).where(F.col("reject_reason").isNotNull())
     return extra.select(*cols, "reject_reason").unionByName(first_copies.select(*cols, "reject_reason"))
 
 

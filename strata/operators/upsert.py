@@ -20,10 +20,9 @@ Plan shape. The target is the large side and is never shuffled whole:
    and the batch rows of unmatched keys are appended.
 
 Rows with a NULL key bypass the joins entirely - they can never match, and
-left in a shuffle they would all hash to one partition. When the batch is
-proven small (``max_broadcast_rows``), the batch-side relations are
-broadcast and the target is read without any exchange; otherwise every join
-is a plain shuffle join and adaptive execution decides at run time.
+left in a shuffle they would all hash to one partition. Adaptive execution
+broadcasts the batch side where its measured size allows; the target is then
+read without any exchange.
 """
 
 from __future__ import annotations
@@ -36,10 +35,6 @@ from pyspark.sql import functions as F
 
 ACTION = "action"
 INSERT, UPDATE, COPY = "insert", "update", "copy"
-# Batches up to this many rows are broadcast to the target's tasks. The
-# broadcast sides are the batch's keys and the full rows of matched keys; at
-# a few hundred bytes per enrolment row this bounds them near 100 MB.
-DEFAULT_MAX_BROADCAST_ROWS = 300_000
 
 
 class MergeConflictError(RuntimeError):
@@ -52,6 +47,7 @@ class MergeCounts:
     updated: int
     deleted: int
     copied: int
+    set_aside: int = 0
 
     @property
     def affected(self) -> int:
@@ -69,6 +65,7 @@ class MergeCounts:
             "numTargetRowsDeleted": str(self.deleted),
             "numTargetRowsCopied": str(self.copied),
             "numOutputRows": str(self.total_rows),
+            "numSourceRowsSetAside": str(self.set_aside),
         }
 
 
@@ -112,31 +109,23 @@ def check_no_conflicts(target: DataFrame, source: DataFrame, keys: list[str], sm
         )
 
 
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most
-    ``max_rows + 1`` of them)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def keyed_upsert(
     target: DataFrame,
     source: DataFrame,
     keys: list[str],
     *,
     check: bool = True,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    small_source: bool | None = None,
+    small_source: bool = False,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; returns the target's
     columns plus ``action`` (``insert``, ``update`` or ``copy``).
 
     ``source`` must have the target's columns (extra columns are ignored).
     With ``check`` the conflict test runs first and raises before anything
-    is produced."""
+    is produced. ``small_source`` broadcasts the batch whatever its size: for
+    callers that know a bound."""
     cols = target.columns
     source = source.select(*cols)
-    if small_source is None:
-        small_source = is_small(source, max_broadcast_rows)
     if check:
         check_no_conflicts(target, source, keys, small_source)
 

@@ -68,6 +68,7 @@ class Layout:
     landing: str = ""
     audit: str = ""
     run_log: str = ""
+    earlier_audit: str = ""  # an existing load audit, whose numbering is continued
     last_run_seq: int | None = field(default=None, repr=False)
 
     def __post_init__(self):
@@ -108,6 +109,8 @@ def raw_to_landing(lines: DataFrame, landing_root: str, batch_date, min_rows: in
     landed, skipped = int(gate["landed"] or 0), int(gate["skipped"] or 0)
     if landed:
         csv_files.write_landing(csv_files.land_lines(files, day, min_rows), landing_root, mode=mode)
+    elif mode == "replace_partition":
+        csv_files.empty_partition(lines.sparkSession, landing_root, day)
     return StageResult("landing", day, True, {"files_landed": landed, "files_skipped": skipped})
 
 
@@ -186,8 +189,8 @@ def append_audit(spark: SparkSession, layout: Layout, records: list[tuple[str, _
     greatest already recorded, in write order; the audit is read once per
     layout, later records count on from there."""
     if layout.last_run_seq is None:
-        existing = read_or_create(spark, layout.audit, schemas.AUDIT_SCHEMA)
-        layout.last_run_seq = existing.agg(F.max("run_seq")).first()[0] or 0
+        known = [read_or_create(spark, path, schemas.AUDIT_SCHEMA) for path in (layout.audit, layout.earlier_audit) if path]
+        layout.last_run_seq = max(audit.agg(F.max("run_seq")).first()[0] or 0 for audit in known)
     rows = []
     for name, day, counts in records:
         layout.last_run_seq += 1
@@ -258,16 +261,18 @@ def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine
 
 
 def silver_to_gold(spark: SparkSession, layout: Layout, batch_date) -> StageResult:
-    """Split one silver day into the star and upsert the three gold tables
-    (dimensions first, then the fact), recording one audit row per table."""
+    """Split one silver day into the star and upsert the three gold tables, recording
+    one audit row per table. The fact goes first: only it can conflict, and then the
+    dimensions stay as they are too."""
     day = as_date(batch_date)
     silver_day = batch_slice(layout.read(spark, "silver"), day)
     audit: list = []
-    results = [
-        _merge_stage(spark, layout, "dim_student", lambda: upsert_dim_student(layout.read(spark, "dim_student"), silver_day), day, audit),
-        _merge_stage(spark, layout, "dim_course", lambda: upsert_dim_course(layout.read(spark, "dim_course"), silver_day), day, audit),
-        _merge_stage(spark, layout, "fact", lambda: upsert_fact(layout.read(spark, "fact"), silver_day), day, audit),
-    ]
+    results = [_merge_stage(spark, layout, "fact", lambda: upsert_fact(layout.read(spark, "fact"), silver_day), day, audit)]
+    if results[0].ok:
+        results += [
+            _merge_stage(spark, layout, "dim_student", lambda: upsert_dim_student(layout.read(spark, "dim_student"), silver_day), day, audit),
+            _merge_stage(spark, layout, "dim_course", lambda: upsert_dim_course(layout.read(spark, "dim_course"), silver_day), day, audit),
+        ]
     if audit:
         append_audit(spark, layout, audit)
     failed = [r for r in results if not r.ok]
@@ -319,9 +324,11 @@ def completed_dates(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_or_create(spark, layout.run_log, _log_schema())
 
 
-def record_completed(spark: SparkSession, layout: Layout, batch_date: _dt.date) -> None:
-    row = [(batch_date, *[getattr(layout, t) for t in TABLES], _dt.datetime.now())]
-    spark.createDataFrame(row, _log_schema()).write.mode("append").parquet(layout.run_log)
+def record_completed(spark: SparkSession, layout: Layout, *batch_dates: _dt.date) -> None:
+    """Log dates as loaded, together, with the tables they led to."""
+    now = _dt.datetime.now()
+    rows = [(day, *[getattr(layout, t) for t in TABLES], now) for day in batch_dates]
+    spark.createDataFrame(rows, _log_schema()).coalesce(1).write.mode("append").parquet(layout.run_log)
 
 
 def restore_layout(spark: SparkSession, layout: Layout) -> set:

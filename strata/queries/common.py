@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.star import Star, selections
-from strata.sources.tables import read_table
+from strata.plans.stages import Layout
+from strata.session import scratch_path
+from strata.sources.tables import read_table, table_path
 
 FEED = "enrolment_rows"
 BRONZE = "bronze_enrolments"
@@ -26,6 +28,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def layout(spark: SparkSession, root: str, label: str) -> Layout:
+    """A load that starts from the tables under ``root`` and writes to a new folder."""
+    return Layout(
+        out_root=scratch_path(spark, label),
+        bronze=table_path(root, BRONZE),
+        silver=table_path(root, SILVER),
+        dim_student=table_path(root, DIM_STUDENT),
+        dim_course=table_path(root, DIM_COURSE),
+        fact=table_path(root, FACT),
+        earlier_audit=table_path(root, AUDIT),
+    )
+
+
 def star(spark: SparkSession, root: str) -> Star:
     return Star(table(spark, root, FACT), table(spark, root, DIM_STUDENT), table(spark, root, DIM_COURSE))
 

@@ -125,11 +125,12 @@ UNION ALL SELECT 'fact_student_performance', 23, CAST(count(*) AS BIGINT) FROM f
 
 
 def model_import_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table as the report model imports it (integers widened)."""
-    fact, _students, _courses = model_import(
-        table(spark, root, FACT), table(spark, root, DIM_STUDENT), table(spark, root, DIM_COURSE)
-    )
-    return fact
+    """The star as the report model imports it (integers widened), written to
+    a new folder; the fact table."""
+    model = scratch_path(spark, "report-model")
+    for name, df in zip((FACT, DIM_STUDENT, DIM_COURSE), model_import(*[table(spark, root, t) for t in (FACT, DIM_STUDENT, DIM_COURSE)])):
+        df.write.parquet(f"{model}/{name}")
+    return spark.read.parquet(f"{model}/{FACT}")
 
 
 def _widened(cols):

@@ -4,16 +4,16 @@ dashboard refresh."""
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.plans import dashboard, stages
-from strata.queries.common import BRONZE, DIM_COURSE, DIM_STUDENT, FACT, FEED, LINES, SILVER, sample_selection, star, table
+from strata.plans import dashboard, latest_rows, stages
+from strata.queries.common import FEED, LINES, SILVER, layout, sample_selection, star, table
 from strata.queries.ingest import _latest_file_date
 from strata.queries.report import SAVED_DRILL
-from strata.session import scratch_path
 from strata.sources import csv_files
 
 
@@ -45,26 +45,14 @@ def project_fact(spark: SparkSession, root: str) -> DataFrame:
 SILVER_FACT_COLUMNS_SQL = f"SELECT {', '.join(schemas.FACT_COLUMNS)} FROM silver_enrolments"
 
 
-def _layout(spark: SparkSession, root: str, label: str) -> stages.Layout:
-    base = root.rstrip("/")
-    return stages.Layout(
-        out_root=scratch_path(spark, label),
-        bronze=f"{base}/{BRONZE}.parquet",
-        silver=f"{base}/{SILVER}.parquet",
-        dim_student=f"{base}/{DIM_STUDENT}.parquet",
-        dim_course=f"{base}/{DIM_COURSE}.parquet",
-        fact=f"{base}/{FACT}.parquet",
-    )
-
-
 def daily_run(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Run the latest export day (default) from its files through landing,
     bronze, silver and gold; the fact table after the run."""
     lines = table(spark, root, LINES)
     day = batch_date or _latest_file_date(lines)
-    layout = _layout(spark, root, "daily-run")
-    stages.daily_run(spark, lines, layout, day)
-    return layout.read(spark, "fact")
+    load = layout(spark, root, "daily-run")
+    stages.daily_run(spark, lines, load, day)
+    return load.read(spark, "fact")
 
 
 def resume_daily_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -72,18 +60,11 @@ def resume_daily_runs(spark: SparkSession, root: str) -> DataFrame:
     resuming from the run log, which gives the same tables as one
     uninterrupted run; the final fact table."""
     feed = table(spark, root, FEED)
-    layout = _layout(spark, root, "backfill")
-    stages.resume_daily_runs(spark, feed, layout, stop_after=1)
-    resumed = stages.Layout(
-        out_root=layout.out_root,
-        bronze=layout.bronze,
-        silver=layout.silver,
-        dim_student=layout.dim_student,
-        dim_course=layout.dim_course,
-        fact=layout.fact,
-    )
-    stages.resume_daily_runs(spark, feed, resumed)
-    return resumed.read(spark, "fact")
+    first = layout(spark, root, "backfill")
+    latest_rows.resume(spark, feed, first, stop_after=1)
+    second = replace(layout(spark, root, "backfill"), out_root=first.out_root, landing="", audit="", run_log="")
+    latest_rows.resume(spark, feed, second)
+    return second.read(spark, "fact")
 
 
 def rerun_landed_day(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
@@ -92,10 +73,10 @@ def rerun_landed_day(spark: SparkSession, root: str, batch_date: _dt.date | None
     landing rows of the day after the rerun."""
     lines = table(spark, root, LINES)
     day = batch_date or _latest_file_date(lines)
-    layout = _layout(spark, root, "rerun")
-    stages.daily_run(spark, lines, layout, day)
-    stages.daily_run(spark, lines, layout, day)
-    return csv_files.read_landing(spark, layout.landing).where(F.col(schemas.BATCH_DATE) == F.lit(day))
+    load = layout(spark, root, "rerun")
+    stages.daily_run(spark, lines, load, day)
+    stages.daily_run(spark, lines, load, day)
+    return csv_files.read_landing(spark, load.landing).where(F.col(schemas.BATCH_DATE) == F.lit(day))
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -1,22 +1,23 @@
 """Jobs for the keyed upserts of every layer, their conflict test and
 counters, the load audit and the many-day replays.
 
-Each single-day merge job loads the earliest feed day whose merge is
-well defined - no target row matched twice - so that it shows a real
-merge; when every day conflicts, it loads the earliest day and raises the
-conflict, as a merge must.
+A single-day merge takes a batch date, by default the latest there is, and merges the
+latest row of every key. The gold load is strict instead: a fact row
+matched twice fails it, so it defaults to the earliest day without such a row.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import audit, cleaning, replay
-from strata.operators.dedupe import greatest_per_key
+from strata.operators.dedupe import greatest_per_key, one_per_key
 from strata.operators.upsert import MergeConflictError, count_actions, keyed_upsert, keys_present, write_merged
-from strata.plans import stages
+from strata.plans import latest_rows, stages
 from strata.queries.cleaning import silver_clean_sql
 from strata.queries.common import (
     AUDIT,
@@ -27,12 +28,15 @@ from strata.queries.common import (
     FEED,
     SILVER,
     first_mergeable_date,
+    latest_date,
+    layout,
     table,
 )
 from strata.session import scratch_path
 
 KEY = schemas.ENROLMENT_KEY
 BRONZE_COLUMNS = schemas.BRONZE_SCHEMA.fieldNames()
+LANDED = "landed_at"
 
 
 def _bronze(spark, root):
@@ -43,43 +47,42 @@ def _feed(spark, root):
     return table(spark, root, FEED)
 
 
-def _feed_day(spark, root):
-    """Bronze, the feed, and the earliest feed day that merges into bronze."""
-    bronze, feed = _bronze(spark, root), _feed(spark, root)
-    return bronze, feed, first_mergeable_date(bronze, feed)
+def _day(df: DataFrame, batch_date: _dt.date | None) -> tuple[DataFrame, _dt.date]:
+    """The rows of a batch date (default: the latest), and that date."""
+    day = batch_date or latest_date(df)
+    return stages.batch_slice(df, day), day
 
 
-def _written(spark: SparkSession, merged: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(spark, label)
-    write_merged(merged, path)
-    return spark.read.parquet(path)
+def _loaded(spark: SparkSession, root: str, name: str, batch: DataFrame, day: _dt.date, latest: list[str] = ()) -> DataFrame:
+    load = layout(spark, root, f"{name}-load")
+    latest_rows.load_batch(load, name, batch, day, latest)
+    return load.read(spark, name)
 
 
-def keyed_upsert_rows(spark: SparkSession, root: str) -> DataFrame:
+def keyed_upsert_rows(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """One feed day merged into bronze, every output row tagged with its action."""
-    bronze, feed, day = _feed_day(spark, root)
-    source = feed.where(F.col(schemas.BATCH_DATE) == F.lit(day)).select(*BRONZE_COLUMNS)
-    return keyed_upsert(bronze, source, KEY)
+    rows, _ = _day(_feed(spark, root), batch_date)
+    source = one_per_key(rows.select(*BRONZE_COLUMNS, LANDED), KEY, [LANDED])
+    return keyed_upsert(_bronze(spark, root), source, KEY, check=False)
 
 
-def upsert_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """The new bronze table after one feed day's merge (written, read back)."""
-    bronze, feed, day = _feed_day(spark, root)
-    batch = feed.where(F.col(schemas.BATCH_DATE) == F.lit(day))
-    return _written(spark, stages.upsert_bronze(bronze, batch, day), "bronze")
+def upsert_bronze(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
+    """The new bronze table after one feed day's merge. What the merge sets aside is
+    written beside it, and the counts to the load audit."""
+    rows, day = _day(_feed(spark, root), batch_date)
+    return _loaded(spark, root, "bronze", rows.select(*BRONZE_COLUMNS, LANDED), day, [LANDED])
 
 
-def landing_to_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Type one landed day (the landed rows' text, retyped by the export
-    schema) and merge it into bronze; the new bronze table."""
-    bronze, feed, day = _feed_day(spark, root)
-    landed = feed.where(F.col(schemas.BATCH_DATE) == F.lit(day)).select(*schemas.EXPORT_COLUMNS)
-    return _written(spark, stages.upsert_bronze(bronze, landed, day), "bronze")
+def landing_to_bronze(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
+    """Type one landed day by the export schema and merge it into bronze, dated that day; the new bronze table."""
+    rows, day = _day(_feed(spark, root), batch_date)
+    typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.EXPORT_SCHEMA.fields], LANDED)
+    return _loaded(spark, root, "bronze", stages.stamp_batch_date(typed, day), day, [LANDED])
 
 
-def merge_metrics(spark: SparkSession, root: str) -> DataFrame:
+def merge_metrics(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Counters of one feed day's merge into bronze."""
-    return count_actions(keyed_upsert_rows(spark, root))
+    return count_actions(keyed_upsert_rows(spark, root, batch_date))
 
 
 def merge_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -114,85 +117,59 @@ FROM dup d JOIN hits h ON d.Student_ID = h.Student_ID AND d.Course_ID = h.Course
 """
 
 
-def _clean_feed(feed: DataFrame) -> DataFrame:
-    return cleaning.clean_rows(feed)
+def upsert_silver(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
+    """The new silver table after one cleaned feed day's merge."""
+    rows, day = _day(_feed(spark, root), batch_date)
+    return _loaded(spark, root, "silver", cleaning.clean_rows(rows, dedupe=False, carry=(LANDED,)), day, [LANDED])
 
 
-def upsert_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The new silver table after one cleaned feed day's merge."""
-    silver, feed = table(spark, root, SILVER).select(*schemas.SILVER_COLUMNS), _feed(spark, root)
-    day = first_mergeable_date(silver, feed, prepare=_clean_feed)
-    cleaned = _clean_feed(feed.where(F.col(schemas.BATCH_DATE) == F.lit(day)))
-    return _written(spark, stages.upsert_silver(silver, cleaned), "silver")
-
-
-def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Clean one bronze day (counting every step and quarantining the
-    rejected rows) and merge it into silver; the new silver table."""
-    silver, bronze = table(spark, root, SILVER).select(*schemas.SILVER_COLUMNS), _bronze(spark, root)
-    day = first_mergeable_date(silver, bronze, prepare=_clean_feed)
-    base = root.rstrip("/")
-    out = scratch_path(spark, "silver-load")
-    layout = stages.Layout(
-        out_root=out,
-        bronze=f"{base}/{BRONZE}.parquet",
-        silver=f"{base}/{SILVER}.parquet",
-        dim_student=f"{base}/{DIM_STUDENT}.parquet",
-        dim_course=f"{base}/{DIM_COURSE}.parquet",
-        fact=f"{base}/{FACT}.parquet",
-    )
-    result = stages.bronze_to_silver(spark, layout, day, quarantine=f"{out}/quarantine")
-    if not result.ok:
-        raise MergeConflictError(result.detail)
-    return spark.read.parquet(layout.silver).select(*schemas.SILVER_COLUMNS)
+def bronze_to_silver(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
+    """Clean one bronze day and merge it into silver; the new silver table.
+
+    The rows before and after each cleaning step, with those dropped for unparsable
+    dates, are written beside it, as are the rejected rows with their reasons."""
+    rows, day = _day(_bronze(spark, root), batch_date)
+    load = layout(spark, root, "silver-load")
+    cleaning.cleaning_funnel(rows, with_unparsable=True).write.parquet(f"{load.out_root}/cleaning_funnel")
+    cleaning.silver_rejects(rows).write.parquet(f"{load.out_root}/rejected")
+    latest_rows.load_batch(load, "silver", cleaning.clean_rows(rows), day)
+    return load.read(spark, "silver")
 
 
-def _silver_day(spark, root, target):
-    silver = table(spark, root, SILVER).select(*schemas.SILVER_COLUMNS)
-    day = first_mergeable_date(target, silver)
-    return stages.batch_slice(silver, day), day
+def upsert_fact(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
+    """One silver day merged into the fact table; the new fact table."""
+    rows, day = _day(table(spark, root, SILVER), batch_date)
+    return _loaded(spark, root, "fact", rows.select(*schemas.FACT_COLUMNS), day)
+
+
+def _dimension(spark: SparkSession, root: str, name: str, merge) -> DataFrame:
+    """Merge a silver day into a dimension, and add the counts to the load audit."""
+    silver, load = table(spark, root, SILVER), layout(spark, root, f"{name}-load")
+    day = first_mergeable_date(table(spark, root, FACT), silver)
+    path = load.new_version(name, day)
+    counts = write_merged(merge(table(spark, root, name), stages.batch_slice(silver, day)), path)
+    stages.append_audit(spark, load, [(stages.AUDIT_NAME[name], day, counts)])
+    return spark.read.parquet(path)
 
 
 def upsert_dim_student(spark: SparkSession, root: str) -> DataFrame:
     """Type-1 update of dim_student from one silver day; the new dimension."""
-    dim = table(spark, root, DIM_STUDENT)
-    silver_day, _ = _silver_day(spark, root, table(spark, root, FACT))
-    return _written(spark, stages.upsert_dim_student(dim, silver_day), "dim_student")
+    return _dimension(spark, root, DIM_STUDENT, stages.upsert_dim_student)
 
 
 def upsert_dim_course(spark: SparkSession, root: str) -> DataFrame:
     """Type-1 update of dim_course from one silver day; the new dimension."""
-    dim = table(spark, root, DIM_COURSE)
-    silver_day, _ = _silver_day(spark, root, table(spark, root, FACT))
-    return _written(spark, stages.upsert_dim_course(dim, silver_day), "dim_course")
-
-
-def upsert_fact(spark: SparkSession, root: str) -> DataFrame:
-    """One silver day merged into the fact table; the new fact table."""
-    fact = table(spark, root, FACT).select(*schemas.FACT_COLUMNS)
-    silver_day, _ = _silver_day(spark, root, fact)
-    return _written(spark, stages.upsert_fact(fact, silver_day), "fact")
+    return _dimension(spark, root, DIM_COURSE, stages.upsert_dim_course)
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Split one silver day into the star, upserting all three gold tables
     with a load-audit record each; the new fact table."""
-    fact = table(spark, root, FACT)
-    silver = table(spark, root, SILVER)
-    out = scratch_path(spark, "gold-load")
-    layout = stages.Layout(
-        out_root=out,
-        bronze=f"{out}/no-bronze",
-        silver=f"{root.rstrip('/')}/{SILVER}.parquet",
-        dim_student=f"{root.rstrip('/')}/{DIM_STUDENT}.parquet",
-        dim_course=f"{root.rstrip('/')}/{DIM_COURSE}.parquet",
-        fact=f"{root.rstrip('/')}/{FACT}.parquet",
-    )
-    day = first_mergeable_date(fact, silver)
-    result = stages.silver_to_gold(spark, layout, day)
+    load = layout(spark, root, "gold-load")
+    result = stages.silver_to_gold(spark, load, first_mergeable_date(table(spark, root, FACT), table(spark, root, SILVER)))
     if not result.ok:
         raise MergeConflictError(result.detail)
-    return spark.read.parquet(layout.fact)
+    return load.read(spark, "fact")
 
 
 def dedupe_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +248,7 @@ SELECT coalesce(min(d) FILTER (WHERE d NOT IN (
 FROM (SELECT DISTINCT Processing_Date AS d FROM {days_from}))"""
 
 
-def _merge_sql(target: str, source: str, cols: list[str], action: bool) -> str:
+def merge_sql(target: str, source: str, cols: list[str], action: bool) -> str:
     tag = (lambda a: f", '{a}' AS action") if action else (lambda a: "")
     sel_s = ", ".join(f"s.{c}" for c in cols)
     sel_t = ", ".join(f"t.{c}" for c in cols)
@@ -284,12 +261,24 @@ SELECT {sel_s}{tag('insert')} FROM {source} s WHERE NOT EXISTS (SELECT 1 FROM {t
 """
 
 
+def _latest_day_sql(relation: str, table: str) -> str:
+    return f"(SELECT * FROM {relation} d WHERE Processing_Date = (SELECT max(Processing_Date) FROM {table}))"
+
+
+def one_per_enrolment_sql(relation: str, cols: list[str], latest: list[str] = ()) -> str:
+    """The rows of ``relation`` that count: the greatest of each enrolment, and all with a NULL key."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in [*latest, *[c for c in cols if c not in KEY and c not in latest]])
+    return f"""(SELECT {', '.join(cols)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Student_ID, Course_ID ORDER BY {order}) AS rn FROM {relation} r)
+WHERE rn = 1 OR Student_ID IS NULL OR Course_ID IS NULL)"""
+
+
 _B = ", ".join(BRONZE_COLUMNS)
-_BRONZE_DAY = f"""(SELECT {_B} FROM enrolment_rows WHERE Processing_Date =
-  {_first_mergeable_day_sql('enrolment_rows', 'enrolment_rows', 'bronze_enrolments')})"""
+_FEED_DAY = _latest_day_sql("enrolment_rows", "enrolment_rows")
+_BRONZE_DAY = one_per_enrolment_sql(_FEED_DAY, BRONZE_COLUMNS, [LANDED])
 
-BRONZE_MERGE_ACTIONS_SQL = _merge_sql(f"(SELECT {_B} FROM bronze_enrolments)", _BRONZE_DAY, BRONZE_COLUMNS, True)
-NEW_BRONZE_SQL = _merge_sql(f"(SELECT {_B} FROM bronze_enrolments)", _BRONZE_DAY, BRONZE_COLUMNS, False)
+BRONZE_MERGE_ACTIONS_SQL = merge_sql(f"(SELECT {_B} FROM bronze_enrolments)", _BRONZE_DAY, BRONZE_COLUMNS, True)
+NEW_BRONZE_SQL = merge_sql(f"(SELECT {_B} FROM bronze_enrolments)", _BRONZE_DAY, BRONZE_COLUMNS, False)
 BRONZE_MERGE_COUNTS_SQL = f"""
 SELECT CAST(count(*) FILTER (WHERE action = 'insert') AS BIGINT) AS inserted,
        CAST(count(*) FILTER (WHERE action = 'update') AS BIGINT) AS updated,
@@ -301,20 +290,18 @@ FROM ({BRONZE_MERGE_ACTIONS_SQL})
 """
 
 _S = ", ".join(schemas.SILVER_COLUMNS)
-_CLEAN_FEED = silver_clean_sql("enrolment_rows")
-_SILVER_FROM_FEED_DAY = f"""(SELECT * FROM {_CLEAN_FEED} c WHERE Processing_Date =
-  {_first_mergeable_day_sql('enrolment_rows', _CLEAN_FEED, 'silver_enrolments')})"""
-NEW_SILVER_FROM_FEED_SQL = _merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_FEED_DAY, schemas.SILVER_COLUMNS, False)
+_SILVER_FROM_FEED_DAY = one_per_enrolment_sql(silver_clean_sql(_FEED_DAY, dedupe=False, carry=(LANDED,)), schemas.SILVER_COLUMNS, [LANDED])
+NEW_SILVER_FROM_FEED_SQL = merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_FEED_DAY, schemas.SILVER_COLUMNS, False)
 
-_CLEAN_BRONZE = silver_clean_sql("bronze_enrolments")
-_SILVER_FROM_BRONZE_DAY = f"""(SELECT * FROM {silver_clean_sql(f'''(SELECT * FROM bronze_enrolments WHERE Processing_Date =
-  {_first_mergeable_day_sql('bronze_enrolments', _CLEAN_BRONZE, 'silver_enrolments')})''')} c)"""
-NEW_SILVER_FROM_BRONZE_SQL = _merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_BRONZE_DAY, schemas.SILVER_COLUMNS, False)
+_SILVER_FROM_BRONZE_DAY = one_per_enrolment_sql(silver_clean_sql(_latest_day_sql("bronze_enrolments", "bronze_enrolments")), schemas.SILVER_COLUMNS)
+NEW_SILVER_FROM_BRONZE_SQL = merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_BRONZE_DAY, schemas.SILVER_COLUMNS, False)
 
 _F = ", ".join(schemas.FACT_COLUMNS)
 _GOLD_DAY = _first_mergeable_day_sql("silver_enrolments", "silver_enrolments", "fact_student_performance")
 _SILVER_GOLD_DAY = f"(SELECT * FROM silver_enrolments WHERE Processing_Date = {_GOLD_DAY})"
-NEW_FACT_SQL = _merge_sql(
+_FACT_DAY = one_per_enrolment_sql(_latest_day_sql("silver_enrolments", "silver_enrolments"), schemas.FACT_COLUMNS)
+LATEST_FACT_SQL = merge_sql(f"(SELECT {_F} FROM fact_student_performance)", _FACT_DAY, schemas.FACT_COLUMNS, False)
+NEW_FACT_SQL = merge_sql(
     f"(SELECT {_F} FROM fact_student_performance)", f"(SELECT {_F} FROM {_SILVER_GOLD_DAY} g)", schemas.FACT_COLUMNS, False
 )
 

@@ -16,9 +16,11 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from strata import schemas
 from strata.functions.numbers import type_text
+from strata.sources.tables import is_missing_path_error
 
 _BOM = "\ufeff"
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "sep": ","}
@@ -176,6 +178,20 @@ def write_landing(df: DataFrame, root: str, mode: str = "append", by: str = sche
         raise ValueError(f"unknown landing mode {mode!r}")
 
 
+def empty_partition(spark: SparkSession, root: str, batch_date: _dt.date) -> None:
+    """Replace the rows landed for ``batch_date``, if there are any, with none."""
+    text = T.StructType([T.StructField(c, T.StringType()) for c in schemas.EXPORT_COLUMNS])
+    try:
+        landed = partition_scan(spark, root, batch_date, text)
+    except AnalysisException as exc:
+        if is_missing_path_error(exc):
+            return
+        raise
+    if not landed.isEmpty():
+        path = f"{root.rstrip('/')}/{schemas.BATCH_DATE}={batch_date.isoformat()}"
+        spark.createDataFrame([], text).write.mode("overwrite").options(**_CSV_WRITE_OPTIONS).csv(path)
+
+
 def read_landing(spark: SparkSession, root: str, columns: list[str] = schemas.EXPORT_COLUMNS) -> DataFrame:
     """Read a partitioned CSV landing folder with every export column as
     text; ``Processing_Date`` comes from the sub-folder names."""

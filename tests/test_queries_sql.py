@@ -7,11 +7,13 @@ import math
 import pytest
 
 from strata.queries import cleaning as qc
+from strata.queries import enrolments as qe
 from strata.queries import ingest as qi
 from strata.queries import jobs as qj
 from strata.queries import merges as qm
 from strata.queries import monitoring as qmon
 from strata.queries import report as qr
+from strata.queries import streams as qs
 from strata.queries.common import sample_selection
 
 PAIRS = {
@@ -84,7 +86,7 @@ PAIRS = {
     "merge_metrics": (qm.merge_metrics, qm.BRONZE_MERGE_COUNTS_SQL),
     "upsert_silver": (qm.upsert_silver, qm.NEW_SILVER_FROM_FEED_SQL),
     "bronze_to_silver": (qm.bronze_to_silver, qm.NEW_SILVER_FROM_BRONZE_SQL),
-    "upsert_fact": (qm.upsert_fact, qm.NEW_FACT_SQL),
+    "upsert_fact": (qm.upsert_fact, qm.LATEST_FACT_SQL),
     "silver_to_gold": (qm.silver_to_gold, qm.NEW_FACT_SQL),
     "upsert_dim_student": (qm.upsert_dim_student, qm.NEW_DIM_STUDENT_SQL),
     "upsert_dim_course": (qm.upsert_dim_course, qm.NEW_DIM_COURSE_SQL),
@@ -93,6 +95,14 @@ PAIRS = {
     "csv_header_check": (qi.csv_header_check, qi.HEADER_CHECK_SQL),
     "late_arrivals_by_source": (qmon.late_arrivals_by_source, qmon.LATE_ARRIVALS_SQL),
     "course_hotspots": (qmon.course_hotspots, qmon.COURSE_HOTSPOTS_SQL),
+    "completion_curves": (qe.completion_curves, qe.COMPLETION_CURVES_SQL),
+    "feed_row_fates": (qe.feed_row_fates, qe.ROW_FATES_SQL),
+    "rebuild_gold": (qe.rebuild_gold, qe.GOLD_DRIFT_SQL),
+    "silver_drift": (qe.silver_drift, qe.SILVER_DRIFT_SQL),
+    "student_history": (qe.student_history, qe.STUDENT_HISTORY_SQL),
+    "unify_split_ids": (qe.unify_split_ids, qe.UNIFIED_FACT_SQL),
+    "stream_landing_files": (qs.stream_landing_files, qs.STREAMED_BRONZE_SQL),
+    "stream_daily_status_counts": (qs.stream_daily_status_counts, qs.STATUS_COUNTS_SQL),
     "status_transitions": (qmon.status_transitions, qmon.STATUS_TRANSITIONS_SQL),
 }
 
@@ -125,6 +135,15 @@ def test_job_matches_its_sql(spark, sf_small, duck, name):
     _check(spark, sf_small, duck, name)
 
 
+def test_course_scorecard_and_any_other_statement(spark, sf_small, duck):
+    key = lambda row: str(row[0])
+    got = sorted(map(tuple, qe.view_sql(spark, sf_small).collect()), key=key)
+    want = sorted(duck.execute(qe.COURSE_SCORECARD_SQL).fetchall(), key=key)
+    assert [r[:6] for r in got] == [r[:6] for r in want]
+    assert [r[6] for r in got] == pytest.approx([r[6] for r in want])
+    assert qe.view_sql(spark, sf_small, "SELECT count(*) AS n FROM dim_student").first()["n"] > 0
+
+
 SELECTABLE = [name for name, (_, sql) in PAIRS.items() if qr.WHOLE_STAR_CTES in sql]
 
 
