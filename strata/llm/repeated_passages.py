@@ -95,7 +95,8 @@ def _extensions(min_words: int):
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows whose key stands in two documents or more, with the first and last of those."""
     keys = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    return rows.join(keys, "key")
+    # A join can split the rows of a frequent key over tasks only if no aggregation shares its stage.
+    return rows.join(_saved(keys, "shared-keys"), "key")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
