@@ -8,8 +8,9 @@
    ``miss``. Pairs that stay are decided on their full shingle sets.
 
 Pairs already connected are skipped, so a cluster yields a spanning set of
-links and never all its pairs. A cluster above ``block`` texts is dealt as pairs
-of blocks over many tasks.
+links and never all its pairs. A cluster above ``block`` texts is first compared in
+blocks, each with the same few pivot texts, which connect the copies of one text over
+all blocks. Only what is still apart then meets across blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from strata.llm import textmath
 from strata.llm.components import _saved, connected_components
 
 BANDS, ROWS = 40, 6
+PIVOTS = 8
 _random = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _OFFSETS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)[:, None]
@@ -93,18 +95,18 @@ def _links(shingle: int, percent: int, miss: float, batch: int = 24):
     needed = least_matches(percent / 100, miss, batch, BANDS * ROWS)
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        """Links that connect what is similar between block x and block y of a cluster."""
+        """Links that connect what is similar and not ``known`` to be connected; only across places if there are two."""
         cross = bool((group["x"] != group["y"]).iloc[0])
-        group = group.sort_values(["block", "doc_id"])
-        ids, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
+        group = group.sort_values(["place", "doc_id"])
+        ids, place = group["doc_id"].to_numpy(), group["place"].to_numpy()
         sets = [shingle_set(t, shingle) for t in group["text"]]
         sigs, sizes = np.stack([signature(s) for s in sets]), np.array([len(s) for s in sets])
-        label, links = np.arange(len(ids)), []
+        label, links = np.unique(group["known"].to_numpy(), return_inverse=True)[1], []
         for i in range(len(ids) - 1):
             rest = np.arange(i + 1, len(ids))
             rest = rest[(label[rest] != label[i]) & (100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i]))]
             if cross:
-                rest = rest[block[rest] != block[i]]
+                rest = rest[place[rest] != place[i]]
             same, done = np.zeros(len(rest), np.int64), 0
             for upto, least in needed.items():
                 same += (sigs[rest, done:upto] == sigs[i, done:upto]).sum(axis=1)
@@ -120,6 +122,39 @@ def _links(shingle: int, percent: int, miss: float, batch: int = 24):
     return run
 
 
+def _compared(docs: DataFrame, dealt: DataFrame, links) -> DataFrame:
+    """Links between texts that meet. ``dealt`` has ``node``, ``component``, ``known``, its ``place`` and the ``others`` it meets."""
+    return (
+        # Merged at any size, so that shuffled bytes follow the input.
+        docs.join(dealt.hint("merge"), F.col("doc_id") == F.col("node"))
+        .where(F.col("text").rlike("[^ \\t-\\r]"))
+        .withColumn("other", F.explode("others"))
+        .select("component", F.least("place", "other").alias("x"), F.greatest("place", "other").alias("y"), "place", "known", "doc_id", "text")
+        .groupBy("component", "x", "y").applyInPandas(links, "a long, b long")
+    )
+
+
+def _still_apart(members: DataFrame, found: DataFrame, block: int) -> DataFrame:
+    """Deal the texts of large clusters again, by what ``found`` connects.
+
+    A connected group of more than half a block gets places of its own, which never meet each other; the
+    smaller groups of a cluster share places, which meet all. Clusters that are one group are left out.
+    """
+    groups = connected_components(found).select("node", F.col("component").alias("known"))
+    labelled = _saved(members.join(groups, "node", "left").select("component", "node", F.coalesce("known", "node").alias("known")), "labelled")
+    sizes = labelled.groupBy("component", "known").agg(F.count("*").alias("n")).withColumn("part", F.expr(f"if(2 * n > {block}, known, null)"))
+    sizes = _saved(sizes, "group-sizes")
+    parts = sizes.groupBy("component", "part").agg(F.ceil(F.sum("n") / block).alias("blocks"))
+    places = parts.select("component", "part", F.explode(F.expr("sequence(1L, blocks)")).alias("i"))
+    places = places.groupBy("component").agg(
+        F.collect_list(F.struct("part", F.xxhash64("part", "i").alias("place"))).alias("places"),
+        F.countDistinct("part").alias("large"), F.count_if(F.col("part").isNull()).alias("shared")).where("large > 1 or shared > 0")
+    held = sizes.alias("s").join(parts.alias("p"), F.expr("s.component = p.component and s.part <=> p.part")).select("s.component", "known", "s.part", "blocks")
+    return labelled.join(_saved(held, "group-blocks"), ["component", "known"]).join(_saved(places.select("component", "places"), "places"), "component").select(
+        "node", "component", "known", F.expr("xxhash64(part, 1L + pmod(xxhash64(node), blocks))").alias("place"),
+        F.expr("transform(filter(places, p -> part is null or p.part is null or p.part <> part), p -> p.place)").alias("others"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = 1e-6, block: int = 1000) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -141,16 +176,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     shared = leaders.groupBy("band").agg(F.min("doc_id").alias("least_id"), F.max("doc_id").alias("most_id")).where("least_id <> most_id")
     near = leaders.join(shared, "band").select("doc_id", "least_id").distinct()
     clusters = connected_components(near)
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-    pairs = (
-        # Merged at any size, so that shuffled bytes follow the input.
-        docs.join(members.hint("merge"), F.col("doc_id") == F.col("node"))
-        .where(F.col("text").rlike("[^ \\t-\\r]"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "doc_id", "text")
-    )
-    found = pairs.groupBy("component", "x", "y").applyInPandas(_links(shingle, percent, miss), "a long, b long")
+    pivots = F.array(*[F.min_by("node", F.xxhash64(F.lit(i), "node")) for i in range(PIVOTS)])
+    sizes = _saved(clusters.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"), pivots.alias("pivots"))
+                   .select("component", "blocks", F.when(F.col("blocks") > 1, F.col("pivots")).alias("pivots")), "cluster-sizes")
+    members = clusters.join(sizes, "component")
+    visited = F.expr("if(array_contains(pivots, node), sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))")
+    dealt = members.select("node", "component", F.col("node").alias("known"), F.explode(visited).alias("place")).withColumn("others", F.array("place"))
+    compare = _links(shingle, percent, miss)
+    found = _saved(_compared(docs, dealt, compare), "links")
+    large = members.where("blocks > 1").select("node", "component")
+    if not large.isEmpty():
+        inside = found.join(large.select(F.col("node").alias("a")), "a", "left_semi")
+        found = found.union(_compared(docs, _still_apart(large, inside, block), compare))
     groups = connected_components(found.union(same))
     return (
         sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")

@@ -71,6 +71,23 @@ def test_near_duplicates_equal_exact_links(request, table):
     assert got == linked([(r.doc_id, r.text) for r in frame.where("doc_id is not null").collect()], 4, 80)
 
 
+def test_large_clusters_keep_every_link(spark):
+    """Copies of three templates that share much, with more and more words changed, in blocks far below the cluster."""
+    rng, rows = np.random.default_rng(5), []
+    start = prose(7, 150).split()
+    for template in range(3):
+        base = start + prose(8 + template, 25 * template).split()
+        for _ in range(50):
+            words = list(base)
+            for at in rng.integers(0, len(words), rng.integers(0, 9)):
+                words[at] = f"x{rng.integers(0, 1000)}"
+            rows.append((len(rows), " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, block=12)
+    expected = linked(rows, 4, 80)
+    assert 3 < len({group for _, group in expected.values()}) < len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+
+
 def test_bayesian_bound_keeps_what_reaches_the_threshold():
     needed = near_duplicates.least_matches(0.8, 1e-6, 24, 240)
     draws = np.random.default_rng(0).random((20_000, 240)) < 0.8
@@ -125,7 +142,7 @@ def test_token_files_hold_what_the_tokenizer_gives(docs):
 
 def test_encoder_agrees_with_the_tokenizer_on_unusual_words():
     encoder = token_frames.WordEncoder(queries.tokenizer_file())
-    for text in ["It's ΑΣ ΌΣΟΣ. İstanbul é̂x ... a.,b 12ab3 ﬁx <|endoftext|> x<|endoftext|>. nb\xa0sp\x1cz ǅ ẞ don't. 'll 中文,", "É. ñandú!! Ünter|"]:
+    for text in ["It's ΑΣ ΌΣΟΣ. İstanbul é̂x ... a.,b 12ab3 ﬁx <|endoftext|> x<|endoftext|>. <|ENDOFTEXT|> Big nb\xa0sp\x1cz ǅ ẞ don't. 'll 中文,", "É. ñandú!! Ünter|"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
 
 
