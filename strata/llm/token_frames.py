@@ -63,6 +63,8 @@ class WordEncoder:
                     letters[char] = self._letter(char)
                 parts = [letters[char] for char in core]
                 core = "".join(parts) if all(parts) else ""
+            else:
+                core = core.lower()
             if core:
                 tail = word[len(text.rstrip(_MARKS).encode()) :]
                 return np.array([token.id for token in self._tokenizer.model.tokenize(core)], "<u4").tobytes() + (self._ids(tail) if tail else b"")
@@ -78,7 +80,9 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian 32-bit integers; none for NULL."""
-        words = (text or "").encode("utf-8", "replace").lower().split()
+        data = (text or "").encode("utf-8", "replace")
+        # Special tokens look like <|this|> and, unlike words, heed case.
+        words = (data if b"<|" in data else data.lower()).split()
         found, at = list(map(self._known.get, words)), -1
         for _ in range(found.count(None)):
             at = found.index(None, at + 1)
