@@ -222,11 +222,11 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(small)
         for part in parts:
-            found = []
+            # Sent back in small pieces, as they hold the texts.
             for first in range(0, part.num_rows, _BATCH_TEXTS):
-                found += labeller.languages(part.column("text").slice(first, _BATCH_TEXTS).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())],
-                names=[*part.schema.names, "lang_pred", "score"])
+                piece = part.slice(first, _BATCH_TEXTS)
+                langs, scores = zip(*labeller.languages(piece.column("text").to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [*piece.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=[*part.schema.names, "lang_pred", "score"])
 
     return docs.mapInArrow(run, schema)
