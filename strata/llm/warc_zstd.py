@@ -20,6 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+from strata.llm.components import _saved
 from strata.llm.shared_files import new_file, open_file
 from strata.session import scratch_path
 
@@ -111,7 +112,8 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     shared = train_dictionary(pages)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     hashed = pages.withColumn("digest", F.unhex(F.sha1("html")))
-    latest = hashed.groupBy("digest").agg(F.max("page_id").alias("response"))
+    # Stored, so that the join can split a payload that many pages share.
+    latest = _saved(hashed.groupBy("digest").agg(F.max("page_id").alias("response")), "responses")
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
