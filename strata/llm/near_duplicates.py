@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = _saved(docs.mapInArrow(_sketches(shingle), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
-    first = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that the join can split a text that a third of all documents equal.
+    first = _saved(known.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first-copies")
     same = known.select("doc_id", "digest").join(first, "digest").where("doc_id <> first_id").select("doc_id", "first_id")
 
     # One text stands for all that equal it. Its id may carry another text too, so the digest stays in the key.
