@@ -134,14 +134,13 @@ def _compared(docs: DataFrame, dealt: DataFrame, links) -> DataFrame:
     )
 
 
-def _still_apart(members: DataFrame, found: DataFrame, block: int) -> DataFrame:
-    """Deal the texts of large clusters again, by what ``found`` connects.
+def _still_apart(members: DataFrame, groups: DataFrame, block: int) -> DataFrame:
+    """Deal the texts of large clusters again, by the ``groups`` found so far.
 
     A connected group of more than half a block gets places of its own, which never meet each other; the
     smaller groups of a cluster share places, which meet all. Clusters that are one group are left out.
     """
-    groups = connected_components(found).select("node", F.col("component").alias("known"))
-    labelled = _saved(members.join(groups, "node", "left").select("component", "node", F.coalesce("known", "node").alias("known")), "labelled")
+    labelled = _saved(members.join(groups.select("node", F.col("component").alias("known")), "node", "left").select("component", "node", F.coalesce("known", "node").alias("known")), "labelled")
     sizes = labelled.groupBy("component", "known").agg(F.count("*").alias("n")).withColumn("part", F.expr(f"if(2 * n > {block}, known, null)"))
     sizes = _saved(sizes, "group-sizes")
     parts = sizes.groupBy("component", "part").agg(F.ceil(F.sum("n") / block).alias("blocks"))
@@ -184,12 +183,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     visited = F.expr("if(array_contains(pivots, node), sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))")
     dealt = members.select("node", "component", F.col("node").alias("known"), F.explode(visited).alias("place")).withColumn("others", F.array("place"))
     compare = _links(shingle, percent, miss)
-    found = _saved(_compared(docs, dealt, compare), "links")
+    groups = connected_components(_compared(docs, dealt, compare).union(same))
     large = members.where("blocks > 1").select("node", "component")
     if not large.isEmpty():
-        inside = found.join(large.select(F.col("node").alias("a")), "a", "left_semi")
-        found = found.union(_compared(docs, _still_apart(large, inside, block), compare))
-    groups = connected_components(found.union(same))
+        apart = _saved(_still_apart(large, groups, block), "still-apart")
+        if not apart.isEmpty():
+            groups = connected_components(groups.union(_compared(docs, apart, compare)))
     return (
         sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
