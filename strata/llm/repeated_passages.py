@@ -20,7 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from strata.llm import textmath
 from strata.llm.components import _saved
@@ -93,19 +93,43 @@ def _extensions(min_words: int):
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose key stands in two documents or more, with the first and last of those."""
-    keys = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
+    """The rows whose key stands in two documents or more, with the first and last of those and a ``class_id`` for all of them."""
+    # Bits are dropped so that the sum can't overflow; the other parts make up for them.
+    members = F.xxhash64(F.min("doc_id"), F.max("doc_id"), F.count("*"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)))
+    keys = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), members.alias("class_id")).where("low <> high")
     # A join can split the rows of a frequent key over tasks only if no aggregation shares its stage.
     return rows.join(_saved(keys, "shared-keys"), "key")
 
 
+def _runs(hits: DataFrame, min_words: int) -> DataFrame:
+    """Join adjoining windows of a document, first those of one class and then all."""
+    other = F.expr("if(doc_id = low, high, low)")
+    # Equal ranks, as a row may come twice.
+    parts = hits.withColumn("part", F.expr("at - dense_rank() over (partition by doc_id, class_id order by at)")).groupBy("doc_id", "class_id", "part").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min("low").alias("low"), F.min(other).alias("other"))
+    by_place = Window.partitionBy("doc_id").orderBy("first", "last", "class_id")
+    reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    runs = parts.withColumn("new", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")).withColumn("run", F.sum("new").over(by_place))
+    words = lambda first, last: (last - first + min_words).cast("int")
+    part = F.struct(F.col("first").alias("start_word"), words(F.col("first"), F.col("last")).alias("n_words"), "class_id", F.col("low").alias("first_doc_id"))
+    return runs.groupBy("doc_id", "run").agg(
+        F.min("first").alias("start_word"), words(F.min("first"), F.max("last")).alias("n_words"), F.min("other").alias("other_doc_id"),
+        F.sort_array(F.collect_list(part)).alias("parts")).drop("run")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Find every passage of ``min_words`` words or more that another document holds too.
 
     ``docs`` has integer ``doc_id`` and ``text``. Returns one row per document and
-    longest run of shared words: ``doc_id``, ``start_word`` (from 0), ``n_words`` and
-    ``other_doc_id`` (another document that shares a part of it). Case
-    counts, white space doesn't. Texts with fewer words, NULL texts and rows with a
+    longest run of shared words: ``doc_id``, ``start_word`` (from 0), ``n_words``,
+    ``other_doc_id`` (another document that shares a part of it) and ``parts``: each
+    stretch that the same documents hold, with ``start_word``, ``n_words``, ``class_id``
+    (the same in all documents that hold it, and in no others) and ``first_doc_id``
+    (the least of them).
+
+    Documents with equal texts have a row for the whole text, whose class is all of them.
+    What they share with other texts is listed for the first of them only, which stands
+    for its copies in ``parts``. Case counts, white space doesn't. Texts with fewer words, NULL texts and rows with a
     NULL doc_id have no passages. ``min_words`` is at least 43.
     """
     if min_words < WINDOW + SEED_WORDS - 1:
@@ -113,18 +137,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     schema = "key long, doc_id long, at int"
     suffixes = _saved(docs.mapInArrow(_suffixes(min_words), schema), "suffixes")
-    # Of equal texts only the first goes on; all of them are one passage.
+    # Of equal texts only the first goes on and stands for all.
     whole = _saved(_shared(suffixes.where("at < 0")).select(
-        "doc_id", F.lit(0).alias("start_word"), (-F.col("at")).alias("n_words"),
-        F.expr("if(doc_id = low, high, low)").alias("other_doc_id"), (F.col("doc_id") > F.col("low")).alias("later")), "equal-texts")
+        "doc_id", F.lit(0).alias("start_word"), (-F.col("at")).alias("n_words"), F.expr("if(doc_id = low, high, low)").alias("other_doc_id"),
+        F.expr("array(struct(0 as start_word, -at as n_words, class_id, low as first_doc_id))").alias("parts"),
+        (F.col("doc_id") > F.col("low")).alias("later")), "equal-texts")
     # Bounded by one document: its own suffix positions.
     matched = _shared(suffixes.where("at >= 0")).groupBy("doc_id").agg(F.collect_set("at").alias("found"))
     matched = matched.join(whole.where("later").select("doc_id").distinct(), "doc_id", "left_anti")
     # Merged at any size, so that the plan that is tested is the one that large corpora get.
     windows = _saved(docs.join(matched.hint("merge"), "doc_id").mapInArrow(_extensions(min_words), schema), "windows")
-    hits = _shared(windows).groupBy("doc_id", "at").agg(
-        F.min(F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))).alias("other"))
-    runs = hits.withColumn("run", F.expr("at - row_number() over (partition by doc_id order by at)"))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("at").alias("start_word"), (F.max("at") - F.min("at") + min_words).cast("int").alias("n_words"), F.min("other").alias("other_doc_id"))
-    return passages.drop("run").join(whole.select("doc_id").distinct(), "doc_id", "left_anti").union(whole.drop("later"))
+    return _runs(_shared(windows), min_words).union(whole.drop("later"))

@@ -107,6 +107,20 @@ def test_repeated_passages_cover_every_shared_window(request, table):
     assert {(r.doc_id, i) for r in got for i in range(r.start_word, r.start_word + r.n_words)} == expected
 
 
+def test_repeated_passages_name_all_documents_that_share_them(spark):
+    """Two copied texts share a passage, and two adjoining passages of one text come from different documents."""
+    both, left, right = prose(50, 60), prose(51, 60), prose(52, 60)
+    a, x = f"{prose(53, 40)} {both}", f"{both} {prose(54, 40)}"
+    texts = [a, a, x, x, f"{left} {right}", f"{prose(55, 9)} {left}", f"{right} {prose(56, 9)}", f"{left} {prose(57, 9)}"]
+    members = defaultdict(set)
+    for row in repeated_passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        for part in row.parts:
+            members[part.class_id, part.first_doc_id, part.n_words].add((row.doc_id, part.start_word))
+    assert sorted((first, n, sorted(found)) for (_, first, n), found in members.items()) == [
+        (0, 60, [(0, 40), (2, 0)]), (0, 100, [(0, 0), (1, 0)]), (2, 100, [(2, 0), (3, 0)]),
+        (4, 60, [(4, 0), (5, 9), (7, 0)]), (4, 60, [(4, 60), (6, 0)])]
+
+
 def test_rule_measurements_policies_and_ablations(docs):
     ledger = quality_rules.rule_ledger(docs)
     got = {r.doc_id: r for r in ledger.collect()}
