@@ -4,18 +4,20 @@ A word scores for each language by hashed features: its affixes and inner n-gram
 2 to 4 bytes (a word includes the spaces around it, so affixes are the n-grams that hold
 one) and the word itself as a lexicon entry. Learned transitions tie neighbours together,
 and forward-backward gives each word's chance of each language. Texts are labelled in
-chains of ``CHAIN`` words, all of a batch at once.
+chains of ``CHAIN`` words, all of a batch at once. In scripts that are written without
+spaces, each character is a word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from strata.llm import textmath
 
@@ -25,6 +27,8 @@ _ORDERS = (2, 3, 4)
 _BATCH_TEXTS = 200
 _CACHED_WORDS = 250_000
 UNKNOWN = "und"
+#: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 @dataclass
@@ -37,8 +41,11 @@ class Model:
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """The lower-case words of a text."""
-    return (text or "").lower().encode("utf-8", "replace").split()
+    """The lower-case words of a text, and single characters where a script has no spaces."""
+    text = (text or "").lower()
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \1 ", text)
+    return text.encode("utf-8", "replace").split()
 
 
 def features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,6 +109,8 @@ def move_counts(ahead: np.ndarray, after: np.ndarray, moves: np.ndarray) -> np.n
 def fit(texts: Sequence[str], labels: Sequence[str], words_each: int = 96, epochs: int = 4, seed: int = 0) -> Model:
     """Learn feature and transition weights from texts in one language each.
 
+    Up to ``words_each`` words of a text are used, in stretches of 16 from random places all over it. A
+    text that is shorter than a stretch is repeated until it fills one.
     Mixed chains are made by joining stretches of 16 words from different texts half of the time, so
     that the transitions see languages change.
     """
@@ -110,10 +119,13 @@ def fit(texts: Sequence[str], labels: Sequence[str], words_each: int = 96, epoch
     pieces, said, base = [], [], 0
     slots, owners = [], []
     for text, label in zip(texts, labels):
-        words = words_of(text)[:words_each]
-        size = len(words) // stretch * stretch
-        if size:
-            found, owner, _ = features(words[:size])
+        words = words_of(text)
+        if words:
+            words *= -(-stretch // len(words)) if len(words) < stretch else 1
+            taken = max(1, min(words_each, len(words) + stretch - 1) // stretch)
+            places = ((np.arange(taken) + rng.random(taken)) / taken * (len(words) - stretch + 1)).astype(int)
+            words, size = [w for i in places for w in words[i : i + stretch]], taken * stretch
+            found, owner, _ = features(words)
             slots.append(found)
             owners.append(owner + base)
             pieces += [range(base + i, base + i + stretch) for i in range(0, size, stretch)]
@@ -121,7 +133,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], words_each: int = 96, epoch
             base += size
     model = Model(languages, np.zeros((_SLOTS, len(languages))), np.zeros((len(languages),) * 2))
     per_chain = CHAIN // stretch
-    if len(pieces) < per_chain or len(languages) < 2:
+    if not pieces or len(languages) < 2:
         return model
     slots, owners, said = np.concatenate(slots), np.concatenate(owners), np.array(said)
     by_word = np.argsort(owners, kind="stable")
@@ -130,7 +142,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], words_each: int = 96, epoch
     pieces = np.array(pieces)
     grown, grown_moves = np.full_like(model.weights, 1e-2), np.full_like(model.moves, 1.0)
     for _ in range(epochs):
-        order = np.arange(len(pieces))[: len(pieces) // per_chain * per_chain].reshape(-1, per_chain)
+        order = np.resize(np.arange(len(pieces)), (-(-len(pieces) // per_chain), per_chain))  # the last chain is filled up from the start
         mixed = rng.random(len(order)) < 0.5
         order[mixed] = rng.permutation(order[mixed].ravel()).reshape(-1, per_chain)
         for chains in np.array_split(rng.permutation(order), max(1, len(order) // 256)):
@@ -200,12 +212,17 @@ class Labeller:
                 yield UNKNOWN, 0.0
 
 
-def train(labelled: DataFrame, max_texts: int = 2000) -> Model:
-    """Fit on at most ``max_texts`` different texts of ``text`` and ``lang``, those with the lowest hashes; NULLs are left out."""
+def train(labelled: DataFrame, texts_each: int = 500) -> Model:
+    """Fit on ``text`` and ``lang``: up to ``texts_each`` different texts of every language, those with the lowest hashes.
+
+    A language with fewer texts is learned from all of them. NULLs are left out.
+    """
     rows = labelled.select("text", "lang", F.xxhash64("text").alias("pick")).where("text is not null and lang is not null")
-    # Only hashes are ordered, so that no texts but the chosen ones reach the driver.
-    last = rows.select("pick").distinct().orderBy("pick").limit(max_texts).agg(F.max("pick")).first()[0]
-    chosen = rows.where(F.col("pick") <= F.lit(last)).groupBy("pick").agg(F.min(F.struct("text", "lang")).alias("row")).orderBy("pick").select("row.*").collect()
+    # About twice as many as needed go on to be ranked, so that a language with most of the texts isn't ordered as a whole.
+    shares = rows.groupBy("lang").agg((F.lit(2.0 * texts_each + 100) / F.approx_count_distinct("pick")).alias("share"))
+    near = rows.join(F.broadcast(shares), "lang").where(F.col("pick") / F.lit(2.0**64) + 0.5 <= F.col("share"))
+    ranked = near.groupBy("lang", "pick").agg(F.min("text").alias("text")).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
+    chosen = ranked.where(F.col("n") <= texts_each).orderBy("pick", "lang").select("text", "lang").collect()
     return fit([r["text"] for r in chosen], [r["lang"] for r in chosen])
 
 

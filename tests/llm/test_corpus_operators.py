@@ -208,6 +208,19 @@ def test_languages_of_held_out_texts(odd_docs):
     assert said[:30].count("de") > 24 and said[30:].count("fr") > 24
 
 
+def test_rare_short_and_unspaced_languages_are_learned(spark):
+    """Made-up languages: a frequent one, and three with few texts that are short, unspaced or begin like the frequent one."""
+    rng = np.random.default_rng(3)
+    draw = lambda parts, n, gap=" ": gap.join(rng.choice(list(parts), n))
+    often, short, late = [[a + b + c for a in x for b in y for c in x] for x, y in (("bdg", "aeo"), ("kpt", "iu"), ("szx", "yw"))]
+    make = {"often": lambda: draw(often, 40), "short": lambda: draw(short, 5), "late": lambda: draw(often, 100) + " " + draw(late, 400), "unspaced": lambda: draw("天地玄黄宇宙洪荒日月", 30, "")}
+    rows = [(make[lang](), lang) for lang, n in (("often", 3000), ("short", 12), ("late", 12), ("unspaced", 12)) for _ in range(n)]
+    model = word_languages.train(spark.createDataFrame(rows, "text string, lang string"))
+    new = [(make["often"](), "often"), (make["short"](), "short"), (draw(late, 50), "late"), (make["unspaced"](), "unspaced")]
+    found = list(word_languages.Labeller(model).languages([text for text, _ in new]))
+    assert [lang for lang, _ in found] == [lang for _, lang in new] and min(score for _, score in found) > 0.5
+
+
 def test_languages_of_texts_without_letters(spark, docs):
     model = word_languages.fit(["aa bb " * 40, "xx yy " * 40] * 4, ["p", "q"] * 4)
     odd = spark.createDataFrame([(None,), ("",), ("12 – 34",), ("xx",)], "text string")
