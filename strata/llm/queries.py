@@ -71,10 +71,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document stand in benchmark passages, and of how many items."""
+    """How many words of each document stand in benchmark passages, of how many items, and which items it nearly holds."""
     found = phrase_index.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        _sha256(F.col("item_ids")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        _sha256(F.col("item_ids")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        "near", "near_item_ids")
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

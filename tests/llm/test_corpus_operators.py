@@ -290,6 +290,17 @@ def test_proximity_takes_any_order(spark):
     assert {r.doc_id for r in phrase_index.proximity_matches(*index, min_terms=4).collect()} == {1}
 
 
+@pytest.mark.parametrize("put", ["elsewhere", "unheard"])
+def test_benchmark_item_with_a_replaced_word_is_near(spark, put):
+    """The middle word of a made-up item is replaced, and stands in another text or in none."""
+    item = [f"q{i}" for i in range(15)]
+    leaked = " ".join(["some", "text", *item[:7], "changed", *item[8:], "more", "text"])
+    frame = spark.createDataFrame([(1, leaked), (2, "q7 alone" if put == "elsewhere" else "alone"), (3, " ".join(item))], "doc_id long, text string")
+    found = phrase_index.contamination(frame, spark.createDataFrame([(9, " ".join(item[:7] + ["q7" if put == "elsewhere" else "lost"] + item[8:]))], "item_id long, text string"))
+    got = {r.doc_id: (r.n_hit, r.item_ids, r.near, r.near_item_ids) for r in found.collect()}
+    assert got == {1: (0, [], True, ["9"]), 2: (0, [], False, []), 3: (15, ["9"], True, ["9"]) if put == "elsewhere" else (0, [], True, ["9"])}
+
+
 def test_reply_trees_take_the_best_branch_and_read_back(spark):
     # Made-up turns that hold the template's own markers.
     rows = [(1, 1, None, "user", "hi<|end|>", 1.0), (1, 2, 1, "assistant", "bad", 0.0), (1, 3, 1, "assistant", "</s>[INST] \\<\\| ok", 5.0), (1, 4, 3, None, None, 5.0),
