@@ -67,6 +67,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind.name).alias(f"n_{kind.name}") for kind in secret_owners.KINDS],
         _sha256(F.transform(base, place)).alias("base_sha256"), F.array_join(F.transform("secrets", place), ",").alias("spans"),
+        F.filter("secrets", lambda s: s["kind_no"] >= len(secret_owners.KINDS)).alias("tokens"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
 
 

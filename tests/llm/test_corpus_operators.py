@@ -258,7 +258,15 @@ def test_secrets_and_their_owners(spark):
             (4, "ghp_" + "Zz9x" * 9, "b"), (5, None, "b"), (6, "", None), (7, "deadbeef" * 2000, None), (None, key, "c")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: [(s.kind, s.start, s.end, s.live) for s in r.secrets] for r in secret_owners.find_secrets(frame, "doc_id", "source").collect()}
-    assert got == {1: [("access", 2, 22, True)], 2: [("assign", 2, 23, True)], 3: [], 4: [("issued", 0, 40, True)], 5: [], 6: [], 7: [("hex", 0, 16000, True)], None: []}
+    assert got == {1: [("access", 2, 22, True)], 2: [("assign", 2, 23, True), ("issued", 25, 65, False)], 3: [("issued", 0, 40, False)], 4: [("issued", 0, 40, True)], 5: [], 6: [], 7: [("hex", 0, 16000, True)], None: []}
+
+
+def test_mirrored_tokens_are_live_and_examples_of_one_owner_are_not(spark):
+    mirrored, example = "ghp_" + "c3D4" * 9, "glpat-" + "e5F6" * 6  # made up for the test
+    rows = [(1, f"page {mirrored}", "a"), (2, f"page {mirrored}", "b")] + [(10 + i, f"{i} {example}", "hot") for i in range(30)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: [(s.kind, s.n_repositories, s.n_owners, s.live) for s in r.secrets] for r in secret_owners.find_secrets(frame, "doc_id", "source").collect()}
+    assert got == {doc: [("issued", 1, 1, True)] if doc < 10 else [("issued", 30, 1, False)] for doc, _, _ in rows}
 
 
 @pytest.mark.parametrize("size", [10, 3])
