@@ -326,6 +326,13 @@ def test_long_conversation_needs_few_joins(spark):
     assert [t.text for t in row.turns] == [f"t{i}" for i in range(300)] and row.loss_texts == [f"t{i}" for i in range(1, 300, 2)]
 
 
+def test_one_of_each_judges_every_text_of_a_doc_id(spark):
+    text, other = prose(60, 80), prose(61, 80)
+    rows = [(1, text)] * 5 + [(2, text), (2, other), (3, other + " end"), (4, None), (4, None)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text), (2, other), (4, None)], key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumn("score", F.lit("own"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
