@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from strata.llm import near_duplicates, phrase_index, quality_rules, repeated_passages, reply_trees, secret_owners, source_mixture, token_frames, warc_zstd, word_languages
+from strata.llm import near_duplicates, phrase_index, quality_rules, repeated_passages, reply_trees, secret_owners, source_mixture, token_alignment, token_counts, token_frames, warc_zstd, whitening, word_languages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,9 +17,9 @@ def _sha256(parts: Column, separator: str = ",") -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
 
 
-def tokenizer_file() -> str:
-    """The word-end BPE in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names, by default the word-end BPE."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +92,23 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles or more."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=4)
+
+
+def counted_documents(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """Tokens of every document, and which of them exceed a context of ``limit`` tokens."""
+    counted = token_counts.token_counts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model"))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                          (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common the pairs of ids are that meet in it."""
+    tokenizers = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    texts = token_alignment.aligned_texts(_table(spark, folder, "documents"), *tokenizers)
+    return token_alignment.with_pair_counts(texts, token_alignment.pair_counts(texts, *tokenizers), *tokenizers)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 32 directions of unit variance, with the exactness of the fit."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening.whitened(vectors, "vec_id", "embedding")
