@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def coerce_batch_date(text: str) -> Column:
     """Validate an ISO ``yyyy-MM-dd`` batch date on the driver and return it
     as a DATE literal; an invalid calendar date raises ``ValueError`` before
     any data is read."""
-    if not isinstance(text, str) or len(text) != 10:
+    if not isinstance(text, str) or not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
         raise ValueError(f"batch date must be an ISO date yyyy-MM-dd, got {text!r}")
     try:
         day = _dt.date.fromisoformat(text)

@@ -27,7 +27,8 @@ read without any exchange.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -49,6 +50,9 @@ class MergeCounts:
     copied: int
     set_aside: int = 0
 
+    def __add__(self, other: MergeCounts) -> MergeCounts:
+        return MergeCounts(*[a + b for a, b in zip(astuple(self), astuple(other))])
+
     @property
     def affected(self) -> int:
         return self.inserted + self.updated + self.deleted
@@ -158,6 +162,19 @@ def keyed_upsert(
     )
 
 
+def merge_stored(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """``keyed_upsert`` by one full outer join, for a target stored in hash buckets of ``keys``: it is read once and
+    not shuffled. No target row may be matched twice; ``check_no_conflicts`` or one source row per key sees to that."""
+    payload = [c for c in target.columns if c not in keys]
+    theirs = source.select(*keys, F.struct(*payload).alias("_src"))
+    joined = target.withColumn("_known", F.lit(True)).join(theirs, keys, "full_outer")
+    hit = F.col("_src").isNotNull()
+    return joined.select(
+        *[F.col(c) if c in keys else F.when(hit, F.col("_src")[c]).otherwise(F.col(c)).alias(c) for c in target.columns],
+        F.when(~hit, COPY).when(F.col("_known"), UPDATE).otherwise(INSERT).alias(ACTION),
+    )
+
+
 def count_actions(tagged: DataFrame) -> DataFrame:
     """One row of merge counters over an ``action``-tagged merge result:
     inserted, updated, deleted (always 0: merges never delete), copied,
@@ -181,6 +198,7 @@ def write_merged(
     path: str,
     partition_by: list[str] | None = None,
     cluster_by: list[str] | None = None,
+    write: Callable[[DataFrame], None] | None = None,
 ) -> MergeCounts:
     """Write a merge result (without its ``action`` column) as a new Parquet
     table at ``path`` and return the counters, gathered by an observation
@@ -189,7 +207,7 @@ def write_merged(
     ``cluster_by`` sorts each task's rows by those columns before writing
     (a local sort, no shuffle), so every file's row groups are clustered and
     Parquet statistics let a later filter on them skip most row groups - the
-    daily slice of a table read by the next stage."""
+    daily slice of a table read by the next stage. ``write`` replaces the way of writing."""
     obs = Observation("merge_counts")
     a = F.col(ACTION)
     observed = tagged.observe(
@@ -198,11 +216,14 @@ def write_merged(
         F.count_if(a == UPDATE).alias("updated"),
         F.count_if(a == COPY).alias("copied"),
     ).drop(ACTION)
-    if cluster_by:
-        observed = observed.sortWithinPartitions(*cluster_by)
-    writer = observed.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if write:
+        write(observed)
+    else:
+        if cluster_by:
+            observed = observed.sortWithinPartitions(*cluster_by)
+        writer = observed.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     m = obs.get
     return MergeCounts(int(m["inserted"]), int(m["updated"]), 0, int(m["copied"]))

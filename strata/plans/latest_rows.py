@@ -1,32 +1,23 @@
-"""Loads in which the latest row of a key counts.
+"""Many days loaded at once.
 
-A day's export may hold a key several times. These loads merge the latest landed
-of its rows, write the others to a quarantine and count them, so that a repeated
-key never stops a load: rows merged plus rows set aside equal the rows given.
-
-``load_batch`` merges one batch into one table. ``load_days`` applies many days to all tables
-at once. A merge treats every key by itself, so what a sequence of daily merges leaves is
-each key's last change, and no table is rewritten once per day.
+A merge treats every key by itself, so what a sequence of daily merges leaves is each key's last
+change, and no table is rewritten once per day. Rows merged plus rows set aside equal the rows given.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import asdict, replace
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.functions.dates import as_date
 from strata.operators import cleaning
 from strata.operators.dedupe import greatest_per_key, one_per_key, set_aside
-from strata.operators.upsert import keyed_upsert, keys_present, write_merged
+from strata.operators.upsert import keys_present
 from strata.plans import stages
 from strata.session import stored
 
 DAY, KEY = schemas.BATCH_DATE, schemas.ENROLMENT_KEY
-NOT_NULL = {"silver": schemas.SILVER_NOT_NULL, "fact": schemas.FACT_NOT_NULL}
 
 
 def _quarantine(rows: DataFrame, path: str) -> int:
@@ -36,30 +27,6 @@ def _quarantine(rows: DataFrame, path: str) -> int:
     return int(seen.get["n"])
 
 
-def _merge(layout: stages.Layout, table: str, day: _dt.date, batch: DataFrame, keys: list[str], left_out: int = 0):
-    """Merge a batch with one row per key into ``table``, and move the layout to the new version."""
-    target = layout.read(batch.sparkSession, table).select(*stages.SCHEMA_OF[table].fieldNames())
-    merged = cleaning.enforce_not_null(keyed_upsert(target, batch, keys, check=False), NOT_NULL.get(table, []))
-    path = layout.new_version(table, day)
-    counts = replace(write_merged(merged, path, cluster_by=[DAY] if table in stages.CLUSTERED else None), set_aside=left_out)
-    setattr(layout, table, path)
-    return stages.AUDIT_NAME[table], day, counts
-
-
-def load_batch(layout: stages.Layout, table: str, batch: DataFrame, batch_date, latest: list[str] = ()) -> stages.StageResult:
-    """Merge the latest row of every enrolment in ``batch`` into ``table``.
-
-    ``latest`` names columns whose greatest value decides first (a landing time); they aren't
-    stored. The rows set aside go to ``<out_root>/set_aside/<table version>``. The
-    counts are returned and added to the load audit."""
-    spark, day = batch.sparkSession, as_date(batch_date)
-    batch = stored(batch, f"{table}-batch")
-    left_out = _quarantine(set_aside(batch, KEY, latest), layout.new_version(f"set_aside/{table}", day))
-    record = _merge(layout, table, day, one_per_key(batch, KEY, latest).drop(*latest), KEY, left_out)
-    stages.append_audit(spark, layout, [record])
-    return stages.StageResult(table, day, True, asdict(record[2]))
-
-
 def _dated_rows(current: DataFrame, changes: DataFrame, days: DataFrame) -> DataFrame:
     """The rows that bear each day's date once that day is merged: its changes, and older
     rows of the same date whose key hasn't changed by then."""
@@ -92,23 +59,23 @@ def load_days(layout: stages.Layout, feed: DataFrame, dates: list[_dt.date], lan
     fact = greatest_per_key(gold.select(*schemas.FACT_COLUMNS), [*KEY, DAY])
     # Rows with a NULL key are added every day they come, others once.
     records = [
-        _merge(layout, "bronze", end, _last_change(bronze, KEY), KEY, left_out),
-        _merge(layout, "silver", end, _last_change(silver, KEY), KEY),
-        _merge(layout, "fact", end, _last_change(fact, KEY), KEY),
-        _merge(layout, "dim_student", end, _last_change(gold.select(*schemas.STUDENT_COLUMNS, DAY), [schemas.STUDENT_KEY]).drop(DAY), [schemas.STUDENT_KEY]),
-        _merge(layout, "dim_course", end, _last_change(gold.select(*schemas.COURSE_COLUMNS, DAY), [schemas.COURSE_KEY]).drop(DAY), [schemas.COURSE_KEY]),
+        stages.merge_rows(layout, "bronze", _last_change(bronze, KEY), end, left_out),
+        stages.merge_rows(layout, "silver", _last_change(silver, KEY), end),
+        stages.merge_rows(layout, "fact", _last_change(fact, KEY), end),
+        stages.merge_rows(layout, "dim_student", _last_change(gold.select(*schemas.STUDENT_COLUMNS, DAY), [schemas.STUDENT_KEY]), end),
+        stages.merge_rows(layout, "dim_course", _last_change(gold.select(*schemas.COURSE_COLUMNS, DAY), [schemas.COURSE_KEY]), end),
     ]
     stages.append_audit(spark, layout, records)
 
 
-def resume(spark: SparkSession, feed: DataFrame, layout: stages.Layout, at_once: int | None = None, stop_after: int | None = None) -> list[_dt.date]:
-    """Load every day of ``feed`` that the run log lacks, in ascending order, ``at_once`` days at a time
-    (default: all). Days are logged once all their tables are written, so a restart continues after the last
+def resume(spark: SparkSession, feed: DataFrame, layout: stages.Layout, at_once: int = 30, stop_after: int | None = None) -> list[_dt.date]:
+    """Load every day of ``feed`` that the run log lacks, in ascending order, ``at_once`` days at a
+    time. Days are logged once all their tables are written, so a restart continues after the last
     logged ones. ``stop_after`` ends the run after that many days. Returns the days loaded."""
     done = stages.restore_layout(spark, layout)
     pending = sorted(r[0] for r in feed.select(DAY).distinct().collect() if r[0] not in done)[:stop_after]
-    for i in range(0, len(pending), at_once or max(1, len(pending))):
-        dates = pending[i : i + (at_once or len(pending))]
+    for i in range(0, len(pending), at_once):
+        dates = pending[i : i + at_once]
         load_days(layout, feed, dates)
         stages.record_completed(spark, layout, *dates)
     return pending

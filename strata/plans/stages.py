@@ -3,10 +3,13 @@
 Each stage reads its inputs from one set of locations and writes its
 result as a new table at another; nothing is overwritten while it is being
 read. A run keeps a ``Layout``: the current location of every table. A
-stage that succeeds moves the layout's pointer to its new output; a merge
-conflict stops the run and leaves the earlier pointers (and their tables)
+stage that succeeds moves the layout's pointer to its new output; one that
+fails stops the run and leaves the earlier pointers (and their tables)
 as they were.
 
+A day's export may hold a key several times. The greatest of its rows is merged and
+the others are set aside and counted, so that an ordinary day gets through all stages.
+
 Stages:
 
 * ``raw_to_landing``: export lines of one day -> CSV landing partition;
@@ -19,10 +22,11 @@ Stages:
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
-from dataclasses import dataclass, field, asdict
+from dataclasses import dataclass, field, asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,9 +34,11 @@ from strata import schemas
 from strata.functions.dates import as_date
 from strata.functions.numbers import type_text
 from strata.operators import cleaning
-from strata.operators.dedupe import greatest_per_key
-from strata.operators.upsert import MergeConflictError, MergeCounts, keyed_upsert, write_merged
+from strata.operators.dedupe import greatest_per_key, one_per_key, set_aside
+from strata.operators.upsert import ACTION, COPY, INSERT, MergeConflictError, MergeCounts, check_no_conflicts, keyed_upsert, keys_present, merge_stored, write_merged
+from strata.session import stored
 from strata.sources import csv_files
+from strata.sources.keyed_tables import bucketed_path, keyless_path, read_keyed, read_keyless, read_table_version, write_keyed
 from strata.sources.tables import read_or_create
 
 TABLES = ("bronze", "silver", "dim_student", "dim_course", "fact")
@@ -43,6 +49,16 @@ SCHEMA_OF = {
     "dim_course": schemas.DIM_COURSE_SCHEMA,
     "fact": schemas.FACT_SCHEMA,
 }
+KEY_OF = {
+    "bronze": schemas.ENROLMENT_KEY,
+    "silver": schemas.ENROLMENT_KEY,
+    "dim_student": [schemas.STUDENT_KEY],
+    "dim_course": [schemas.COURSE_KEY],
+    "fact": schemas.ENROLMENT_KEY,
+}
+NOT_NULL = {"silver": schemas.SILVER_NOT_NULL, "fact": schemas.FACT_NOT_NULL}
+# Tables that keep rows without a whole key.
+KEYLESS = ("bronze",)
 # Tables whose next stage reads one batch date: written clustered by it.
 CLUSTERED = ("bronze", "silver", "fact")
 AUDIT_NAME = {
@@ -81,7 +97,7 @@ class Layout:
         return f"{self.out_root.rstrip('/')}/{table}/{batch_date.isoformat()}-{uuid.uuid4().hex[:8]}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_or_create(spark, getattr(self, table), SCHEMA_OF[table])
+        return read_table_version(spark, getattr(self, table), SCHEMA_OF[table], table in KEYLESS)
 
 
 @dataclass
@@ -132,48 +148,12 @@ def stamp_batch_date(df: DataFrame, batch_date, col: str = schemas.BATCH_DATE) -
 # -- merges -------------------------------------------------------------------
 
 
-def upsert_bronze(bronze: DataFrame, batch: DataFrame, batch_date) -> DataFrame:
-    """Merge one day's rows (34 export columns, uncleaned) into bronze on
-    (Student_ID, Course_ID), stamping the batch date on every written row.
-    Raises ``MergeConflictError`` when a bronze row would be matched twice."""
-    source = stamp_batch_date(batch.select(*schemas.EXPORT_COLUMNS), batch_date)
-    return keyed_upsert(bronze.select(*schemas.BRONZE_SCHEMA.fieldNames()), source, schemas.ENROLMENT_KEY)
-
-
-def clean_batch(bronze_slice: DataFrame) -> DataFrame:
-    """The silver rules over one bronze day."""
-    return cleaning.clean_rows(bronze_slice)
-
-
-def upsert_silver(silver: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Merge cleaned rows into silver on (Student_ID, Course_ID), carrying
-    each row's batch date, with the NOT NULL columns enforced."""
-    merged = keyed_upsert(silver.select(*schemas.SILVER_COLUMNS), cleaned, schemas.ENROLMENT_KEY)
-    return cleaning.enforce_not_null(merged, schemas.SILVER_NOT_NULL)
-
-
 def dimension_batch(silver_slice: DataFrame, columns: list[str], key: str) -> DataFrame:
     """One source row per key for a type-1 dimension update: the greatest by
     the other columns in schema order (NULLs lowest)."""
     return greatest_per_key(silver_slice.select(*columns), [key])
 
 
-def upsert_dim_student(dim: DataFrame, silver_slice: DataFrame) -> DataFrame:
-    batch = dimension_batch(silver_slice, schemas.STUDENT_COLUMNS, schemas.STUDENT_KEY)
-    return keyed_upsert(dim.select(*schemas.STUDENT_COLUMNS), batch, [schemas.STUDENT_KEY], check=False)
-
-
-def upsert_dim_course(dim: DataFrame, silver_slice: DataFrame) -> DataFrame:
-    batch = dimension_batch(silver_slice, schemas.COURSE_COLUMNS, schemas.COURSE_KEY)
-    return keyed_upsert(dim.select(*schemas.COURSE_COLUMNS), batch, [schemas.COURSE_KEY], check=False)
-
-
-def upsert_fact(fact: DataFrame, silver_slice: DataFrame) -> DataFrame:
-    """Merge the 23 fact columns of a silver day (not reduced) into the fact."""
-    merged = keyed_upsert(fact.select(*schemas.FACT_COLUMNS), silver_slice.select(*schemas.FACT_COLUMNS), schemas.ENROLMENT_KEY)
-    return cleaning.enforce_not_null(merged, schemas.FACT_NOT_NULL)
-
-
 def batch_slice(df: DataFrame, batch_date, col: str = schemas.BATCH_DATE) -> DataFrame:
     """Rows last written on ``batch_date``: the incremental selection of the
     refine stages. Compared with a DATE literal, so the filter reaches the
@@ -201,113 +181,131 @@ def append_audit(spark: SparkSession, layout: Layout, records: list[tuple[str, _
 # -- stages over a layout ------------------------------------------------------
 
 
-def _merge_stage(spark, layout: Layout, table: str, merged_fn, batch_date, audit: list) -> StageResult:
-    day = as_date(batch_date)
-    try:
-        merged = merged_fn()
-        out = layout.new_version(table, day)
-        counts = write_merged(merged, out, cluster_by=[schemas.BATCH_DATE] if table in CLUSTERED else None)
-    except MergeConflictError as exc:
-        return StageResult(table, day, False, {}, str(exc))
-    setattr(layout, table, out)
-    audit.append((AUDIT_NAME[table], day, counts))
-    return StageResult(table, day, True, asdict(counts))
-
-
-def merge_into_bronze(spark: SparkSession, layout: Layout, batch: DataFrame, batch_date) -> StageResult:
-    """Upsert one day's typed rows (the 34 export columns) into bronze."""
-    audit: list = []
-    res = _merge_stage(
-        spark,
-        layout,
-        "bronze",
-        lambda: upsert_bronze(layout.read(spark, "bronze"), batch, batch_date),
-        batch_date,
-        audit,
-    )
-    if audit:
-        append_audit(spark, layout, audit)
-    return res
-
-
-def landing_to_bronze(spark: SparkSession, layout: Layout, batch_date) -> StageResult:
+def merge_rows(layout: Layout, table: str, batch: DataFrame, batch_date: _dt.date, left_out: int = 0) -> tuple[str, _dt.date, MergeCounts]:
+    """Merge a batch, of which no two rows match one target row, into ``table``, and move the layout to the new version.
+
+    All tables but the short course list are stored in buckets of their key. Returns the record for the audit."""
+    spark, keys, schema = batch.sparkSession, KEY_OF[table], SCHEMA_OF[table]
+    current, path, batch = getattr(layout, table), layout.new_version(table, batch_date), batch.select(*schema.fieldNames())
+    dated = [schemas.BATCH_DATE] if table in CLUSTERED else []
+    if table == "dim_course":
+        counts = write_merged(keyed_upsert(layout.read(spark, table), batch, keys, check=False), path)
+    else:
+        path = bucketed_path(spark, path)
+        keyed = batch.where(keys_present(keys)) if table in KEYLESS else batch
+        merged = merge_stored(read_keyed(spark, current, schema, keys), keyed, keys)
+        counts = write_merged(cleaning.enforce_not_null(merged, NOT_NULL.get(table, [])), path, write=lambda rows: write_keyed(rows, path, keys, dated))
+        if table in KEYLESS:
+            kept = read_keyless(spark, current, schema, keys).withColumn(ACTION, F.lit(COPY))
+            added = batch.where(~keys_present(keys)).withColumn(ACTION, F.lit(INSERT))
+            counts += write_merged(kept.unionByName(added), keyless_path(path), cluster_by=dated)
+    setattr(layout, table, path)
+    return AUDIT_NAME[table], batch_date, replace(counts, set_aside=left_out)
+
+
+def load_batch(layout: Layout, table: str, batch: DataFrame, batch_date, latest: list[str] = (), strict: bool = False) -> StageResult:
+    """Merge one batch into ``table`` and add its counts to the load audit.
+
+    Of rows that share a key the one with the greatest ``latest`` columns (a landing time; not stored) counts, then
+    the greatest row. The others go to ``<out_root>/set_aside/<table version>`` and are counted. With ``strict`` a
+    target row matched twice fails the stage instead, and the layout stays as it is."""
+    spark, day = batch.sparkSession, as_date(batch_date)
+    keys, columns = KEY_OF[table], SCHEMA_OF[table].fieldNames()
+    left_out = 0
+    if strict:
+        try:
+            check_no_conflicts(layout.read(spark, table), batch, keys)
+        except MergeConflictError as exc:
+            return StageResult(table, day, False, {}, str(exc))
+    else:
+        batch = stored(batch.select(*columns, *latest), f"{table}-batch")
+        rows = Observation("set_aside")
+        set_aside(batch, keys, latest).observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(layout.new_version(f"set_aside/{table}", day))
+        left_out, batch = int(rows.get["n"]), one_per_key(batch, keys, latest)
+    record = merge_rows(layout, table, batch, day, left_out)
+    append_audit(spark, layout, [record])
+    return StageResult(table, day, True, asdict(record[2]))
+
+
+def merge_into_bronze(spark: SparkSession, layout: Layout, batch: DataFrame, batch_date, strict: bool = False) -> StageResult:
+    """Upsert one day's typed rows (the 34 export columns) into bronze, dated that day."""
+    return load_batch(layout, "bronze", stamp_batch_date(batch.select(*schemas.EXPORT_COLUMNS), batch_date), batch_date, strict=strict)
+
+
+def landing_to_bronze(spark: SparkSession, layout: Layout, batch_date, strict: bool = False) -> StageResult:
     """Type one landed day by the export schema and upsert it into bronze."""
-    return merge_into_bronze(spark, layout, typed_landing(spark, layout.landing, batch_date), batch_date)
+    return merge_into_bronze(spark, layout, typed_landing(spark, layout.landing, batch_date), batch_date, strict)
 
 
-def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine: str | None = None) -> StageResult:
+def bronze_to_silver(spark: SparkSession, layout: Layout, batch_date, quarantine: str | None = None, strict: bool = False) -> StageResult:
     """Clean one bronze day and upsert it into silver. The result records the
     rows before and after each cleaning step and the rows dropped only for an
     unparsable date; with ``quarantine``, the rejected rows are also written
     there with their reason."""
-    audit: list = []
     bronze_day = batch_slice(layout.read(spark, "bronze"), batch_date)
     funnel = cleaning.cleaning_funnel(bronze_day, with_unparsable=True).drop(schemas.BATCH_DATE).first()
     if quarantine:
         cleaning.silver_rejects(bronze_day).write.mode("errorifexists").parquet(quarantine)
-    res = _merge_stage(
-        spark,
-        layout,
-        "silver",
-        lambda: upsert_silver(layout.read(spark, "silver"), clean_batch(bronze_day)),
-        batch_date,
-        audit,
-    )
+    res = load_batch(layout, "silver", cleaning.clean_rows(bronze_day), batch_date, strict=strict)
     if funnel is not None:
         res.counts.update({f"funnel_{k}": v for k, v in funnel.asDict().items()})
-    if audit:
-        append_audit(spark, layout, audit)
     return res
 
 
-def silver_to_gold(spark: SparkSession, layout: Layout, batch_date) -> StageResult:
+def silver_to_gold(spark: SparkSession, layout: Layout, batch_date, strict: bool = False) -> StageResult:
     """Split one silver day into the star and upsert the three gold tables, recording
-    one audit row per table. The fact goes first: only it can conflict, and then the
+    one audit row per table. The fact goes first: only it can fail, and then the
     dimensions stay as they are too."""
     day = as_date(batch_date)
     silver_day = batch_slice(layout.read(spark, "silver"), day)
-    audit: list = []
-    results = [_merge_stage(spark, layout, "fact", lambda: upsert_fact(layout.read(spark, "fact"), silver_day), day, audit)]
-    if results[0].ok:
-        results += [
-            _merge_stage(spark, layout, "dim_student", lambda: upsert_dim_student(layout.read(spark, "dim_student"), silver_day), day, audit),
-            _merge_stage(spark, layout, "dim_course", lambda: upsert_dim_course(layout.read(spark, "dim_course"), silver_day), day, audit),
-        ]
-    if audit:
-        append_audit(spark, layout, audit)
-    failed = [r for r in results if not r.ok]
-    counts = {r.stage: r.counts for r in results}
-    return StageResult("gold", day, not failed, counts, "; ".join(r.detail for r in failed))
+    fact = load_batch(layout, "fact", silver_day.select(*schemas.FACT_COLUMNS), day, strict=strict)
+    if not fact.ok:
+        return StageResult("gold", day, False, {"fact": fact.counts}, fact.detail)
+    records = [
+        merge_rows(layout, "dim_student", dimension_batch(silver_day, schemas.STUDENT_COLUMNS, schemas.STUDENT_KEY), day),
+        merge_rows(layout, "dim_course", dimension_batch(silver_day, schemas.COURSE_COLUMNS, schemas.COURSE_KEY), day),
+    ]
+    append_audit(spark, layout, records)
+    return StageResult("gold", day, True, {"fact": fact.counts} | {name: asdict(counts) for name, _, counts in records})
 
 
 # -- runners ------------------------------------------------------------------
 
 
-def refine_day(spark: SparkSession, layout: Layout, batch_date, results: list) -> bool:
+def record_results(spark: SparkSession, out_root: str, results: list[StageResult]) -> None:
+    """Append what each stage of a run did to ``<out_root>/stage_results``; ``counts`` is JSON."""
+    rows = [(r.stage, r.batch_date, r.ok, json.dumps(r.counts), r.detail) for r in results]
+    schema = "stage string, batch_date date, ok boolean, counts string, detail string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/stage_results")
+
+
+def refine_day(spark: SparkSession, layout: Layout, batch_date, results: list, strict: bool = False) -> bool:
     """Silver then gold for one day already in bronze; False on a failure."""
     for stage in (bronze_to_silver, silver_to_gold):
-        res = stage(spark, layout, batch_date)
+        res = stage(spark, layout, batch_date, strict=strict)
         results.append(res)
         if not res.ok:
             return False
     return True
 
 
-def run_day_from_landing(spark: SparkSession, layout: Layout, batch_date) -> list[StageResult]:
+def run_day_from_landing(spark: SparkSession, layout: Layout, batch_date, strict: bool = False) -> list[StageResult]:
     """Bronze, silver and gold for one landed day, stopping at the first
     failing stage (earlier stages stay written)."""
-    results = [landing_to_bronze(spark, layout, batch_date)]
+    results = [landing_to_bronze(spark, layout, batch_date, strict)]
     if results[0].ok:
-        refine_day(spark, layout, batch_date, results)
+        refine_day(spark, layout, batch_date, results, strict)
     return results
 
 
-def daily_run(spark: SparkSession, lines: DataFrame, layout: Layout, batch_date, min_rows: int = 1) -> list[StageResult]:
-    """Land one day's files, then run bronze, silver and gold for it."""
-    landing = raw_to_landing(lines, layout.landing, batch_date, min_rows)
-    if landing.counts.get("files_landed", 0) == 0:
-        return [landing]
-    return [landing] + run_day_from_landing(spark, layout, batch_date)
+def daily_run(spark: SparkSession, lines: DataFrame, layout: Layout, batch_date, min_rows: int = 1, strict: bool = False) -> list[StageResult]:
+    """Land one day's files, then run bronze, silver and gold for it. ``strict`` stops at a
+    stage whose batch matches a target row twice. The results are recorded too."""
+    results = [raw_to_landing(lines, layout.landing, batch_date, min_rows)]
+    if results[0].counts.get("files_landed", 0):
+        results += run_day_from_landing(spark, layout, batch_date, strict)
+    record_results(spark, layout.out_root, results)
+    return results
 
 
 def _log_schema() -> T.StructType:
@@ -346,7 +344,7 @@ def resume_daily_runs(spark: SparkSession, feed: DataFrame, layout: Layout, stop
     """Run every pending batch date of ``feed`` in ascending order through
     bronze, silver and gold. A date is recorded as done only after all its
     stages are written; a restart continues from the first date not done,
-    so no day is applied twice. A merge conflict stops the run at that date.
+    so no day is applied twice. A batch that matches a target row twice stops the run at its date.
     ``stop_after`` ends the run after that many dates (to pause a backfill)."""
     done = restore_layout(spark, layout)
     pending = sorted(
@@ -357,9 +355,9 @@ def resume_daily_runs(spark: SparkSession, feed: DataFrame, layout: Layout, stop
         if stop_after is not None and i >= stop_after:
             break
         rows = feed.where(F.col(schemas.BATCH_DATE) == F.lit(day)).select(*schemas.EXPORT_COLUMNS)
-        day_results = [merge_into_bronze(spark, layout, rows, day)]
+        day_results = [merge_into_bronze(spark, layout, rows, day, strict=True)]
         if day_results[0].ok:
-            refine_day(spark, layout, day, day_results)
+            refine_day(spark, layout, day, day_results, strict=True)
         results.extend(day_results)
         if not all(r.ok for r in day_results):
             break

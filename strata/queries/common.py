@@ -69,22 +69,3 @@ def latest_date(df: DataFrame, col: str = schemas.BATCH_DATE) -> _dt.date | None
 
 def earliest_date(df: DataFrame, col: str = schemas.BATCH_DATE) -> _dt.date | None:
     return df.agg(F.min(col)).first()[0]
-
-
-def first_mergeable_date(target: DataFrame, feed: DataFrame, keys=schemas.ENROLMENT_KEY, col=schemas.BATCH_DATE, prepare=None):
-    """The earliest batch date of ``feed`` whose rows merge into ``target``
-    without a conflict (no target row matched twice); the earliest date when
-    every day conflicts. ``prepare`` turns one day's rows into merge source
-    rows (for example the silver cleaning)."""
-    days = feed.select(col).distinct()
-    source = prepare(feed) if prepare else feed
-    # Keys repeated within a day, for every day at once.
-    dup = (
-        source.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
-        .groupBy(*keys, col)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-    )
-    conflicting = dup.join(target.select(*keys), list(keys), "left_semi").select(col).distinct()
-    ok = days.join(conflicting, col, "left_anti").agg(F.min(col)).first()[0]
-    return ok if ok is not None else days.agg(F.min(col)).first()[0]

@@ -175,7 +175,7 @@ def coerce_batch_date_loads(spark: SparkSession, root: str, batch_date: str | No
     """Load records of one batch date given as ISO text (default: the
     latest batch date recorded, as text); invalid text fails before reading."""
     audit = table(spark, root, AUDIT)
-    text = batch_date or latest_date(audit, "batch_date").isoformat()
+    text = latest_date(audit, "batch_date").isoformat() if batch_date is None else batch_date
     return loads_of_date(audit, coerce_batch_date(text))
 
 
@@ -187,12 +187,13 @@ WHERE batch_date = (SELECT max(batch_date) FROM load_audit)
 
 def raw_to_landing(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Land one day's export files (default: the latest date named by a
-    file) into a new landing folder and read the day's partition back."""
+    file) into a new landing folder and read the day's partition back. How many files
+    landed and how many were skipped is written beside it."""
     lines = table(spark, root, LINES)
     day = batch_date or _latest_file_date(lines)
-    landing = scratch_path(spark, "landing")
-    stages.raw_to_landing(lines, landing, day)
-    return csv_files.read_landing(spark, landing).where(F.col(schemas.BATCH_DATE) == F.lit(day))
+    folder = scratch_path(spark, "landing")
+    stages.record_results(spark, folder, [stages.raw_to_landing(lines, f"{folder}/landing", day)])
+    return csv_files.read_landing(spark, f"{folder}/landing").where(F.col(schemas.BATCH_DATE) == F.lit(day))
 
 
 def _latest_file_date(lines: DataFrame) -> _dt.date:

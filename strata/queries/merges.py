@@ -2,8 +2,7 @@
 counters, the load audit and the many-day replays.
 
 A single-day merge takes a batch date, by default the latest there is, and merges the
-latest row of every key. The gold load is strict instead: a fact row
-matched twice fails it, so it defaults to the earliest day without such a row.
+latest row of every key.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from strata import schemas
 from strata.operators import audit, cleaning, replay
 from strata.operators.dedupe import greatest_per_key, one_per_key
-from strata.operators.upsert import MergeConflictError, count_actions, keyed_upsert, keys_present, write_merged
-from strata.plans import latest_rows, stages
+from strata.operators.upsert import count_actions, keyed_upsert, keys_present
+from strata.plans import stages
 from strata.queries.cleaning import silver_clean_sql
 from strata.queries.common import (
     AUDIT,
@@ -27,7 +26,6 @@ from strata.queries.common import (
     FACT,
     FEED,
     SILVER,
-    first_mergeable_date,
     latest_date,
     layout,
     table,
@@ -55,7 +53,7 @@ def _day(df: DataFrame, batch_date: _dt.date | None) -> tuple[DataFrame, _dt.dat
 
 def _loaded(spark: SparkSession, root: str, name: str, batch: DataFrame, day: _dt.date, latest: list[str] = ()) -> DataFrame:
     load = layout(spark, root, f"{name}-load")
-    latest_rows.load_batch(load, name, batch, day, latest)
+    stages.load_batch(load, name, batch, day, latest)
     return load.read(spark, name)
 
 
@@ -132,7 +130,7 @@ def bronze_to_silver(spark: SparkSession, root: str, batch_date: _dt.date | None
     load = layout(spark, root, "silver-load")
     cleaning.cleaning_funnel(rows, with_unparsable=True).write.parquet(f"{load.out_root}/cleaning_funnel")
     cleaning.silver_rejects(rows).write.parquet(f"{load.out_root}/rejected")
-    latest_rows.load_batch(load, "silver", cleaning.clean_rows(rows), day)
+    stages.load_batch(load, "silver", cleaning.clean_rows(rows), day)
     return load.read(spark, "silver")
 
 
@@ -142,33 +140,29 @@ def upsert_fact(spark: SparkSession, root: str, batch_date: _dt.date | None = No
     return _loaded(spark, root, "fact", rows.select(*schemas.FACT_COLUMNS), day)
 
 
-def _dimension(spark: SparkSession, root: str, name: str, merge) -> DataFrame:
+def _dimension(spark: SparkSession, root: str, name: str, columns: list[str], key: str, batch_date: _dt.date | None) -> DataFrame:
     """Merge a silver day into a dimension, and add the counts to the load audit."""
-    silver, load = table(spark, root, SILVER), layout(spark, root, f"{name}-load")
-    day = first_mergeable_date(table(spark, root, FACT), silver)
-    path = load.new_version(name, day)
-    counts = write_merged(merge(table(spark, root, name), stages.batch_slice(silver, day)), path)
-    stages.append_audit(spark, load, [(stages.AUDIT_NAME[name], day, counts)])
-    return spark.read.parquet(path)
+    rows, day = _day(table(spark, root, SILVER), batch_date)
+    load = layout(spark, root, f"{name}-load")
+    stages.append_audit(spark, load, [stages.merge_rows(load, name, stages.dimension_batch(rows, columns, key), day)])
+    return load.read(spark, name)
 
 
-def upsert_dim_student(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_student(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Type-1 update of dim_student from one silver day; the new dimension."""
-    return _dimension(spark, root, DIM_STUDENT, stages.upsert_dim_student)
+    return _dimension(spark, root, DIM_STUDENT, schemas.STUDENT_COLUMNS, schemas.STUDENT_KEY, batch_date)
 
 
-def upsert_dim_course(spark: SparkSession, root: str) -> DataFrame:
+def upsert_dim_course(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Type-1 update of dim_course from one silver day; the new dimension."""
-    return _dimension(spark, root, DIM_COURSE, stages.upsert_dim_course)
+    return _dimension(spark, root, DIM_COURSE, schemas.COURSE_COLUMNS, schemas.COURSE_KEY, batch_date)
 
 
-def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+def silver_to_gold(spark: SparkSession, root: str, batch_date: _dt.date | None = None) -> DataFrame:
     """Split one silver day into the star, upserting all three gold tables
-    with a load-audit record each; the new fact table."""
+    with a load-audit record each; the new fact table. The source rows set aside are written beside it."""
     load = layout(spark, root, "gold-load")
-    result = stages.silver_to_gold(spark, load, first_mergeable_date(table(spark, root, FACT), table(spark, root, SILVER)))
-    if not result.ok:
-        raise MergeConflictError(result.detail)
+    stages.silver_to_gold(spark, load, batch_date or latest_date(table(spark, root, SILVER)))
     return load.read(spark, "fact")
 
 
@@ -232,22 +226,6 @@ def latest_valid_enrolment(spark: SparkSession, root: str) -> DataFrame:
 _KEYS_EQ = "t.Student_ID = s.Student_ID AND t.Course_ID = s.Course_ID"
 
 
-def _first_mergeable_day_sql(days_from: str, source: str, target: str) -> str:
-    """The earliest day of ``days_from`` whose ``source`` rows (with a
-    Processing_Date) repeat no key that ``target`` holds; the earliest day
-    when every day repeats one."""
-    return f"""(
-SELECT coalesce(min(d) FILTER (WHERE d NOT IN (
-         SELECT DISTINCT r.Processing_Date FROM (
-           SELECT Processing_Date, Student_ID, Course_ID FROM {source}
-           WHERE Student_ID IS NOT NULL AND Course_ID IS NOT NULL
-           GROUP BY ALL HAVING count(*) > 1) r
-         JOIN (SELECT DISTINCT Student_ID, Course_ID FROM {target}) k
-           ON r.Student_ID = k.Student_ID AND r.Course_ID = k.Course_ID)),
-       min(d))
-FROM (SELECT DISTINCT Processing_Date AS d FROM {days_from}))"""
-
-
 def merge_sql(target: str, source: str, cols: list[str], action: bool) -> str:
     tag = (lambda a: f", '{a}' AS action") if action else (lambda a: "")
     sel_s = ", ".join(f"s.{c}" for c in cols)
@@ -297,20 +275,16 @@ _SILVER_FROM_BRONZE_DAY = one_per_enrolment_sql(silver_clean_sql(_latest_day_sql
 NEW_SILVER_FROM_BRONZE_SQL = merge_sql(f"(SELECT {_S} FROM silver_enrolments)", _SILVER_FROM_BRONZE_DAY, schemas.SILVER_COLUMNS, False)
 
 _F = ", ".join(schemas.FACT_COLUMNS)
-_GOLD_DAY = _first_mergeable_day_sql("silver_enrolments", "silver_enrolments", "fact_student_performance")
-_SILVER_GOLD_DAY = f"(SELECT * FROM silver_enrolments WHERE Processing_Date = {_GOLD_DAY})"
-_FACT_DAY = one_per_enrolment_sql(_latest_day_sql("silver_enrolments", "silver_enrolments"), schemas.FACT_COLUMNS)
+_SILVER_DAY = _latest_day_sql("silver_enrolments", "silver_enrolments")
+_FACT_DAY = one_per_enrolment_sql(_SILVER_DAY, schemas.FACT_COLUMNS)
 LATEST_FACT_SQL = merge_sql(f"(SELECT {_F} FROM fact_student_performance)", _FACT_DAY, schemas.FACT_COLUMNS, False)
-NEW_FACT_SQL = merge_sql(
-    f"(SELECT {_F} FROM fact_student_performance)", f"(SELECT {_F} FROM {_SILVER_GOLD_DAY} g)", schemas.FACT_COLUMNS, False
-)
 
 
 def _one_per_key_sql(cols: list[str], key: str) -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in cols if c != key)
     return f"""(SELECT {', '.join(cols)} FROM (
   SELECT {', '.join(cols)}, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn
-  FROM {_SILVER_GOLD_DAY} g) WHERE rn = 1)"""
+  FROM {_SILVER_DAY} g) WHERE rn = 1)"""
 
 
 def _dim_merge_sql(table: str, cols: list[str], key: str) -> str:

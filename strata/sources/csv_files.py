@@ -32,8 +32,10 @@ _CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A quoted text may hold line breaks.
 _CSV_READ_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -95,15 +97,15 @@ def header_names(lines: DataFrame) -> tuple[DataFrame, int]:
 
 
 def header_check(lines: DataFrame, expected: list[str] = schemas.EXPORT_COLUMNS) -> DataFrame:
-    """Compare each file's header with the expected column names, position
-    by position and ignoring letter case. One row per file: ``n_fields``,
+    """Compare each file's header, split on commas, with the expected column names, position
+    by position and ignoring letter case. Quoted names differ. One row per file: ``n_fields``,
     ``header_ok`` and ``first_mismatch`` (1-based; one past the expected
     width when only the count differs; NULL when the header is right)."""
-    names, want = F.col("names"), F.array(*[F.lit(n.lower()) for n in expected])
+    names, want = F.split(F.lower("header"), ",", -1), F.array(*[F.lit(n.lower()) for n in expected])
     shared = F.least(F.size(names), F.lit(len(expected)))
     first = F.array_min(F.filter(F.sequence(F.lit(1), shared), lambda i: F.element_at(names, i) != F.element_at(want, i)))
     ok = names == want
-    return header_names(lines)[0].select(
+    return header_lines(lines).select(
         "file_name",
         F.size(names).alias("n_fields"),
         ok.alias("header_ok"),
@@ -194,12 +196,18 @@ def empty_partition(spark: SparkSession, root: str, batch_date: _dt.date) -> Non
 
 def read_landing(spark: SparkSession, root: str, columns: list[str] = schemas.EXPORT_COLUMNS) -> DataFrame:
     """Read a partitioned CSV landing folder with every export column as
-    text; ``Processing_Date`` comes from the sub-folder names."""
+    text; ``Processing_Date`` comes from the sub-folder names. A folder that nothing
+    was landed in yet has no rows."""
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in columns]
         + [T.StructField(schemas.BATCH_DATE, T.DateType())]
     )
-    return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(root)
+    try:
+        return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(root)
+    except AnalysisException as exc:
+        if is_missing_path_error(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def partition_scan(spark: SparkSession, root: str, batch_date: _dt.date, schema: T.StructType) -> DataFrame:

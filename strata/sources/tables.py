@@ -34,15 +34,19 @@ def table_scan(spark: SparkSession, path_or_name: str, schema: T.StructType | No
 
 def read_or_create(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Open the table at ``path``; when nothing exists there yet, an empty
-    table with ``schema``. Any other read failure (unreadable files, a
-    schema that does not fit) propagates."""
+    table with ``schema``. Any other failure propagates: unreadable files, and a
+    ``ValueError`` for a table that lacks a column or has it with another type."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        stored = spark.read.parquet(path)
     except AnalysisException as exc:
         if is_missing_path_error(exc):
             return spark.createDataFrame([], schema)
         raise
-    return df
+    types = {f.name: f.dataType.simpleString() for f in stored.schema.fields}
+    wrong = [f.name for f in schema.fields if types.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"the table at {path} has no column {wrong[0]} of type {schema[wrong[0]].dataType.simpleString()}")
+    return stored.select(*schema.fieldNames())
 
 
 def create_if_absent(spark: SparkSession, path: str, schema: T.StructType) -> None:

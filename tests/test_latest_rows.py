@@ -48,10 +48,10 @@ def test_many_days_at_once_equal_daily_merges(spark, tmp_path, seed):
     daily = stages.Layout(out_root=str(tmp_path / "daily"), **paths)
     for day in DAYS:
         given = stages.batch_slice(feed, day)
-        counts = latest_rows.load_batch(daily, "bronze", given, day, ["landed_at"]).counts
+        counts = stages.load_batch(daily, "bronze", given, day, ["landed_at"]).counts
         assert counts["set_aside"] == given.count() - one_per_key(given, schemas.ENROLMENT_KEY, ["landed_at"]).count()
-        latest_rows.load_batch(daily, "silver", cleaning.clean_rows(stages.batch_slice(daily.read(spark, "bronze"), day)), day)
-        latest_rows.load_batch(daily, "fact", stages.batch_slice(daily.read(spark, "silver"), day).select(*schemas.FACT_COLUMNS), day)
+        stages.load_batch(daily, "silver", cleaning.clean_rows(stages.batch_slice(daily.read(spark, "bronze"), day)), day)
+        stages.load_batch(daily, "fact", stages.batch_slice(daily.read(spark, "silver"), day).select(*schemas.FACT_COLUMNS), day)
 
     paused = stages.Layout(out_root=str(tmp_path / "paused"), **paths)
     assert latest_rows.resume(spark, feed, paused, stop_after=1) == DAYS[:1]
@@ -69,7 +69,7 @@ def test_conflict_leaves_the_whole_star_as_it_was(spark, tmp_path):
     twice = load.read(spark, "silver").limit(1).withColumns({"Student_ID": F.lit(fact["Student_ID"]), "Course_ID": F.lit(fact["Course_ID"]), "Processing_Date": F.lit(DAYS[0])})
     twice.union(twice).write.parquet(str(tmp_path / "twice"))
     load.silver = str(tmp_path / "twice")
-    assert not stages.silver_to_gold(spark, load, DAYS[0]).ok
+    assert not stages.silver_to_gold(spark, load, DAYS[0], strict=True).ok
     assert [load.fact, load.dim_student, load.dim_course] == [paths["fact"], paths["dim_student"], paths["dim_course"]]
 
 

@@ -103,7 +103,7 @@ def test_conflicting_day_stops_the_run(spark, tmp_path):
         "file_name string, line_no int, line string",
     )
     before = layout.bronze
-    results = stages.daily_run(spark, extra, layout, DAYS[1])
+    results = stages.daily_run(spark, extra, layout, DAYS[1], strict=True)
     assert results[-1].stage == "bronze" and not results[-1].ok
     assert layout.bronze == before
 
