@@ -89,19 +89,25 @@ def _differs(field: T.StructField) -> Column:
     return F.when(other, F.lit(field.name))
 
 
+def silver_states(silver: DataFrame, feed: DataFrame, landed: str = "landed_at") -> DataFrame:
+    """Every row that an enrolment has in silver over time: as it is at the start (``step`` NULL), then after each day that changes it.
+
+    Of a day's valid rows of a key the last landed counts, then the greatest; of several starting rows the latest."""
+    changes = latest_per_key(cleaning.clean_rows(feed, dedupe=False, carry=(landed,)), [*KEY, DAY], [landed]).drop(landed)
+    start = latest_per_key(silver.select(*schemas.SILVER_COLUMNS), KEY).withColumn("step", F.lit(None).cast("date"))
+    return start.unionByName(changes.withColumn("step", F.col(DAY)))
+
+
 def changed_values(silver: DataFrame, feed: DataFrame, landed: str = "landed_at") -> DataFrame:
     """Every value that a feed day changes in silver, as (``Processing_Date``, key, ``column_name``).
 
     Days apply in ascending order; a key that is new to silver changes nothing."""
     values = [c for c in schemas.SILVER_COLUMNS if c not in KEY]
-    changes = latest_per_key(cleaning.clean_rows(feed, dedupe=False, carry=(landed,)), [*KEY, DAY], [landed]).drop(landed)
-    start = latest_per_key(silver.select(*schemas.SILVER_COLUMNS), KEY).withColumn("step", F.lit(None).cast("date"))
-    states = start.unionByName(changes.withColumn("step", F.col(DAY)))
     # At most one row per key and day; the starting row comes first.
     by_day = Window.partitionBy(*KEY).orderBy(F.col("step").asc_nulls_first())
     compared = [_differs(f) for f in schemas.SILVER_SCHEMA.fields if f.name in values and f.name != DAY]
     return (
-        states.withColumn("before", F.lag(F.struct(*values)).over(by_day))
+        silver_states(silver, feed, landed).withColumn("before", F.lag(F.struct(*values)).over(by_day))
         .where("step is not null and before is not null")
         .select(DAY, *KEY, F.explode(F.array_compact(F.array(*compared))).alias("column_name"))
     )

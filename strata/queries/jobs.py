@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.operators.star import Selections
 from strata.plans import dashboard, latest_rows, stages
-from strata.queries.common import FEED, LINES, SILVER, layout, sample_selection, star, table
+from strata.queries.common import FEED, LINES, SILVER, layout, star, table
 from strata.queries.ingest import _latest_file_date
-from strata.queries.report import SAVED_DRILL
 from strata.sources import csv_files
 
 
@@ -79,7 +79,7 @@ def rerun_landed_day(spark: SparkSession, root: str, batch_date: _dt.date | None
     return csv_files.read_landing(spark, load.landing).where(F.col(schemas.BATCH_DATE) == F.lit(day))
 
 
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """All eight report visuals under the sample selection and the saved
-    drill node, as one long table (visual, member, measure, value)."""
-    return dashboard.refresh(star(spark, root), sample_selection(), SAVED_DRILL)
+def dashboard_refresh(spark: SparkSession, root: str, selection: Selections = Selections()) -> DataFrame:
+    """All eight report visuals under a viewer's slicer and drill selections (default: none),
+    as one long table (visual, member, measure, value)."""
+    return dashboard.refresh(star(spark, root), selection)

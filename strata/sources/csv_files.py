@@ -87,6 +87,21 @@ def csv_scan_typed_lines(lines: DataFrame, schema: T.StructType = schemas.EXPORT
     return rows.select("file_name", F.col("line_no").cast("int").alias("line_no"), *typed)
 
 
+def unreadable_cells(lines: DataFrame, schema: T.StructType = schemas.EXPORT_SCHEMA) -> DataFrame:
+    """Every non-empty cell that the typed read by position loses: numbers that don't fit their column's type, and
+    cells beyond the last column. One row per cell: ``file_name``, ``line_no``, ``position`` (from 1), ``column_name`` and
+    the ``cell`` without its quotes."""
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    rows = data_lines(lines).select("file_name", F.col("line_no").cast("int").alias("line_no"), F.posexplode(F.regexp_extract_all("line", F.lit(f"({quoted}|[^,]*+)(?:,|$)"), F.lit(1))).alias("at", "raw"))
+    text = F.when(F.col("raw").rlike(f"^{quoted}$"), F.replace(F.expr("substring(raw, 2, length(raw) - 2)"), F.lit('""'), F.lit('"'))).otherwise(F.col("raw"))
+    names, types = F.array(*[F.lit(f.name) for f in schema.fields]), [f.dataType for f in schema.fields]
+    of_type = lambda kind: F.col("at").isin([i for i, t in enumerate(types) if isinstance(t, kind)])
+    misfit = lambda kind: of_type(kind) & type_text(F.col("cell"), kind()).isNull()
+    lost = (F.col("at") >= len(types)) | misfit(T.IntegerType) | misfit(T.DoubleType)
+    return rows.withColumn("cell", text).where((F.col("cell") != "") & lost).select(
+        "file_name", "line_no", (F.col("at") + 1).alias("position"), F.get(names, F.col("at")).alias("column_name"), "cell")
+
+
 def header_names(lines: DataFrame) -> tuple[DataFrame, int]:
     """Each file's header as an array ``names`` of lower-case column names, without
     their CSV quotes, and the width of the widest header."""

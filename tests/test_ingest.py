@@ -1,9 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.plans import stages
+from strata.queries import ingest
 from strata.queries.ingest import create_gold_tables
 from strata.sources import csv_files
 
@@ -157,3 +159,42 @@ def test_missing_gold_table_is_created_empty(spark, sf_small, tmp_path):
     spark.read.parquet(f"{sf_small}/dim_course.parquet").write.parquet(f"{tmp_path}/dim_course.parquet")
     got = {r["table_name"]: r["row_count"] for r in create_gold_tables(spark, str(tmp_path)).collect()}
     assert got["dim_course"] > 0 and got["dim_student"] == got["fact_student_performance"] == 0
+
+
+def _folder(tmp_path, **tables):
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_day_without_data_rows_lands_nothing(spark, tmp_path):
+    lines = _lines(spark, {"enrolments_2024-09-17.csv": [HEADER]})
+    assert ingest.raw_to_landing(spark, _folder(tmp_path, file_lines=lines)).count() == 0
+
+
+def test_landed_texts_keep_their_line_breaks(spark, tmp_path):
+    names = ["one\ntwo", 'a "b", c', " x ", None]
+    feed = spark.createDataFrame([(n, dt.date(2024, 9, 17)) for n in names], "Name string, Processing_Date date")
+    feed = feed.select(*[F.col(c) if c == "Name" else F.lit("1").alias(c) for c in schemas.EXPORT_COLUMNS], "Processing_Date")
+    got = ingest.csv_partitioned_append(spark, _folder(tmp_path, enrolment_rows=feed))
+    assert sorted(str(r.Name) for r in got.collect()) == sorted(map(str, names))
+
+
+def test_other_tables_are_not_opened_as_bronze(spark, tmp_path):
+    folder = _folder(tmp_path, bronze_enrolments=spark.createDataFrame([("S1", 1)], "Student_ID string, Age long"))
+    with pytest.raises(ValueError, match="no column"):
+        ingest.read_or_create_bronze(spark, folder)
+
+
+@pytest.mark.parametrize("text", ["", "2025-W01-1", "20250101", "2025-02-30", "9999-99-99"])
+def test_texts_that_are_no_iso_dates_fail(spark, sf_small, text):
+    with pytest.raises(ValueError):
+        ingest.coerce_batch_date_loads(spark, sf_small, text)
+    with pytest.raises(ValueError):
+        ingest.stamp_batch_date(spark, sf_small, text)
+
+
+def test_quoted_header_names_differ(spark):
+    quoted = HEADER.replace("Student_ID", '"Student_ID"', 1)
+    row = csv_files.header_check(_lines(spark, {"f.csv": [quoted]})).first()
+    assert (row["n_fields"], row["header_ok"], row["first_mismatch"]) == (34, False, 1)

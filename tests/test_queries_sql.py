@@ -87,7 +87,7 @@ PAIRS = {
     "upsert_silver": (qm.upsert_silver, qm.NEW_SILVER_FROM_FEED_SQL),
     "bronze_to_silver": (qm.bronze_to_silver, qm.NEW_SILVER_FROM_BRONZE_SQL),
     "upsert_fact": (qm.upsert_fact, qm.LATEST_FACT_SQL),
-    "silver_to_gold": (qm.silver_to_gold, qm.NEW_FACT_SQL),
+    "silver_to_gold": (qm.silver_to_gold, qm.LATEST_FACT_SQL),
     "upsert_dim_student": (qm.upsert_dim_student, qm.NEW_DIM_STUDENT_SQL),
     "upsert_dim_course": (qm.upsert_dim_course, qm.NEW_DIM_COURSE_SQL),
     "latest_valid_enrolment": (qm.latest_valid_enrolment, qm.LATEST_VALID_ROWS_SQL),
