@@ -1,11 +1,17 @@
-"""Connected components of a large graph, with Spark joins only."""
+"""Connected components of a large graph, with Spark shuffles and small forests inside tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, functions as F
 
 from strata.session import scratch_path
 
+_LINKS = "a long, b long"
+
 
 def _saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back, which ends its lineage."""
@@ -14,39 +20,52 @@ def _saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    # Stored, as a join can split the rows of a hub over tasks only if no aggregation shares its stage.
-    least = _saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least-neighbours")
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node that reaches a smaller one over the links, and the smallest node that it reaches."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    label, (a, b) = np.arange(len(nodes)), np.split(places, 2)
+    while True:
+        a, b = label[a], label[b]
+        apart = a != b
+        if not apart.any():
+            break
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label != label[label]).any():
+            label = label[label]
+    below = label != np.arange(len(nodes))
+    return nodes[below], nodes[label[below]]
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.union(least.select("a", F.col("m").alias("b")))
+def _forests(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a task as a forest, which has at most one row per node of the task."""
+    a = b = np.empty(0, np.int64)
+    for part in parts:
+        a, b = forest(*(np.concatenate([old, new.to_numpy()]) for old, new in zip((a, b), part.columns)))
+    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of ``links`` (first two columns, integers) with the smallest node they reach.
 
     Returns ``node``, ``component`` for every node that has a link to another
-    node; links of a node to itself and links with NULL are ignored. Large and
-    small stars alternate until nothing changes, so a hub with a third of all
-    links is reduced by partial aggregation and its join can be split.
+    node; links of a node to itself and links with NULL are ignored.
+
+    Tasks reduce their links to forests, so that even a node with a third of all links has one row per task before
+    anything is shuffled. Each round then points every node past its parent, and
+    brings all parents of a node together. It ends when nothing moves.
     """
-    a, b = links.columns[:2]
-    edges = _saved(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b")
-                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    a, b = (F.col(name).cast("long") for name in links.columns[:2])
+    trees = links.select(a.alias("a"), b.alias("b")).where("a <> b").mapInArrow(_forests, _LINKS)
     before = None
     while True:
-        # Each round ends in a star per component once its edges stay the same.
-        after = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = Observation()
+        joined = trees.repartition("a").mapInArrow(_forests, _LINKS)
+        # Each component is a star around its smallest node once its links stay the same.
+        trees = _saved(joined.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "trees")
+        after = tuple(seen.get.values())
         if after == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", F.col("b").alias("component")).distinct())
+            return trees.select(F.col("a").alias("node"), F.col("b").alias("component")).union(trees.select("b", F.col("b").alias("component")).distinct())
         before = after
-        edges = _saved(_small_star(_large_star(edges).distinct()).where("a <> b").distinct(), "edges")
+        # Read from storage on both sides, so that the join can split the rows that point to one node.
+        trees = trees.alias("t").join(trees.alias("p"), F.col("t.b") == F.col("p.a"), "left").select("t.a", F.coalesce("p.b", "t.b").alias("b"))

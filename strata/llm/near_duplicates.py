@@ -22,10 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
 from strata.llm import textmath
-from strata.llm.components import _saved, connected_components
+from strata.llm.components import _saved, connected_components, forest
 
 BANDS, ROWS = 40, 6
 PIVOTS = 8
@@ -91,6 +92,42 @@ def _sketches(shingle: int):
     return run
 
 
+_BAND_ROWS = "band long, a long, b long"
+
+
+def _least_of_each(band: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows ordered by band, the first place of each band, and for every row the least doc_id of its band."""
+    order = np.lexsort((doc, band))
+    starts = np.flatnonzero(np.diff(band[order], prepend=band[order[:1]] - 1))
+    return order, starts, np.repeat(doc[order[starts]], np.diff(starts, append=len(order)))
+
+
+def _band_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per band value of a batch, with its least doc_id, and links of the others to that one (with ``b``).
+
+    So a value that very many texts share is dealt out once per batch and not once per text."""
+    for part in parts:
+        band = part.column("bands").flatten().to_numpy()
+        doc = np.repeat(part.column("doc_id").to_numpy(), part.column("bands").value_lengths().to_numpy())
+        order, starts, least = _least_of_each(band, doc)
+        a, b = forest(doc[order], least)
+        bands = np.concatenate([band[order[starts]], a])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(bands), pa.array(np.concatenate([least[starts], a])), pa.array(np.concatenate([np.full(len(starts), -1), b]), mask=np.arange(len(bands)) < len(starts))],
+            names=["band", "a", "b"])
+
+
+def _band_links(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the texts of all batches that share a band value; a task has all rows of its values."""
+    rows = pa.Table.from_batches(parts, schema=pa.schema([(name, pa.int64()) for name in ("band", "a", "b")]))
+    linked = rows["b"].is_valid()
+    known, rows = rows.filter(linked), rows.filter(pa.compute.invert(linked))
+    doc = rows["a"].to_numpy()
+    order, _, least = _least_of_each(rows["band"].to_numpy(), doc)
+    a, b = forest(np.concatenate([doc[order], known["a"].to_numpy()]), np.concatenate([least, known["b"].to_numpy()]))
+    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
 def _links(shingle: int, percent: int, miss: float, batch: int = 24):
     needed = least_matches(percent / 100, miss, batch, BANDS * ROWS)
 
@@ -169,13 +206,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     known = sketches.where("doc_id is not null and digest is not null")
     # Stored, so that the join can split a text that a third of all documents equal.
     first = _saved(known.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first-copies")
-    same = known.select("doc_id", "digest").join(first, "digest").where("doc_id <> first_id").select("doc_id", "first_id")
+    copies = _saved(known.select("doc_id", "digest", "bands").join(first, "digest").select("doc_id", "first_id", F.when(F.col("doc_id") == F.col("first_id"), F.col("bands")).alias("bands")), "copies")
 
-    # One text stands for all that equal it. Its id may carry another text too, so the digest stays in the key.
-    leaders = known.join(first, "digest").where("doc_id = first_id").select("doc_id", F.explode("bands").alias("band"))
-    shared = leaders.groupBy("band").agg(F.min("doc_id").alias("least_id"), F.max("doc_id").alias("most_id")).where("least_id <> most_id")
-    near = leaders.join(shared, "band").select("doc_id", "least_id").distinct()
-    clusters = connected_components(near)
+    # One text stands for all that equal it, and the others take its component. Only ids with several texts link those.
+    several = copies.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a <> b").select("doc_id")
+    same = copies.join(several, "doc_id", "left_semi").where("doc_id <> first_id").select("doc_id", "first_id")
+    leaders = copies.where("bands is not null").select("doc_id", "bands")
+    clusters = connected_components(leaders.mapInArrow(_band_rows, _BAND_ROWS).repartition("band").mapInArrow(_band_links, "a long, b long"))
     pivots = F.array(*[F.min_by("node", F.xxhash64(F.lit(i), "node")) for i in range(PIVOTS)])
     sizes = _saved(clusters.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"), pivots.alias("pivots"))
                    .select("component", "blocks", F.when(F.col("blocks") > 1, F.col("pivots")).alias("pivots")), "cluster-sizes")
@@ -189,8 +226,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
         apart = _saved(_still_apart(large, groups, block), "still-apart")
         if not apart.isEmpty():
             groups = connected_components(groups.union(_compared(docs, apart, compare)))
+    groups = first.join(groups, F.col("first_id") == F.col("node"), "left").select("digest", F.coalesce("component", "first_id").alias("component"))
     return (
-        sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
+        sketches.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
+        .join(_saved(groups, "groups-of-texts"), "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
