@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from strata.llm import near_duplicates, phrase_index, source_mixture, token_frames, word_languages
+from strata.llm.columns import held_back
 from strata.llm.queries import tokenizer_file
 from strata.session import scratch_path, stored
 
+#: Words that a benchmark item needs to tell a leaked passage from common speech.
+LEAST_WORDS = 8
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are mostly in one of the languages of the labelled documents."""
-    judged = word_languages.predict(docs, word_languages.train(docs))
-    return judged.where((F.col("lang_pred") != word_languages.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    """Keep documents that are mostly in one of the languages of the labelled documents. NULL and wordless texts go."""
+    held, own = held_back(docs, ["text"])
+    judged = word_languages.predict(held, word_languages.train(docs))
+    return judged.where((F.col("lang_pred") != word_languages.UNKNOWN) & (F.col("score") >= 0.5)).select(*own.values())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,14 +39,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark, also if a few of its words were replaced or moved."""
-    found = phrase_index.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drop documents that hold a passage of the benchmark, also if a few of its words were replaced or moved.
+
+    Items of fewer than ``LEAST_WORDS`` words are left out, as ordinary texts say the same by chance."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(phrase_index.terms_of(F.col("text"))) >= LEAST_WORDS)
+    found = phrase_index.contamination(docs, benchmark)
     return docs.join(found.where("near").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take from each source what its weight asks for; some documents come twice."""
-    return source_mixture.mixed_documents(source_mixture.plan_mixture(docs), docs.columns).select(*docs.columns)
+    held, own = held_back(docs, ["doc_id", "source", "text"])
+    return source_mixture.mixed_documents(source_mixture.plan_mixture(held), held.columns).select(*own.values())
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

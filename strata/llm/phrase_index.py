@@ -71,12 +71,14 @@ def build_index(docs: DataFrame, windows: DataFrame, size: int = 10, min_terms:
 
 
 def _near(postings: DataFrame, anchored: DataFrame, size: int, min_terms: int) -> DataFrame:
-    """Proximity matches, with the ``start`` and ``n_terms`` of those that are exact occurrences too."""
+    """Proximity matches, with the ``start`` and ``n_terms`` of those that are exact occurrences too.
+
+    Windows with fewer different terms match as they stand only: a few common words stand near each other in any text."""
     first = F.expr(f"least(position, {size - 1}) - offset + 1")  # where the window would start in ``around``
     exact = F.expr("leads and first > 0 and slice(around, greatest(first, 1), size(terms)) = terms")
     return (
         postings.join(anchored, "term").withColumn("n_shared", F.size(F.array_intersect("terms", "around")))
-        .where(F.col("n_shared") >= F.least(F.lit(min_terms), F.size(F.array_distinct("terms")))).withColumn("first", first)
+        .withColumn("first", first).where((F.col("n_shared") >= min_terms) | exact)
         .select("doc_id", "item_id", "position", "n_shared", F.when(exact, F.col("position") - F.col("offset")).alias("start"), F.size("terms").alias("n_terms"))
     )
 
@@ -87,7 +89,7 @@ def phrase_matches(postings: DataFrame, anchored: DataFrame, size: int = 10) ->
 
 
 def proximity_matches(postings: DataFrame, anchored: DataFrame, min_terms: int = 8) -> DataFrame:
-    """Places where ``min_terms`` different terms of a window (or all it has, if fewer) stand near one of its rarest, in any order.
+    """Places where ``min_terms`` different terms of a window stand near one of its rarest, in any order.
 
     ``min_terms`` is at least that of the index. Returns ``doc_id``, ``item_id``, ``position`` of the rare term
     and ``n_shared``; a place can come once for each rare term.

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from strata.llm.columns import held_back
 from strata.llm.components import _saved
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -65,13 +66,15 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
                  block_words: int = 100_000, shard_words: int = 5_000_000, seed: int = 0) -> DataFrame:
     """Decide for every document what the mix takes of it.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; all its columns stay. Sources are ordered by code
+    ``docs`` has ``doc_id``, ``source`` and ``text``; its other columns stay, but for those named as an added one. Sources are ordered by code
     point, NULL last, and their number is assumed to fit the driver. Adds ``size`` (words), ``source_size``,
     ``target`` (of its source), ``taken`` (words, repeats counted) and ``draws``, an array of ``shard`` and
     ``words`` with an entry per time the document is taken. Empty texts have size 0. Rows that are equal in
     doc_id and text are treated alike, so a cut may fall in each of them. Reruns give equal results.
     """
     spark = docs.sparkSession
+    added = ["size", "source_size", "target", "taken", "draws"]
+    docs, own = held_back(docs, ["doc_id", "source", "text"])
     sized = docs.withColumn("size", word_count(F.col("text"))).withColumn("_pick", F.xxhash64(F.lit(seed), "doc_id", "text"))
     totals = sorted(((s, n) for s, n in sized.groupBy("source").agg(F.sum("size")).collect()), key=lambda r: (r[0] is None, r[0] or ""))
     targets = source_targets([n for _, n in totals], weights, share, most)
@@ -127,7 +130,7 @@ def plan_mixture(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
     return (
         placed.join(taken_from, ["source_no", "block"], "left").withColumn("draws", words)
         .withColumn("taken", F.expr("aggregate(draws, 0L, (n, d) -> n + d.words)"))
-        .select(*docs.columns, "size", "source_size", "target", "taken", "draws")
+        .select(*[column for name, column in own.items() if name not in added], *added)
     )
 
 
@@ -139,4 +142,4 @@ def mixed_documents(planned: DataFrame, columns: Sequence[str], seed: int = 0) -
     pieces = F.expr(r"array_join(slice(regexp_extract_all(text, '[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0), 1, cast(_draw.words as int)), '')")
     taken = planned.withColumn("_draw", F.explode("draws")).withColumn("text", F.when(F.expr("_draw.words < size"), pieces).otherwise(F.col("text")))
     order = F.xxhash64(F.lit(seed), "_draw", "doc_id")
-    return taken.select(*columns, F.col("_draw.shard").alias("shard"), order.alias("_order")).repartition("shard").sortWithinPartitions("shard", "_order").drop("_order")
+    return taken.select(*[name for name in columns if name != "shard"], F.col("_draw.shard").alias("shard"), order.alias("_order")).repartition("shard").sortWithinPartitions("shard", "_order").drop("_order")

@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from strata.llm.components import connected_components
 from strata.llm import near_duplicates, phrase_index, quality_rules, queries, repeated_passages, reply_trees, secret_owners, source_mixture, token_frames, warc_zstd, word_languages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -349,3 +350,41 @@ def test_empty_tables(spark, sf_small, tmp_path):
     assert [job(spark, str(tmp_path)).count() for job in jobs] == [0] * len(jobs)
     turns = spark.read.parquet(f"{sf_small}/conversations.parquet").limit(0)
     assert queries.formatted_conversations(turns).count() == 0
+
+
+def test_stages_keep_the_values_of_own_columns(spark, tmp_path):
+    """Columns that are called like ones the stages add come through unchanged."""
+    own = ["score", "lang_pred", "size", "target", "shard", "block", "draws", "rest", "passes", "source_no", "taken", "near", "component_id"]
+    texts = [prose(500 + i, 60) for i in range(6)]
+    docs = spark.createDataFrame([(i, text, "en", "s", 0) for i, text in enumerate(texts)], DOCS).select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in own])
+    spark.createDataFrame([("b", prose(900, 20))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(row[c] == f"{c}{row.doc_id}" for row in rows for c in own), name
+
+
+def test_short_benchmark_items_leave_ordinary_documents_alone(spark, tmp_path):
+    # made-up texts; the first says the item's words in another order, the second word for word
+    docs = spark.createDataFrame([(1, "well it depends on what the weather is today"), (2, "tell me what is it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([("b", "what is it")], "item_id string, text string")
+    found = {r.doc_id: (r.n_hit, r.near) for r in phrase_index.contamination(docs, benchmark).collect()}
+    assert found == {1: (0, False), 2: (3, True)}
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).count() == 2
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_components_equal_a_plain_search(spark, seed):
+    """Random links, a long chain, a node that a third of all links hold, repeats, loops and NULLs."""
+    rng = np.random.default_rng(seed)
+    links = [tuple(map(int, pair)) for pair in rng.integers(0, 400, (250, 2))] + [(i, i + 1) for i in range(1000, 1100)] + [(5000 + i, 5000) for i in range(1, 200)]
+    frame = spark.createDataFrame(links + [(7, 7), (None, 3), (3, None)] + links[:50], "x long, y long").repartition(7)
+    group = {node: node for link in links for node in link}
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {node: low if g == high else g for node, g in group.items()}
+    linked = {node for a, b in links if a != b for node in (a, b)}
+    assert {r.node: r.component for r in connected_components(frame).collect()} == {node: group[node] for node in linked}
+    assert connected_components(frame.limit(0)).collect() == []
