@@ -59,13 +59,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     trees = links.select(a.alias("a"), b.alias("b")).where("a <> b").mapInArrow(_forests, _LINKS)
     before = None
     while True:
+        # A node has as many parents as tasks at most. The others are linked to the least one, which may give them a second row.
+        parents = trees.groupBy("a").agg(F.array_sort(F.collect_set("b")).alias("parents"))
+        merged = parents.select(F.posexplode("parents").alias("i", "b"), "a", F.col("parents")[0].alias("least"))
+        first = F.col("i") == 0
+        merged = merged.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"), first.alias("own"))
         seen = Observation()
-        joined = trees.repartition("a").mapInArrow(_forests, _LINKS)
-        # Each component is a star around its smallest node once its links stay the same.
-        trees = _saved(joined.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "trees")
+        trees = _saved(merged.observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")), "trees")
         after = tuple(seen.get.values())
-        if after == before:
+        if after == before:  # nothing moved: every component is a star around its smallest node
             return trees.select(F.col("a").alias("node"), F.col("b").alias("component")).union(trees.select("b", F.col("b").alias("component")).distinct())
         before = after
-        # Read from storage on both sides, so that the join can split the rows that point to one node.
-        trees = trees.alias("t").join(trees.alias("p"), F.col("t.b") == F.col("p.a"), "left").select("t.a", F.coalesce("p.b", "t.b").alias("b"))
+        # Read from storage on both sides, so that the join can split the rows that point to one node. Each node has one row of its own.
+        trees = trees.alias("t").join(trees.where("own").alias("p"), F.col("t.b") == F.col("p.a"), "left").select("t.a", F.coalesce("p.b", "t.b").alias("b"))

@@ -171,16 +171,16 @@ def _compared(docs: DataFrame, dealt: DataFrame, links) -> DataFrame:
     )
 
 
-def _still_apart(members: DataFrame, groups: DataFrame, block: int) -> DataFrame:
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Deal the texts of large clusters again, by the ``groups`` found so far.
 
     A connected group of more than half a block gets places of its own, which never meet each other; the
     smaller groups of a cluster share places, which meet all. Clusters that are one group are left out.
     """
-    labelled = _saved(members.join(groups.select("node", F.col("component").alias("known")), "node", "left").select("component", "node", F.coalesce("known", "node").alias("known")), "labelled")
-    sizes = labelled.groupBy("component", "known").agg(F.count("*").alias("n")).withColumn("part", F.expr(f"if(2 * n > {block}, known, null)"))
+    labelled = _saved(members.join(groups.select("node", F.col("component").alias("known")), "node", "left").select("component", "node", "load", F.coalesce("known", "node").alias("known")), "labelled")
+    sizes = labelled.groupBy("component", "known").agg(F.sum("load").alias("n")).withColumn("part", F.expr("if(2 * n > 1, known, null)"))
     sizes = _saved(sizes, "group-sizes")
-    parts = sizes.groupBy("component", "part").agg(F.ceil(F.sum("n") / block).alias("blocks"))
+    parts = sizes.groupBy("component", "part").agg(F.ceil(F.sum("n")).alias("blocks"))
     places = parts.select("component", "part", F.explode(F.expr("sequence(1L, blocks)")).alias("i"))
     places = places.groupBy("component").agg(
         F.collect_list(F.struct("part", F.xxhash64("part", "i").alias("place"))).alias("places"),
@@ -191,7 +191,7 @@ def _still_apart(members: DataFrame, groups: DataFrame, block: int) -> DataFrame
         F.expr("transform(filter(places, p -> part is null or p.part is null or p.part <> part), p -> p.place)").alias("others"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = 1e-6, block: int = 1000) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss: float = 1e-6, block: int = 10_000, block_shingles: int = 4_000_000) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     ``docs`` has integer ``doc_id`` and ``text``; other columns are ignored.
@@ -199,14 +199,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     reachable over links) and ``kept`` (whether it is that document), one row per
     input row. NULL and wordless texts have no shingles and link with nothing. Rows
     with a NULL doc_id come back unlinked, with a NULL component, and are kept.
-    Rows that share a doc_id share its component.
+    Rows that share a doc_id share its component. Texts are compared in blocks of about ``block`` texts
+    and ``block_shingles`` shingles at most, which bounds a task's time and memory; the result doesn't depend on them.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = _saved(docs.mapInArrow(_sketches(shingle), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     known = sketches.where("doc_id is not null and digest is not null")
     # Stored, so that the join can split a text that a third of all documents equal.
     first = _saved(known.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first-copies")
-    copies = _saved(known.select("doc_id", "digest", "bands").join(first, "digest").select("doc_id", "first_id", F.when(F.col("doc_id") == F.col("first_id"), F.col("bands")).alias("bands")), "copies")
+    copies = _saved(known.select("doc_id", "digest", "bands", "n_shingles").join(first, "digest").select("doc_id", "first_id", "n_shingles", F.when(F.col("doc_id") == F.col("first_id"), F.col("bands")).alias("bands")), "copies")
 
     # One text stands for all that equal it, and the others take its component. Only ids with several texts link those.
     several = copies.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.max("first_id").alias("b")).where("a <> b").select("doc_id")
@@ -214,16 +215,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, miss:
     leaders = copies.where("bands is not null").select("doc_id", "bands")
     clusters = connected_components(leaders.mapInArrow(_band_rows, _BAND_ROWS).repartition("band").mapInArrow(_band_links, "a long, b long"))
     pivots = F.array(*[F.min_by("node", F.xxhash64(F.lit(i), "node")) for i in range(PIVOTS)])
-    sizes = _saved(clusters.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"), pivots.alias("pivots"))
+    # The share of a block that a text fills, by number or by length.
+    loads = copies.where("bands is not null").groupBy("doc_id").agg(F.sum(F.greatest(F.lit(1 / block), F.col("n_shingles") / block_shingles)).alias("load"))
+    clusters = _saved(clusters.join(loads, F.col("node") == F.col("doc_id")).drop("doc_id"), "clusters")
+    sizes = _saved(clusters.groupBy("component").agg(F.ceil(F.sum("load") - 1e-9).alias("blocks"), pivots.alias("pivots"))
                    .select("component", "blocks", F.when(F.col("blocks") > 1, F.col("pivots")).alias("pivots")), "cluster-sizes")
     members = clusters.join(sizes, "component")
     visited = F.expr("if(array_contains(pivots, node), sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))")
     dealt = members.select("node", "component", F.col("node").alias("known"), F.explode(visited).alias("place")).withColumn("others", F.array("place"))
     compare = _links(shingle, percent, miss)
     groups = connected_components(_compared(docs, dealt, compare).union(same))
-    large = members.where("blocks > 1").select("node", "component")
+    large = members.where("blocks > 1").select("node", "component", "load")
     if not large.isEmpty():
-        apart = _saved(_still_apart(large, groups, block), "still-apart")
+        apart = _saved(_still_apart(large, groups), "still-apart")
         if not apart.isEmpty():
             groups = connected_components(groups.union(_compared(docs, apart, compare)))
     groups = first.join(groups, F.col("first_id") == F.col("node"), "left").select("digest", F.coalesce("component", "first_id").alias("component"))
