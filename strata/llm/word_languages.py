@@ -24,8 +24,8 @@ from strata.llm import textmath
 CHAIN = 64
 _SLOTS = 1 << 17
 _ORDERS = (2, 3, 4)
-_BATCH_TEXTS = 200
-_CACHED_WORDS = 250_000
+_BATCH_TEXTS = 50
+_CACHED_WORDS = 150_000
 UNKNOWN = "und"
 #: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
 _UNSPACED = re.compile("([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
