@@ -13,9 +13,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from strata.plans import stages
-from strata.queries import cleaning, ingest, jobs, merges, monitoring, report
+from strata.queries import analysis, cleaning, enrolments, ingest, jobs, merges, monitoring, report
 
-JOB_MODULES = (ingest, cleaning, merges, report, jobs, monitoring)
+JOB_MODULES = (ingest, cleaning, merges, report, jobs, monitoring, enrolments, analysis)
 
 
 def find_job(name: str):
