@@ -4,13 +4,14 @@ Only the suffixes that start at minimisers are retained: of each run of
 ``WINDOW`` consecutive 8-word sequences, the one with the least hash. Equal
 passages select equal positions, so every shared passage of ``min_words`` holds a
 suffix whose first words (``min_words`` - ``WINDOW`` + 1 of them) are shared too.
-Suffixes are ordered by those words. Neighbours that agree are then extended to
-the left and right, one word at a time, as windows of ``min_words``; what equals a
-window of another document is a match, and adjoining matches form a passage.
-
-Order and extension compare 64-bit word-sequence hashes and aggregate before the
-shuffle, so a passage that a third of all documents share costs one row per task
-and document, and no pairs are formed.
+The suffixes are sorted by those words and each is compared with its neighbours.
+Those that agree with another document's are extended to the left and right, one word
+at a time, as windows of ``min_words``; what equals a window of another document is a
+match, and adjoining matches form a passage.
+
+Sorting and extension compare 64-bit word-sequence hashes. The sorted suffixes are cut
+into ranges by words and document, so a passage that a third of all documents share
+spreads over many tasks, and no pairs are formed.
 """
 
 from __future__ import annotations
@@ -37,15 +38,24 @@ def suffix_starts(words: np.ndarray) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-_ROWS = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "at": pa.int32()})
+_ROWS = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "at": pa.int32(), "first": pa.bool_()})
+_SCHEMA = "key long, doc_id long, at int, first boolean"
+
+
+def _first_seen(keys: np.ndarray) -> np.ndarray:
+    """Marks the first place of each value."""
+    first = np.zeros(len(keys), bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    return first
 
 
 def _batches(found: Iterable[tuple[int, np.ndarray, np.ndarray]], size: int = 200_000) -> Iterator[pa.RecordBatch]:
-    """Rows (key, doc_id, at) of several texts at a time."""
+    """Rows (key, doc_id, at, whether the text has the key for the first time) of several texts at a time."""
     docs, keys, places, rows = [], [], [], 0
     for doc, key, at in chain(found, [(0, None, None)]):
         if rows and (rows > size or key is None):
-            columns = [np.concatenate(keys).view(np.int64), np.repeat(docs, [len(k) for k in keys]), np.concatenate(places).astype(np.int32)]
+            columns = [np.concatenate(keys).view(np.int64), np.repeat(docs, [len(k) for k in keys]), np.concatenate(places).astype(np.int32),
+                       np.concatenate([_first_seen(k) for k in keys])]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=_ROWS)
             docs, keys, places, rows = [], [], [], 0
         if key is not None and len(key):
@@ -92,13 +102,59 @@ def _extensions(min_words: int):
     return lambda parts: _batches(found(parts))
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose key stands in two documents or more, with the first and last of those and a ``class_id`` for all of them."""
+def compare_neighbours(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one range of suffixes in the order of (``key``, ``doc_id``), those whose words another document has too.
+
+    Suffixes at either end of the range that agree with nothing inside it may agree with the next range's; they come with
+    ``sure`` false. Only suffixes of one text with equal words are held back between batches.
+    """
+    held, opening, known = None, True, None
+
+    def chosen(rows: pa.RecordBatch, mask: np.ndarray, sure: bool) -> pa.RecordBatch:
+        rows = rows.filter(pa.array(mask))
+        return pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(len(rows), sure))], names=["key", "doc_id", "at", "sure"])
+
+    for part in parts:
+        if not len(part):
+            continue
+        rows = part if held is None else pa.concat_batches([held, part])
+        keys, docs = rows.column("key").to_numpy(), rows.column("doc_id").to_numpy()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        ends = np.append(starts[1:], len(keys))
+        agree = docs[starts] != docs[ends - 1]
+        agree[0] |= known == keys[0]
+        yield chosen(rows, np.repeat(agree, ends - starts), True)
+        if opening and not agree[0] and len(starts) > 1:
+            yield chosen(rows, np.arange(len(keys)) < ends[0], False)
+        opening = opening and len(starts) == 1 and not agree[0]
+        held, known = (None, keys[-1]) if agree[-1] else (rows.slice(starts[-1]), None)
+    if held is not None:
+        yield chosen(held, np.ones(len(held), bool), False)
+
+
+def _matched_suffixes(suffixes: DataFrame) -> DataFrame:
+    """Sort the suffixes and keep those that agree with a neighbour of another document."""
+    ordered = suffixes.select("key", "doc_id", "at").repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    compared = _saved(ordered.mapInArrow(compare_neighbours, "key long, doc_id long, at int, sure boolean"), "compared-suffixes")
+    # At most two runs of equal words for each range.
+    at_borders = compared.where("not sure")
+    met = compared.join(at_borders.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
+    return compared.where("sure").unionByName(at_borders.join(met.select("key"), "key", "left_semi"))
+
+
+def _shared(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows whose key stands in two documents or more, with the first and last of those and a ``class_id`` for all of them.
+
+    A document counts once however often it has the key, also if its id stands in several rows and so in ``repeated``."""
+    once = rows.where("first").select("key", "doc_id")
+    again = once.join(repeated, "doc_id", "left_semi").select("key", "doc_id").distinct()
+    once = once.join(repeated, "doc_id", "left_anti").select("key", "doc_id").unionByName(again)
     # Bits are dropped so that the sum can't overflow; the other parts make up for them.
     members = F.xxhash64(F.min("doc_id"), F.max("doc_id"), F.count("*"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)))
-    keys = rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), members.alias("class_id")).where("low <> high")
+    keys = once.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), members.alias("class_id")).where("low <> high")
     # A join can split the rows of a frequent key over tasks only if no aggregation shares its stage.
-    return rows.join(_saved(keys, "shared-keys"), "key")
+    return rows.drop("first").join(_saved(keys, "shared-keys"), "key")
 
 
 def _runs(hits: DataFrame, min_words: int) -> DataFrame:
@@ -135,16 +191,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < WINDOW + SEED_WORDS - 1:
         raise ValueError(f"min_words must be at least {WINDOW + SEED_WORDS - 1}")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-    schema = "key long, doc_id long, at int"
-    suffixes = _saved(docs.mapInArrow(_suffixes(min_words), schema), "suffixes")
+    suffixes = _saved(docs.mapInArrow(_suffixes(min_words), _SCHEMA), "suffixes")
+    texts = suffixes.where("at < 0")
+    repeated = _saved(texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
     # Of equal texts only the first goes on and stands for all.
-    whole = _saved(_shared(suffixes.where("at < 0")).select(
+    whole = _saved(_shared(texts, repeated).select(
         "doc_id", F.lit(0).alias("start_word"), (-F.col("at")).alias("n_words"), F.expr("if(doc_id = low, high, low)").alias("other_doc_id"),
         F.expr("array(struct(0 as start_word, -at as n_words, class_id, low as first_doc_id))").alias("parts"),
         (F.col("doc_id") > F.col("low")).alias("later")), "equal-texts")
     # Bounded by one document: its own suffix positions.
-    matched = _shared(suffixes.where("at >= 0")).groupBy("doc_id").agg(F.collect_set("at").alias("found"))
+    matched = _matched_suffixes(suffixes.where("at >= 0")).groupBy("doc_id").agg(F.collect_set("at").alias("found"))
     matched = matched.join(whole.where("later").select("doc_id").distinct(), "doc_id", "left_anti")
     # Merged at any size, so that the plan that is tested is the one that large corpora get.
-    windows = _saved(docs.join(matched.hint("merge"), "doc_id").mapInArrow(_extensions(min_words), schema), "windows")
-    return _runs(_shared(windows), min_words).union(whole.drop("later"))
+    windows = _saved(docs.join(matched.hint("merge"), "doc_id").mapInArrow(_extensions(min_words), _SCHEMA), "windows")
+    return _runs(_shared(windows, repeated), min_words).union(whole.drop("later"))

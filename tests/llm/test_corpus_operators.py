@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -122,6 +123,33 @@ def test_repeated_passages_name_all_documents_that_share_them(spark):
         (4, 60, [(4, 0), (5, 9), (7, 0)]), (4, 60, [(4, 60), (6, 0)])]
 
 
+def test_a_passage_that_one_text_repeats_keeps_one_class(spark):
+    """Three texts hold 60 words; one has 54 of them again, and one comes as two equal rows."""
+    words = prose(60, 60)
+    again = " ".join(words.split()[3:57])
+    texts = [f"{words} {prose(61, 30)} {again}", f"{prose(62, 5)} {words}", f"{words} {prose(63, 5)}"]
+    rows = [*enumerate(texts), (2, texts[2])]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    parts = {(r.doc_id, p.start_word, p.n_words, p.class_id) for r in found for p in r.parts}
+    assert sorted(p[:3] for p in parts) == [(0, 0, 60), (0, 90, 54), (1, 5, 60), (2, 0, 60)]
+    assert len({p[3] for p in parts}) == 1
+
+
+def test_neighbours_agree_over_batches_and_range_borders():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 5, 40):
+        rows = sorted((int(k), int(d), i) for i, (k, d) in enumerate(rng.integers(0, [12, 4], (40, 2))))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32()))]
+        ordered = pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "at"])
+        got = [row for part in repeated_passages.compare_neighbours(ordered.slice(i, size) for i in range(0, 40, size)) for row in part.to_pylist()]
+        owners = defaultdict(set)
+        for key, doc, _ in rows:
+            owners[key].add(doc)
+        assert sorted(r["at"] for r in got if r["sure"]) == sorted(i for key, _, i in rows if len(owners[key]) > 1)
+        alone = {key for key in (rows[0][0], rows[-1][0]) if len(owners[key]) == 1}
+        assert sorted(r["at"] for r in got if not r["sure"]) == sorted(i for key, _, i in rows if key in alone)
+
+
 def test_rule_measurements_policies_and_ablations(docs):
     ledger = quality_rules.rule_ledger(docs)
     got = {r.doc_id: r for r in ledger.collect()}
