@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import enrolments
+from strata.operators import dropout, enrolments, withdrawal
 from strata.queries.cleaning import _reason_sql, silver_clean_sql
 from strata.queries.common import DIM_COURSE, DIM_STUDENT, FACT, FEED, SILVER, table
 from strata.session import scratch_path, stored
@@ -71,12 +71,17 @@ GROUP BY ALL
 """
 
 
+def _write_gold(silver: DataFrame, out: str) -> None:
+    """Write every gold table anew under ``out``, with the latest row of each key."""
+    for name, columns in _COLUMNS.items():
+        enrolments.latest_per_key(silver.select(*dict.fromkeys([*columns, DAY])), _KEYS[name]).select(*columns).write.parquet(f"{out}/{name}")
+
+
 def rebuild_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write all gold tables anew from the whole of silver, and count how far the stored ones have drifted."""
-    silver, out, reports = table(spark, root, SILVER), scratch_path(spark, "gold-rebuilt"), []
+    out, reports = scratch_path(spark, "gold-rebuilt"), []
+    _write_gold(table(spark, root, SILVER), out)
     for name, columns in _COLUMNS.items():
-        rows = silver.select(*dict.fromkeys([*columns, DAY]))
-        enrolments.latest_per_key(rows, _KEYS[name]).select(*columns).write.parquet(f"{out}/{name}")
         counts = enrolments.drift(spark.read.parquet(f"{out}/{name}"), table(spark, root, name).select(*columns), _KEYS[name])
         reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, reports)
@@ -188,3 +193,41 @@ LEFT JOIN (SELECT Course_ID, max(Course_Name) AS course_name FROM dim_course GRO
 def view_sql(spark: SparkSession, root: str, query: str = COURSE_SCORECARD_SQL) -> DataFrame:
     """Answer one SQL query over the gold tables by name; by default a scorecard of every course."""
     return tables.view_sql(spark, query, **{name: table(spark, root, name) for name in _COLUMNS})
+
+
+def withdraw_files(spark: SparkSession, root: str, files: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Undo export files after they were loaded; each enrolment that they wrote last, and what it returns to.
+
+    ``files`` are their names, by default all with rows of the latest day. Silver and gold as they would be
+    without them are written to new folders under ``out``."""
+    feed, silver, out = table(spark, root, FEED), table(spark, root, SILVER), out or scratch_path(spark, "files-withdrawn")
+    if files is None:
+        withdrawn = feed.join(feed.agg(F.max(DAY).alias(DAY)), DAY, "left_semi").select("source_file")
+    else:
+        withdrawn = spark.createDataFrame([(name,) for name in files], "source_file string")
+    standing = stored(withdrawal.standing_rows(feed, withdrawn), "standing-rows")
+    withdrawal.silver_without(silver, standing).write.parquet(f"{out}/{SILVER}")
+    _write_gold(spark.read.parquet(f"{out}/{SILVER}"), out)
+    return withdrawal.restored(silver, standing)
+
+
+_LAST_FIRST = "PARTITION BY Student_ID, Course_ID ORDER BY Processing_Date DESC, landed_at DESC NULLS LAST, source_file DESC NULLS LAST"
+RESTORED_ENROLMENTS_SQL = f"""
+WITH valid AS (
+  SELECT Student_ID, Course_ID, Processing_Date, landed_at, source_file,
+         coalesce(source_file IN (SELECT source_file FROM enrolment_rows
+           WHERE Processing_Date = (SELECT max(Processing_Date) FROM enrolment_rows) AND source_file IS NOT NULL), false) AS bad
+  FROM enrolment_rows WHERE ({_reason_sql()}) IS NULL
+), current AS (SELECT * FROM valid QUALIFY row_number() OVER ({_LAST_FIRST}) = 1),
+others AS (SELECT * FROM valid WHERE NOT bad QUALIFY row_number() OVER ({_LAST_FIRST}) = 1),
+before AS (SELECT Student_ID, Course_ID, max(Processing_Date) AS day FROM silver_enrolments GROUP BY ALL)
+SELECT c.Student_ID, c.Course_ID, c.Processing_Date AS withdrawn_date, o.source_file AS restored_file,
+       CASE WHEN o.Student_ID IS NULL THEN b.day ELSE o.Processing_Date END AS restored_date
+FROM current c LEFT JOIN others o USING (Student_ID, Course_ID) LEFT JOIN before b USING (Student_ID, Course_ID)
+WHERE c.bad
+"""
+
+
+def dropout_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each open enrolment is to be dropped, learned from those that have ended."""
+    return dropout.dropout_risk(table(spark, root, FACT), table(spark, root, DIM_STUDENT))

@@ -45,6 +45,7 @@ PAIRS = {
     "project_dim_course": (qj.project_dim_course, qj.SILVER_COURSE_COLUMNS_SQL),
     "project_fact": (qj.project_fact, qj.SILVER_FACT_COLUMNS_SQL),
     "dedupe_dimension": (qm.dedupe_dimension, qm.UNIQUE_STUDENTS_SQL),
+    "withdraw_files": (qe.withdraw_files, qe.RESTORED_ENROLMENTS_SQL),
     "slicer_filter": (qr.slicer_filter, qr.GRADE_SLICED_FACTS_SQL),
     "drill_path_filter": (qr.drill_path_filter, qr.AUDITORY_FACTS_SQL),
     "filter_dim_to_fact": (qr.filter_dim_to_fact, qr.LANGUAGE_FILTERED_FACTS_SQL),
