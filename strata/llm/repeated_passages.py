@@ -136,11 +136,11 @@ def _matched_suffixes(suffixes: DataFrame) -> DataFrame:
     """Sort the suffixes and keep those that agree with a neighbour of another document."""
     ordered = suffixes.select("key", "doc_id", "at").repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     compared = _saved(ordered.mapInArrow(compare_neighbours, "key long, doc_id long, at int, sure boolean"), "compared-suffixes")
-    # At most two runs of equal words for each range.
+    # At most two keys for each range, so they are sent to all tasks and a frequent key stays spread.
     at_borders = compared.where("not sure")
-    met = compared.join(at_borders.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+    met = compared.join(F.broadcast(at_borders.select("key").distinct()), "key", "left_semi").groupBy("key").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    return compared.where("sure").unionByName(at_borders.join(met.select("key"), "key", "left_semi"))
+    return compared.where("sure").unionByName(at_borders.join(F.broadcast(met.select("key")), "key", "left_semi"))
 
 
 def _shared(rows: DataFrame, repeated: DataFrame) -> DataFrame:
