@@ -7,15 +7,15 @@ outcome, the curve is flat and everybody gets the general share of dropped enrol
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators.dedupe import greatest_per_key
 from strata.operators.enrolments import latest_per_key
-from strata.session import stored
+from strata.session import scratch_path, stored
 
 KEY = schemas.ENROLMENT_KEY
 #: Number columns of the facts that are known while an enrolment is open.
@@ -51,6 +51,14 @@ def _features(rows: DataFrame) -> Column:
     return array_to_vector(F.array(*[number(c) for c in [*NUMBERS, "Age"]], *[F.col(c).eqNullSafe(F.lit(v)).cast("double") for c, v in frequent]))
 
 
+def _reloaded(spark: SparkSession, model: RandomForestClassificationModel | LogisticRegressionModel) -> RandomForestClassificationModel | LogisticRegressionModel:
+    """``model`` saved and loaded. A fitted one also holds its training summary and with it the session, which
+    can't be sent to tasks once any query of the session has been observed."""
+    path = scratch_path(spark, "dropout-model")
+    model.save(path)
+    return type(model).load(path)
+
+
 def dropout_risk(fact: DataFrame, students: DataFrame) -> DataFrame:
     """The probability that an enrolment ends as dropped: key, ``part`` and ``risk``.
 
@@ -66,11 +74,11 @@ def dropout_risk(fact: DataFrame, students: DataFrame) -> DataFrame:
         return rows.select(*KEY, "part", F.lit((dropped + 1) / (sum(counts.values()) + 2)).alias("risk"))
     features = _features(rows)
     forest = RandomForestClassifier(labelCol="dropped", numTrees=30, maxDepth=5, maxBins=256, minInstancesPerNode=5, featureSubsetStrategy="onethird", seed=1)
-    votes = forest.fit(learned.where("not for_curve").select("dropped", features.alias("features")))
+    votes = _reloaded(rows.sparkSession, forest.fit(learned.where("not for_curve").select("dropped", features.alias("features"))))
 
     def voted(part: DataFrame) -> DataFrame:
         share = F.greatest(F.lit(0.001), F.least(F.lit(0.999), vector_to_array("probability")[1]))
         return votes.transform(part.withColumn("features", features)).select(*KEY, "part", "dropped", array_to_vector(F.array(F.log(share / (1 - share)))).alias("features"))
 
-    curve = LogisticRegression(labelCol="dropped", regParam=0.001).fit(voted(learned.where("for_curve")))
+    curve = _reloaded(rows.sparkSession, LogisticRegression(labelCol="dropped", regParam=0.001).fit(voted(learned.where("for_curve"))))
     return curve.transform(voted(rows)).select(*KEY, "part", vector_to_array("probability")[1].alias("risk"))

@@ -4,7 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from strata import schemas
 from strata.operators import dropout, withdrawal
@@ -41,6 +41,14 @@ def test_dropout_risk_ranks_what_decides_and_is_calm_otherwise(spark, outcome):
         assert (risk[dropped][:, None] > risk[~dropped]).mean() > 0.95
 
 
+def test_dropout_risk_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    fact, students = _star(spark, "Quiz_Average_Score < 30")
+    assert dropout.dropout_risk(fact, students).where("risk between 0 and 1").count() == 6600
+
+
 def test_dropout_risk_without_two_outcomes(spark):
     fact, students = _star(spark, "false")
     few = fact.where("Student_ID in ('S1', 'S2', 'S6001')")
