@@ -295,7 +295,15 @@ def test_mirrored_tokens_are_live_and_examples_of_one_owner_are_not(spark):
     rows = [(1, f"page {mirrored}", "a"), (2, f"page {mirrored}", "b")] + [(10 + i, f"{i} {example}", "hot") for i in range(30)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: [(s.kind, s.n_repositories, s.n_owners, s.live) for s in r.secrets] for r in secret_owners.find_secrets(frame, "doc_id", "source").collect()}
-    assert got == {doc: [("issued", 1, 1, True)] if doc < 10 else [("issued", 30, 1, False)] for doc, _, _ in rows}
+    assert got == {doc: [("issued", 2, 2, True)] if doc < 10 else [("issued", 30, 1, False)] for doc, _, _ in rows}
+
+
+def test_every_holder_of_a_secret_counts(spark):
+    token = "ghp_" + "g7H8" * 9  # made up for the test
+    copies = [(i, f"copied {token}", f"owner {i % 5}") for i in range(20)]
+    frame = spark.createDataFrame([*copies, copies[0], (20, f"other {token}", "owner 0"), (21, f"third {token}", None)], "doc_id long, text string, source string")
+    secrets = [s for r in secret_owners.find_secrets(frame, "doc_id", "source").collect() for s in r.secrets]
+    assert len(secrets) == 23 and {(s.n_repositories, s.n_owners, s.live) for s in secrets} == {(22, 5, True)}
 
 
 @pytest.mark.parametrize("size", [10, 3])
