@@ -20,7 +20,8 @@ def standing_rows(feed: DataFrame, files: DataFrame, landed: str = "landed_at",
     named = files.select(source).distinct().withColumn("_bad", F.lit(True))
     place = [DAY, landed, source]
     row = F.struct(*place, *[c for c in schemas.BRONZE_SCHEMA.fieldNames() if c not in (*KEY, DAY)])
-    valid = feed.where(cleaning.first_failed_rule().isNull()).join(named, source, "left")
+    # Dealt by key first: whole rows are then sorted in small parts, and not once more in each part of the feed.
+    valid = feed.where(cleaning.first_failed_rule().isNull()).join(named, source, "left").repartition(*KEY)
     return (
         valid.groupBy(*KEY).agg(F.max(F.struct(*place, "_bad")).alias("current"), F.max(F.when(F.col("_bad").isNull(), row)).alias("left"))
         .withColumn("withdrawn", F.col("current._bad").isNotNull())

@@ -74,3 +74,11 @@ def test_withdrawn_files_leave_no_trace(spark):
     left = withdrawal.silver_without(silver, standing).collect()
     assert sorted((r.Student_ID, r.Name, r.Processing_Date) for r in left if r.Name) == [("S1", "a", days[0]), ("S2", "c", days[2])]
     assert sorted(r.Student_ID for r in left if not r.Name) == ["S3", "S5"]
+
+
+def test_whole_feed_rows_are_sorted_only_once_dealt_by_key(spark):
+    feed = bronze_rows(spark, [{"Student_ID": "S1", "Course_ID": "C1", "Enrollment_Date": "9/1/2024", "Processing_Date": dt.date(2024, 9, 1)}])
+    feed = feed.withColumns({"source_file": F.lit("a"), "landed_at": F.lit(dt.datetime(2024, 9, 4))})
+    standing = withdrawal.standing_rows(feed, spark.createDataFrame([("bad",)], "source_file string").hint("broadcast"))
+    above, below = standing._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(Student_ID")
+    assert "SortAggregate" in above and "Sort" not in below
