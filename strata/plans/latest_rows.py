@@ -7,15 +7,15 @@ change, and no table is rewritten once per day. Rows merged plus rows set aside
 from __future__ import annotations
 
 import datetime as _dt
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import cleaning
-from strata.operators.dedupe import greatest_per_key, one_per_key, set_aside
-from strata.operators.upsert import keys_present
+from strata.operators.dedupe import greatest_per_key
+from strata.operators.upsert import ACTION, keys_present, merge_stored
 from strata.plans import stages
-from strata.session import stored
+from strata.sources.keyed_tables import read_keyed, stored_by_key
 
 DAY, KEY = schemas.BATCH_DATE, schemas.ENROLMENT_KEY
 
@@ -27,41 +27,52 @@ def _quarantine(rows: DataFrame, path: str) -> int:
     return int(seen.get["n"])
 
 
-def _dated_rows(current: DataFrame, changes: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows that bear each day's date once that day is merged: its changes, and older
-    rows of the same date whose key hasn't changed by then."""
-    first = changes.groupBy(*KEY).agg(F.min(DAY).alias("_first"))
-    standing = current.where(keys_present(KEY)).join(days, DAY, "left_semi").join(first, KEY, "left")
-    return changes.unionByName(standing.where(F.col("_first").isNull() | (F.col(DAY) < F.col("_first"))).drop("_first"))
+def _with_next_day(rows: DataFrame, landed: str) -> DataFrame:
+    """Each row with the day of the next row of its key in ``_next``, by day, landing time and then the row itself:
+    NULL after the key's last change, and the row's own day if it is set aside for another row of that day."""
+    rest = [c for c in rows.columns if c not in (*KEY, DAY, landed)]
+    latest_first = Window.partitionBy(*KEY).orderBy(*[F.col(c).desc_nulls_last() for c in (DAY, landed, *rest)])
+    return rows.withColumn("_next", F.lag(DAY).over(latest_first))
 
 
 def _last_change(changes: DataFrame, keys: list[str]) -> DataFrame:
-    return one_per_key(changes, keys, [DAY])
+    """The greatest row of each key's last day."""
+    return greatest_per_key(changes, keys, [DAY, *[c for c in changes.columns if c not in (*keys, DAY)]])
 
 
 def load_days(layout: stages.Layout, feed: DataFrame, dates: list[_dt.date], landed: str = "landed_at") -> None:
     """Bring every table to the state that daily merges of ``dates`` in ascending order leave.
 
     Of rows that share a key and day the latest ``landed`` counts, then the greatest row. The
-    rows set aside are written with their day."""
+    rows set aside are written with their day.
+
+    The feed is shuffled once, into the buckets that the tables have, and every later step on the enrolment key
+    works within them. All rows that an enrolment has on ``dates`` are sorted by one task."""
     if not dates:
         return
     spark, end = feed.sparkSession, max(dates)
-    days = spark.createDataFrame([(d,) for d in dates], f"{DAY} date")
+    days = F.broadcast(spark.createDataFrame([(d,) for d in dates], f"{DAY} date"))
     columns = schemas.BRONZE_SCHEMA.fieldNames()
-    rows = stored(feed.join(F.broadcast(days), DAY, "left_semi").select(*columns, landed), "feed-days")
-    left_out = _quarantine(set_aside(rows, [*KEY, DAY], [landed]), layout.new_version("set_aside/bronze", end))
-
-    bronze = stored(one_per_key(rows, [*KEY, DAY], [landed]).drop(landed), "bronze-changes")
-    cleaned = cleaning.clean_rows(_dated_rows(layout.read(spark, "bronze").select(*columns), bronze, days), dedupe=False)
-    silver = stored(greatest_per_key(cleaned, [*KEY, DAY]), "silver-changes")
-    gold = stored(_dated_rows(layout.read(spark, "silver").select(*schemas.SILVER_COLUMNS), silver, days), "gold-rows")
-    fact = greatest_per_key(gold.select(*schemas.FACT_COLUMNS), [*KEY, DAY])
+    given = feed.select(*columns, landed).join(days, DAY, "left_semi")
+    rows = stored_by_key(_with_next_day(given.where(keys_present(KEY)), landed), "feed-days", KEY)
+    left_out = _quarantine(rows.where(F.col("_next") == F.col(DAY)).drop("_next"), layout.new_version("set_aside/bronze", end))
+
+    def standing(table: str) -> DataFrame:
+        return read_keyed(spark, getattr(layout, table), stages.SCHEMA_OF[table], KEY).join(days, DAY, "left_semi")
+
+    # A day's silver comes from all bronze rows of its date: its changes, and older rows whose key hasn't changed by then.
+    # A valid change replaces those older rows, as in a merge.
+    first = rows.groupBy(*KEY).agg(F.min(DAY).alias("_first"))
+    older = standing("bronze").join(first, KEY, "left").where(F.col("_first").isNull() | (F.col(DAY) < F.col("_first")))
+    changed = rows.where(F.col("_next").isNull() | (F.col("_next") != F.col(DAY)))
+    older, changed = [_last_change(cleaning.clean_rows(some, dedupe=False), KEY) for some in (older, changed)]
+    silver = stored_by_key(merge_stored(older, changed, KEY).drop(ACTION), "silver-changes", KEY)
     # Rows with a NULL key are added every day they come, others once.
-    records = [
-        stages.merge_rows(layout, "bronze", _last_change(bronze, KEY), end, left_out),
-        stages.merge_rows(layout, "silver", _last_change(silver, KEY), end),
-        stages.merge_rows(layout, "fact", _last_change(fact, KEY), end),
+    last, keyless = rows.where(F.col("_next").isNull()), given.where(~keys_present(KEY))
+    records = [stages.merge_rows(layout, "bronze", last, end, left_out, keyless), stages.merge_rows(layout, "silver", silver, end)]
+    gold = standing("silver")  # as merged: what bears a date of these days is the last that gold gets of its key
+    records += [
+        stages.merge_rows(layout, "fact", _last_change(gold.select(*schemas.FACT_COLUMNS), KEY), end),
         stages.merge_rows(layout, "dim_student", _last_change(gold.select(*schemas.STUDENT_COLUMNS, DAY), [schemas.STUDENT_KEY]), end),
         stages.merge_rows(layout, "dim_course", _last_change(gold.select(*schemas.COURSE_COLUMNS, DAY), [schemas.COURSE_KEY]), end),
     ]

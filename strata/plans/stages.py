@@ -181,10 +181,11 @@ def append_audit(spark: SparkSession, layout: Layout, records: list[tuple[str, _
 # -- stages over a layout ------------------------------------------------------
 
 
-def merge_rows(layout: Layout, table: str, batch: DataFrame, batch_date: _dt.date, left_out: int = 0) -> tuple[str, _dt.date, MergeCounts]:
+def merge_rows(layout: Layout, table: str, batch: DataFrame, batch_date: _dt.date, left_out: int = 0, keyless: DataFrame | None = None) -> tuple[str, _dt.date, MergeCounts]:
     """Merge a batch, of which no two rows match one target row, into ``table``, and move the layout to the new version.
 
-    All tables but the short course list are stored in buckets of their key. Returns the record for the audit."""
+    All tables but the short course list are stored in buckets of their key. ``keyless`` has the batch's rows without a
+    whole key if ``batch`` has none of them. Returns the record for the audit."""
     spark, keys, schema = batch.sparkSession, KEY_OF[table], SCHEMA_OF[table]
     current, path, batch = getattr(layout, table), layout.new_version(table, batch_date), batch.select(*schema.fieldNames())
     dated = [schemas.BATCH_DATE] if table in CLUSTERED else []
@@ -192,13 +193,13 @@ def merge_rows(layout: Layout, table: str, batch: DataFrame, batch_date: _dt.dat
         counts = write_merged(keyed_upsert(layout.read(spark, table), batch, keys, check=False), path)
     else:
         path = bucketed_path(spark, path)
-        keyed = batch.where(keys_present(keys)) if table in KEYLESS else batch
+        keyed = batch.where(keys_present(keys)) if table in KEYLESS and keyless is None else batch
         merged = merge_stored(read_keyed(spark, current, schema, keys), keyed, keys)
         counts = write_merged(cleaning.enforce_not_null(merged, NOT_NULL.get(table, [])), path, write=lambda rows: write_keyed(rows, path, keys, dated))
         if table in KEYLESS:
             kept = read_keyless(spark, current, schema, keys).withColumn(ACTION, F.lit(COPY))
-            added = batch.where(~keys_present(keys)).withColumn(ACTION, F.lit(INSERT))
-            counts += write_merged(kept.unionByName(added), keyless_path(path), cluster_by=dated)
+            added = batch.where(~keys_present(keys)) if keyless is None else keyless.select(*batch.columns)
+            counts += write_merged(kept.unionByName(added.withColumn(ACTION, F.lit(INSERT))), keyless_path(path), cluster_by=dated)
     setattr(layout, table, path)
     return AUDIT_NAME[table], batch_date, replace(counts, set_aside=left_out)
 

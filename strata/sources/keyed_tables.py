@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata.operators.upsert import keys_present
+from strata.session import scratch_path
 from strata.sources.tables import read_or_create
 
 _BUCKETS = re.compile(r"-in-(\d+)-buckets$")
@@ -68,6 +69,14 @@ def write_keyed(rows: DataFrame, path: str, keys: list[str], sort_by: list[str])
 
     Rows that come from a join on the keys lie in their buckets' tasks already, so each task writes one file."""
     name = f"written_{uuid.uuid4().hex}"
-    writer = rows.write.format("parquet").bucketBy(int(_BUCKETS.search(path)[1]), *keys).option("path", path)
+    writer = rows.write.format("parquet").bucketBy(int(_BUCKETS.search(path)[1]), *keys).option("path", path).option("compression", "zstd")
     (writer.sortBy(*sort_by) if sort_by else writer).saveAsTable(name)
     rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def stored_by_key(rows: DataFrame, label: str, keys: list[str]) -> DataFrame:
+    """``rows``, all with a whole key, written to a new folder in buckets and read back, so that later steps on the keys don't shuffle them."""
+    spark = rows.sparkSession
+    path = bucketed_path(spark, scratch_path(spark, label))
+    write_keyed(rows, path, keys, [])
+    return read_keyed(spark, path, rows.schema, keys)

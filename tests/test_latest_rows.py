@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from strata.operators import cleaning
 from strata.operators.dedupe import one_per_key, set_aside
 from strata.plans import latest_rows, stages
 
-from helpers import bronze_rows, sorted_rows
+from helpers import bronze_rows, plan_text, sorted_rows
 
 DAYS = [dt.date(2024, 9, d) for d in (1, 2, 3)]
 
@@ -62,6 +63,17 @@ def test_many_days_at_once_equal_daily_merges(spark, tmp_path, seed):
         assert sorted_rows(restarted.read(spark, name)) == sorted_rows(daily.read(spark, name)), name
 
 
+def test_days_are_merged_without_shuffling_them_again(spark, tmp_path, monkeypatch):
+    paths, feed = _tables(spark, tmp_path, 1)
+    load = stages.Layout(out_root=str(tmp_path / "out"), **paths)
+    latest_rows.load_days(load, feed, DAYS[:1])
+    plans, write = {}, stages.write_keyed
+    monkeypatch.setattr(stages, "write_keyed", lambda rows, path, *rest: (plans.update({path: plan_text(rows)}), write(rows, path, *rest)))
+    latest_rows.load_days(load, feed, DAYS[1:])
+    for table in (load.bronze, load.silver, load.fact):
+        assert "Exchange hashpartitioning" not in plans[table] and not re.search(r"^\(\d+\) Exchange", plans[table], re.M), plans[table]
+
+
 def test_conflict_leaves_the_whole_star_as_it_was(spark, tmp_path):
     paths, _ = _tables(spark, tmp_path, 1)
     load = stages.Layout(out_root=str(tmp_path / "out"), **paths)
