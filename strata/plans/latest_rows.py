@@ -15,6 +15,7 @@ from strata.operators import cleaning
 from strata.operators.dedupe import greatest_per_key
 from strata.operators.upsert import ACTION, keys_present, merge_stored
 from strata.plans import stages
+from strata.session import stored
 from strata.sources.keyed_tables import read_keyed, stored_by_key
 
 DAY, KEY = schemas.BATCH_DATE, schemas.ENROLMENT_KEY
@@ -51,14 +52,14 @@ def load_days(layout: stages.Layout, feed: DataFrame, dates: list[_dt.date], lan
     if not dates:
         return
     spark, end = feed.sparkSession, max(dates)
-    days = F.broadcast(spark.createDataFrame([(d,) for d in dates], f"{DAY} date"))
-    columns = schemas.BRONZE_SCHEMA.fieldNames()
-    given = feed.select(*columns, landed).join(days, DAY, "left_semi")
+    # Compared with literals, so that the filter reaches the scans: tables are written sorted by day, and feeds arrive by day.
+    on_dates = F.col(DAY).isin(dates)
+    given = feed.select(*schemas.BRONZE_SCHEMA.fieldNames(), landed).where(on_dates)
     rows = stored_by_key(_with_next_day(given.where(keys_present(KEY)), landed), "feed-days", KEY)
     left_out = _quarantine(rows.where(F.col("_next") == F.col(DAY)).drop("_next"), layout.new_version("set_aside/bronze", end))
 
     def standing(table: str) -> DataFrame:
-        return read_keyed(spark, getattr(layout, table), stages.SCHEMA_OF[table], KEY).join(days, DAY, "left_semi")
+        return read_keyed(spark, getattr(layout, table), stages.SCHEMA_OF[table], KEY).where(on_dates)
 
     # A day's silver comes from all bronze rows of its date: its changes, and older rows whose key hasn't changed by then.
     # A valid change replaces those older rows, as in a merge.
@@ -71,10 +72,12 @@ def load_days(layout: stages.Layout, feed: DataFrame, dates: list[_dt.date], lan
     last, keyless = rows.where(F.col("_next").isNull()), given.where(~keys_present(KEY))
     records = [stages.merge_rows(layout, "bronze", last, end, left_out, keyless), stages.merge_rows(layout, "silver", silver, end)]
     gold = standing("silver")  # as merged: what bears a date of these days is the last that gold gets of its key
+    # Few rows, and a merge into a plain table reads its batch several times.
+    courses = stored(_last_change(gold.select(*schemas.COURSE_COLUMNS, DAY), [schemas.COURSE_KEY]), "course-changes")
     records += [
         stages.merge_rows(layout, "fact", _last_change(gold.select(*schemas.FACT_COLUMNS), KEY), end),
         stages.merge_rows(layout, "dim_student", _last_change(gold.select(*schemas.STUDENT_COLUMNS, DAY), [schemas.STUDENT_KEY]), end),
-        stages.merge_rows(layout, "dim_course", _last_change(gold.select(*schemas.COURSE_COLUMNS, DAY), [schemas.COURSE_KEY]), end),
+        stages.merge_rows(layout, "dim_course", courses, end),
     ]
     stages.append_audit(spark, layout, records)
 

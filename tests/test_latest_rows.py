@@ -9,6 +9,7 @@ from strata import schemas
 from strata.operators import cleaning
 from strata.operators.dedupe import one_per_key, set_aside
 from strata.plans import latest_rows, stages
+from strata.sources import keyed_tables
 
 from helpers import bronze_rows, plan_text, sorted_rows
 
@@ -74,6 +75,25 @@ def test_days_are_merged_without_shuffling_them_again(spark, tmp_path, monkeypat
         assert "Exchange hashpartitioning" not in plans[table] and not re.search(r"^\(\d+\) Exchange", plans[table], re.M), plans[table]
 
 
+def test_scans_skip_days_that_are_not_loaded(spark, tmp_path, monkeypatch):
+    paths, feed = _tables(spark, tmp_path, 1)
+    plans, write = [], keyed_tables.write_keyed
+    for module in (keyed_tables, stages):
+        monkeypatch.setattr(module, "write_keyed", lambda rows, *rest: (plans.append(plan_text(rows)), write(rows, *rest)))
+    latest_rows.load_days(stages.Layout(out_root=str(tmp_path / "out"), **paths), feed, DAYS[1:])
+    days, changes, _, _, fact, students = plans
+    assert all("In(Processing_Date, [2024-09-02,2024-09-03])" in plan for plan in (days, changes, fact, students))
+
+
+def test_a_day_between_the_loaded_ones_stays_out(spark, tmp_path):
+    paths, feed = _tables(spark, tmp_path, 2)
+    some, without = [stages.Layout(out_root=str(tmp_path / name), **paths) for name in ("some", "without")]
+    latest_rows.load_days(some, feed, [DAYS[0], DAYS[2]])
+    latest_rows.load_days(without, feed.where(F.col("Processing_Date") != DAYS[1]), [DAYS[0], DAYS[2]])
+    for name in stages.TABLES:
+        assert sorted_rows(some.read(spark, name)) == sorted_rows(without.read(spark, name)), name
+
+
 def test_conflict_leaves_the_whole_star_as_it_was(spark, tmp_path):
     paths, _ = _tables(spark, tmp_path, 1)
     load = stages.Layout(out_root=str(tmp_path / "out"), **paths)
