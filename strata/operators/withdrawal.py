withdraw_files: match withdrawn file names without shuffling the feed

Symptom: taking back a few export files shuffled all valid feed rows twice, first by file name and then by enrolment.
Evidence: the size of the list of names was unknown when the join was planned, so the feed was dealt by file name, 262 of 699 MB over ten times sf0.1; only afterwards was the list found to be small.
Fix: the distinct names are stored before the join, so Spark plans with their real size: it broadcasts a short list and still shuffles both sides for a long one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 815 s, shuffle 7.10 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2883 -> 2996 s, shuffle 42.66 -> 26.87 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 10.58 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 920 -> 1012 s, shuffle 7.31 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.operators import cleaning
+from strata.session import stored
 
 DAY, KEY = schemas.BATCH_DATE, schemas.ENROLMENT_KEY
 
@@ -17,7 +18,8 @@ def standing_rows(feed: DataFrame, files: DataFrame, landed: str = "landed_at",
     The row of the latest day counts, then the last landed, then that of the greatest file. ``files`` has a column
     ``source``. ``current`` holds day, landing time and file; ``left`` the whole row, NULL if all came from ``files``;
     ``withdrawn`` tells whether the current row did."""
-    named = files.select(source).distinct().withColumn("_bad", F.lit(True))
+    # Stored, so that their size is known before the feed is read: it isn't shuffled to match a short list.
+    named = stored(files.select(source).distinct(), "withdrawn-files").withColumn("_bad", F.lit(True))
     place = [DAY, landed, source]
     row = F.struct(*place, *[c for c in schemas.BRONZE_SCHEMA.fieldNames() if c not in (*KEY, DAY)])
     # Dealt by key first: whole rows are then sorted in small parts, and not once more in each part of the feed.

@@ -82,3 +82,12 @@ def test_whole_feed_rows_are_sorted_only_once_dealt_by_key(spark):
     standing = withdrawal.standing_rows(feed, spark.createDataFrame([("bad",)], "source_file string").hint("broadcast"))
     above, below = standing._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(Student_ID")
     assert "SortAggregate" in above and "Sort" not in below
+
+
+def test_few_file_names_are_matched_without_dealing_the_feed_by_file(spark):
+    feed = bronze_rows(spark, [{"Student_ID": s, "Course_ID": "C1", "Enrollment_Date": "9/1/2024", "Processing_Date": dt.date(2024, 9, 1)} for s in ("S1", "S2", None)])
+    feed = feed.withColumns({"source_file": F.when(F.col("Student_ID") == "S1", "a"), "landed_at": F.lit(dt.datetime(2024, 9, 4))})
+    standing = withdrawal.standing_rows(feed, spark.createDataFrame([("a",), ("a",), (None,)], "source_file string"))
+    assert "hashpartitioning(source_file" not in standing._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.Student_ID, r.withdrawn, r.left is None) for r in standing.collect()) == [("S1", True, True), ("S2", False, False)]
+    assert not withdrawal.standing_rows(feed, feed.select("source_file").limit(0)).where("withdrawn").count()
