silver_drift: shuffle starting rows once when days are compared

Symptom: counting the changed values of each day shuffled 831 MB over ten times sf0.1, far more than it read.
Evidence: starting rows were dealt by enrolment and daily rows by enrolment and day; comparing each day with the one before then dealt all of them again, 498 MB.
Fix: only the daily rows, already reduced to one per enrolment and day, are dealt by enrolment; they join the starting rows where those lie.
Effect: at 1 GB of input CPU 977 -> 922 s, shuffle 8.40 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.64 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4631 -> 4227 s, shuffle 50.65 -> 34.50 GB, spill 11.64 -> 12.36 GB, read 3.79 -> 3.79 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 956 -> 923 s, shuffle 8.36 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -95,7 +95,8 @@ def silver_states(silver: DataFrame, feed: DataFrame, landed: str = "landed_at")
     Of a day's valid rows of a key the last landed counts, then the greatest; of several starting rows the latest."""
     changes = latest_per_key(cleaning.clean_rows(feed, dedupe=False, carry=(landed,)), [*KEY, DAY], [landed]).drop(landed)
     start = latest_per_key(silver.select(*schemas.SILVER_COLUMNS), KEY).withColumn("step", F.lit(None).cast("date"))
-    return start.unionByName(changes.withColumn("step", F.col(DAY)))
+    # Dealt by key as the starting rows are, so that steps on the key after this don't shuffle both again.
+    return start.unionByName(changes.repartition(*KEY).withColumn("step", F.col(DAY)))
 
 
 def changed_values(silver: DataFrame, feed: DataFrame, landed: str = "landed_at") -> DataFrame:

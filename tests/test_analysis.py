@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.operators import analysis, cleaning, kpi_history
+from strata.operators import analysis, cleaning, enrolments, kpi_history
 from strata.plans import stages
 from strata.queries import analysis as qa
 from strata.sources import csv_files, keyed_tables
@@ -89,3 +89,17 @@ def test_standing_in_a_small_course(spark):
     rows = spark.createDataFrame([(s, c, v, DAYS[0]) for s, c, v in facts], "Student_ID string, Course_ID string, Performance_Score double, Processing_Date date")
     got = {r.Student_ID: (r.place, r.share_below, r.course_median) for r in analysis.class_standing(rows).collect()}
     assert got == {"S1": (3, 1 / 3, 20.0), "S2": (1, 2 / 3, 20.0), "S3": (1, 2 / 3, 20.0), "S4": (4, 0.0, 20.0), "S5": (1, None, 1.0)}
+
+
+def test_each_day_is_compared_with_the_row_before_without_shuffling_both_again(spark):
+    def rows(*made):
+        return bronze_rows(spark, [{"Student_ID": s, "Course_ID": "C1", "Enrollment_Date": "9/1/2024", "Name": name, "Quiz_Average_Score": quiz, "Processing_Date": day}
+                                   for s, day, name, quiz in made])
+
+    silver = cleaning.clean_rows(rows(("S1", dt.date(2024, 8, 1), "z", 0.0), ("S1", DAYS[0], "a", 0.0), ("S2", DAYS[0], "a", None)), dedupe=False)
+    feed = rows(("S1", DAYS[1], "b", 0.0), ("S1", DAYS[1], "b", 0.0), ("S1", DAYS[2], "b", 5.0), ("S2", DAYS[1], "a", 0.0), ("S3", DAYS[1], "b", 0.0), ("S3", DAYS[2], None, 0.0), (None, DAYS[1], "a", 0.0))
+    changed = enrolments.changed_values(silver, feed.withColumn("landed_at", F.lit(dt.datetime(2024, 9, 4))))
+    above = changed._jdf.queryExecution().executedPlan().toString().split("Union")[0]
+    assert "Window" in above and "Exchange" not in above
+    assert sorted((r.Processing_Date, r.Student_ID, r.column_name) for r in changed.collect()) == [
+        (DAYS[1], "S1", "Name"), (DAYS[2], "S1", "Performance_Score"), (DAYS[2], "S1", "Quiz_Average_Score"), (DAYS[2], "S3", "Name")]
